@@ -1,0 +1,29 @@
+"""Join helpers that broadcast only a side whose size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Default row bound under which a dimension is broadcast to every task.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    Counting ``limit(max_rows + 1)`` stops early on a large input, so the
+    check costs at most a bounded read.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
+               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join ``big`` to ``small``, broadcasting ``small`` only when it is proven small.
+
+    Beyond the bound the plan falls back to a shuffle join, where adaptive
+    execution splits skewed partitions (a hot store or channel key).
+    """
+    side = F.broadcast(small) if fits_broadcast(small, max_rows) else small
+    return big.join(side, on, how)
