@@ -8,7 +8,7 @@ without a holiday library.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Brazilian national holidays: (month, day, name, first year or None).
@@ -65,14 +65,19 @@ def holidays_for_years(years: DataFrame, year_col: str = "year") -> DataFrame:
     return fixed.unionByName(movable)
 
 
-def holidays_between(spark: SparkSession, first: Column | str, last: Column | str,
-                     frame: DataFrame) -> DataFrame:
-    """Holidays of every year from ``year(first)`` to ``year(last)``.
+def holiday_names(ds: Column) -> Column:
+    """Names of the holidays falling on a date, as a (usually empty) array.
 
-    ``frame`` holds one row per series (any key columns) with the two date
-    columns; key columns other than the dates are carried along.
+    A pure column expression: the calendar is evaluated per row, so marking
+    days needs no join and no shuffle.
     """
-    first_c = F.col(first) if isinstance(first, str) else first
-    last_c = F.col(last) if isinstance(last, str) else last
-    years = frame.select(F.explode(F.sequence(F.year(first_c), F.year(last_c))).alias("year")).distinct()
-    return holidays_for_years(years)
+    year = F.year(ds)
+    month, day = F.month(ds), F.dayofmonth(ds)
+    names = []
+    for m, d, name, since in FIXED_HOLIDAYS:
+        cond = (month == m) & (day == d)
+        if since is not None:
+            cond = cond & (year >= since)
+        names.append(F.when(cond, F.lit(name)))
+    names.append(F.when(ds == F.date_sub(easter_sunday(year), 2), F.lit(GOOD_FRIDAY)))
+    return F.filter(F.array(*names), lambda x: x.isNotNull())

@@ -63,17 +63,22 @@ def search_cells(points: DataFrame, lat: str, lon: str, band_deg: float = BAND_D
     rho_deg = math.degrees(rho)
     phi, lmb = F.col(lat), F.col(lon)
     bands = F.sequence(_band_of(phi - rho_deg, band_deg), _band_of(phi + rho_deg, band_deg))
-    with_band = points.withColumn("__band", F.explode(bands))
-    n = _cells_in_band(F.col("__band"), band_deg, rho)
     cos_phi = F.cos(F.radians(phi))
-    half = F.degrees(F.asin(F.least(F.lit(math.sin(rho)) / cos_phi, F.lit(1.0))))
-    lo = F.floor((lmb - half + 180.0) * n / 360.0)
-    hi = F.floor((lmb + half + 180.0) * n / 360.0)
+    with_band = points.withColumn("__band", F.explode(bands)).withColumns({
+        "__n": _cells_in_band(F.col("__band"), band_deg, rho),
+        "__polar": cos_phi <= math.sin(rho),
+        "__half": F.degrees(F.asin(F.least(F.lit(math.sin(rho)) / cos_phi, F.lit(1.0)))),
+    })
+    n = F.col("__n")
+    lo = F.floor((lmb - F.col("__half") + 180.0) * n / 360.0).cast("int")
+    hi = F.floor((lmb + F.col("__half") + 180.0) * n / 360.0).cast("int")
+    ranged = with_band.withColumns({"__lo": lo, "__hi": hi})
     all_cells = F.sequence(F.lit(0), n - 1)
-    some = F.array_distinct(F.transform(F.sequence(lo.cast("int"), hi.cast("int")),
+    some = F.array_distinct(F.transform(F.sequence(F.col("__lo"), F.col("__hi")),
                                         lambda x: F.pmod(x, n)))
-    cells = F.when((cos_phi <= math.sin(rho)) | (hi - lo + 1 >= n), all_cells).otherwise(some)
-    return with_band.withColumn("__cell", F.explode(cells))
+    whole = F.col("__polar") | (F.col("__hi") - F.col("__lo") + 1 >= n)
+    cells = F.when(whole, all_cells).otherwise(some)
+    return ranged.withColumn("__cell", F.explode(cells)).drop("__n", "__polar", "__half", "__lo", "__hi")
 
 
 def reverse_geocode(points: DataFrame, places: DataFrame, lat: str = "latitude",
@@ -84,20 +89,21 @@ def reverse_geocode(points: DataFrame, places: DataFrame, lat: str = "latitude",
     Returns ``(lat, lon, place_id, distance_km)``, one row per distinct
     non-null point; ties on distance go to the smaller ``place_id`` and a
     miss gives nulls.  Distances are great-circle on a 6371 km sphere.
+    Every point keeps at least one cell row through the left join, so
+    misses need no second pass over the points.
     """
     pts = points.select(F.col(lat).alias("__lat"), F.col(lon).alias("__lon")) \
         .where(F.col("__lat").isNotNull() & F.col("__lon").isNotNull()).distinct()
     keyed = search_cells(pts, "__lat", "__lon", band_deg, radius_km)
     cand = place_cells(places.select("place_id", "latitude", "longitude"),
                        "latitude", "longitude", band_deg, radius_km)
-    pairs = keyed.join(cand, ["__band", "__cell"], "inner")
+    pairs = keyed.join(cand, ["__band", "__cell"], "left")
     dist = haversine_km(F.col("__lat"), F.col("__lon"), F.col("latitude"), F.col("longitude"))
-    near = (pairs.withColumn("__d", dist).where(F.col("__d") <= radius_km)
-            .groupBy("__lat", "__lon")
-            .agg(F.min(F.struct(F.col("__d").alias("d"), F.col("place_id").alias("p"))).alias("__best")))
-    out = pts.join(near, ["__lat", "__lon"], "left")
-    return out.select(F.col("__lat").alias(lat), F.col("__lon").alias(lon),
-                      F.col("__best.p").alias("place_id"), F.col("__best.d").alias("distance_km"))
+    best = F.min(F.when(F.col("__d") <= radius_km,
+                        F.struct(F.col("__d").alias("d"), F.col("place_id").alias("p"))))
+    near = pairs.withColumn("__d", dist).groupBy("__lat", "__lon").agg(best.alias("__best"))
+    return near.select(F.col("__lat").alias(lat), F.col("__lon").alias(lon),
+                       F.col("__best.p").alias("place_id"), F.col("__best.d").alias("distance_km"))
 
 
 def resolve_address(places: DataFrame) -> DataFrame:

@@ -122,3 +122,15 @@ class TableStore:
 
     def count(self, name: str) -> int:
         return self.table(name).count()
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Used for small results that several later steps read (a daily series,
+    fitted models), so their upstream scans and shuffles run only once.  The
+    checkpoint lives in the session's shared checkpoint folder and survives
+    the loss of executors.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
