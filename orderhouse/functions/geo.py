@@ -18,7 +18,9 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
     dphi = p2 - p1
     dlmb = F.radians(lon2) - F.radians(lon1)
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
-    a = F.least(F.greatest(a, F.lit(0.0)), F.lit(1.0))
+    # Clamp rounding overshoot into [0, 1]; a null input stays null (unlike
+    # least/greatest, which skip nulls).
+    a = F.when(a > 1.0, F.lit(1.0)).when(a < 0.0, F.lit(0.0)).otherwise(a)
     return F.lit(2.0 * radius_km) * F.asin(F.sqrt(a))
 
 

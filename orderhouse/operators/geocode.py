@@ -95,8 +95,9 @@ def reverse_geocode(points: DataFrame, places: DataFrame, lat: str = "latitude",
     pts = points.select(F.col(lat).alias("__lat"), F.col(lon).alias("__lon")) \
         .where(F.col("__lat").isNotNull() & F.col("__lon").isNotNull()).distinct()
     keyed = search_cells(pts, "__lat", "__lon", band_deg, radius_km)
-    cand = place_cells(places.select("place_id", "latitude", "longitude"),
-                       "latitude", "longitude", band_deg, radius_km)
+    usable = places.select("place_id", "latitude", "longitude").where(
+        F.col("place_id").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    cand = place_cells(usable, "latitude", "longitude", band_deg, radius_km)
     pairs = keyed.join(cand, ["__band", "__cell"], "left")
     dist = haversine_km(F.col("__lat"), F.col("__lon"), F.col("latitude"), F.col("longitude"))
     best = F.min(F.when(F.col("__d") <= radius_km,

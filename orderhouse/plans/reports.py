@@ -87,11 +87,14 @@ SELECT export_day, count(*) AS n_rows, count(DISTINCT order_id) AS n_orders,
 FROM r GROUP BY export_day"""
 
 RESENT_ORDER_CHANGES_SQL = """
-WITH v AS (SELECT *, count(*) AS c FROM food_orders GROUP BY ALL)
-SELECT order_id, sum(c) AS n_rows, count(*) AS n_versions,
-       arg_min(order_status, exported_at) AS first_status, arg_max(order_status, exported_at) AS last_status,
-       arg_min(order_status, exported_at) IS DISTINCT FROM arg_max(order_status, exported_at) AS status_changed
-FROM v GROUP BY order_id HAVING count(*) >= 2"""
+WITH v AS (SELECT *, count(*) AS c FROM food_orders GROUP BY ALL),
+g AS (SELECT order_id, CAST(sum(c) AS BIGINT) AS n_rows, count(*) AS n_versions,
+             arg_min({'s': order_status}, (exported_at, order_status IS NOT NULL, coalesce(order_status, ''))).s
+               AS first_status,
+             arg_max({'s': order_status}, (exported_at, order_status IS NOT NULL, coalesce(order_status, ''))).s
+               AS last_status
+      FROM v GROUP BY order_id HAVING count(*) >= 2)
+SELECT *, first_status IS DISTINCT FROM last_status AS status_changed FROM g"""
 
 
 def _hub_of_store(stores: DataFrame) -> DataFrame:
@@ -229,12 +232,18 @@ def late_export_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resent_order_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Orders exported more than once with different contents."""
+    """Orders exported more than once with different contents.
+
+    Versions are distinct whole rows; a first or last status comes from the
+    version with the earliest or latest ``exported_at``.
+    """
     raw = read_table(spark, folder, "food_orders")
     versions = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("__c"))
+    # Versions exported at the same moment are ordered by status (null first).
+    when = F.struct("exported_at", F.col("order_status").isNotNull(), F.coalesce("order_status", F.lit("")))
     per = versions.groupBy("order_id").agg(
         F.sum("__c").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"),
-        F.min_by("order_status", "exported_at").alias("first_status"),
-        F.max_by("order_status", "exported_at").alias("last_status"))
+        F.min_by("order_status", when).alias("first_status"),
+        F.max_by("order_status", when).alias("last_status"))
     return per.where(F.col("n_versions") >= 2).withColumn(
         "status_changed", ~F.col("first_status").eqNullSafe(F.col("last_status")))

@@ -34,9 +34,17 @@ _RANGE_BAND_SQL = ("CASE WHEN delivery_distance_meters < 5000 THEN 'Small' "
                    "WHEN delivery_distance_meters < 10000 THEN 'Medium' "
                    "WHEN delivery_distance_meters < 20000 THEN 'Large' ELSE 'Very Large' END")
 
-LATEST_ORDERS_SQL = """
+# Rows tied on exported_at are told apart like the library does: the greatest
+# row wins, comparing the other columns in table order with nulls lowest.
+_ORDER_TIE_BREAK = ", ".join(f"{c} DESC NULLS LAST" for c in (
+    "store_id", "channel_id", "payment_order_id", "delivery_order_id", "order_status", "order_amount",
+    "order_delivery_fee", "order_delivery_cost", "order_created_hour", "order_moment_created",
+    "order_moment_accepted", "order_moment_ready", "order_moment_collected", "order_moment_finished",
+    "order_metric_cycle_time"))
+
+LATEST_ORDERS_SQL = f"""
 SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY exported_at DESC) AS rn
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY exported_at DESC, {_ORDER_TIE_BREAK}) AS rn
   FROM food_orders) WHERE rn = 1"""
 
 CLEAN_ORDERS_SQL = f"""

@@ -96,21 +96,32 @@ def order_stream(spark: SparkSession, source: str, schema: StructType, max_files
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(source)
 
 
+VERSION = "__version"
+
+
+def version_key(orders: DataFrame, key: str = "order_id", order_col: str = "exported_at") -> Column:
+    """Orders the versions of a row exactly as the batch deduplication does:
+    by ``order_col``, then the other raw columns in table order."""
+    others = [c for c in orders.columns if c not in (key, order_col)]
+    return F.struct(F.col(order_col), *[F.col(c) for c in others])
+
+
 def fact_rows(orders: DataFrame) -> DataFrame:
-    """Per-row part of the order fact load, carrying ``exported_at``."""
+    """Per-row part of the order fact load, carrying the raw row's version key."""
     rules = cleaning.FOOD_DELIVERY_RULES["food_orders"]
-    row_rules = cleaning.TableRules(mode=rules.mode, columns=rules.columns + ("exported_at",),
+    versioned = orders.withColumn(VERSION, version_key(orders))
+    row_rules = cleaning.TableRules(mode=rules.mode, columns=rules.columns + (VERSION,),
                                     fill=rules.fill, bands=rules.bands, parse_moments=rules.parse_moments)
-    cleaned = cleaning.clean_table(orders, row_rules)
+    cleaned = cleaning.clean_table(versioned, row_rules)
     return cleaned.select(F.col("order_id").alias("id_order"),
                           F.to_date("order_moment_created").alias("id_date"),
-                          *wh.FACT_ORDER_COLUMNS[2:], "exported_at")
+                          *wh.FACT_ORDER_COLUMNS[2:], VERSION)
 
 
 def order_fact_stream(spark: SparkSession, source: str, schema: StructType, state: str, checkpoint: str,
                       n_buckets: int = DEFAULT_BUCKETS, max_files: int = 8) -> DataFrame:
     """Keep the order fact current from an export stream; returns the stored fact."""
-    table = LatestVersionTable(state, ["id_order"], "exported_at", n_buckets)
+    table = LatestVersionTable(state, ["id_order"], VERSION, n_buckets)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         table.merge(fact_rows(batch))
@@ -141,7 +152,7 @@ def daily_count_stream(spark: SparkSession, source: str, schema: StructType, sta
     table = LatestVersionTable(state, ["order_id"], "exported_at", n_buckets)
 
     def handle(batch: DataFrame, _id: int) -> None:
-        merged = table.merge(batch.select("order_id", "order_moment_created", "exported_at"))
+        merged = table.merge(batch)
         day = F.to_date(parse_moment("order_moment_created"))
         per = merged.where(day.isNotNull()).groupBy(BUCKET, day.alias("ds")).agg(F.count(F.lit(1)).alias("y"))
         touched = merged.select(BUCKET).distinct()
