@@ -14,58 +14,71 @@ import pandas as pd
 from pyspark import cloudpickle
 
 
+def _lasso_cd(Q: np.ndarray, b: np.ndarray, lam: float, d: np.ndarray,
+              sweeps: int = 500, tol: float = 1e-12) -> np.ndarray:
+    """Coordinate descent for ``min 0.5 d'Qd - b'd + lam |d|_1`` with PSD ``Q``."""
+    d = d.copy()
+    diag = np.diag(Q)
+    for _ in range(sweeps):
+        change = 0.0
+        for j in range(d.size):
+            qjj = diag[j]
+            if qjj <= 1e-14:
+                new = 0.0
+            else:
+                r = b[j] - Q[j] @ d + qjj * d[j]
+                new = math.copysign(max(abs(r) - lam, 0.0), r) / qjj
+            change = max(change, abs(new - d[j]))
+            d[j] = new
+        if change < tol:
+            break
+    return d
+
+
 def map_solve(X: np.ndarray, y: np.ndarray, prior_sd: np.ndarray, laplace: np.ndarray,
-              tau: float, sigma_sd: float, max_iter: int = 500, tol: float = 1e-9) -> tuple[np.ndarray, float]:
+              tau: float, sigma_sd: float, max_iter: int = 300, tol: float = 1e-10,
+              sigma_floor: float = 1e-4) -> tuple[np.ndarray, float]:
     """Most probable coefficients and noise scale of the linear model.
 
     Minimises ``n log s + |y - X b|^2 / (2 s^2) + sum_g b_g^2 / (2 sd_g^2)
-    + sum_l |b_l| / tau + s^2 / (2 sigma_sd^2)``.  The Gaussian block is
-    solved exactly given the Laplace block (which removes the collinearity
-    of trend and long seasons from the inner problem), the Laplace block by
-    coordinate descent on its reduced quadratic, and ``s`` in closed form.
+    + sum_l |b_l| / tau + s^2 / (2 sigma_sd^2)`` by alternating the
+    coefficients given ``s`` and ``s`` given the coefficients (closed form).
+    Given ``s``, the Gaussian block is profiled out exactly with a QR
+    factorisation of the prior-augmented design ``[X_g; s / sd_g]``; what is
+    left for the Laplace (changepoint) block is a lasso on the projection
+    residuals, solved by coordinate descent.  The QR keeps the steps stable
+    when trend and long seasons are nearly collinear.
     """
     n, p = X.shape
-    G = X.T @ X
-    c = X.T @ y
-    yy = float(y @ y)
     gi = np.where(~laplace)[0]
     li = np.where(laplace)[0]
+    Xg, Xl = X[:, gi], X[:, li]
+    inv_sd = 1.0 / prior_sd[gi]
+    pg = gi.size
+    y_aug = np.concatenate([y, np.zeros(pg)])
+    l_aug = np.vstack([Xl, np.zeros((pg, li.size))])
     theta = np.zeros(p)
-    sigma2 = max(float(np.var(y)), 1e-6)
-    Ggg, Ggl, Gll = G[np.ix_(gi, gi)], G[np.ix_(gi, li)], G[np.ix_(li, li)]
-    cg, cl = c[gi], c[li]
-    prec = 1.0 / prior_sd[gi] ** 2
+    delta = np.zeros(li.size)
+    sigma2 = max(float(np.var(y)), sigma_floor ** 2)
+    v = sigma_sd ** 2
     for _ in range(max_iter):
-        A = Ggg + sigma2 * np.diag(prec)
-        Ainv_Ggl = np.linalg.solve(A, Ggl) if li.size else np.zeros((gi.size, 0))
-        Ainv_cg = np.linalg.solve(A, cg)
-        delta = theta[li].copy()
+        s = math.sqrt(sigma2)
+        M = np.vstack([Xg, np.diag(s * inv_sd)])
+        Qm, Rm = np.linalg.qr(M)
+        ry = y_aug - Qm @ (Qm.T @ y_aug)
         if li.size:
-            Q = Gll - Ggl.T @ Ainv_Ggl
-            b = cl - Ggl.T @ Ainv_cg
-            thr = sigma2 / tau
-            for _sweep in range(200):
-                change = 0.0
-                for j in range(li.size):
-                    qjj = Q[j, j]
-                    if qjj <= 1e-12:
-                        new = 0.0
-                    else:
-                        r = b[j] - Q[j] @ delta + qjj * delta[j]
-                        new = math.copysign(max(abs(r) - thr, 0.0), r) / qjj
-                    change = max(change, abs(new - delta[j]))
-                    delta[j] = new
-                if change < tol:
-                    break
-        g = Ainv_cg - Ainv_Ggl @ delta
+            RL = l_aug - Qm @ (Qm.T @ l_aug)
+            delta = _lasso_cd(RL.T @ RL, RL.T @ ry, sigma2 / tau, delta)
+        g = np.linalg.solve(Rm, Qm.T @ (y_aug - l_aug @ delta))
         new_theta = np.empty(p)
         new_theta[gi] = g
         new_theta[li] = delta
-        rss = max(yy - 2.0 * float(c @ new_theta) + float(new_theta @ G @ new_theta), 0.0)
+        resid = y - X @ new_theta
+        rss = float(resid @ resid)
         # d/ds [n log s + rss/(2 s^2) + s^2/(2 v)] = 0  ->  s^4/v + n s^2 - rss = 0
-        v = sigma_sd ** 2
-        new_sigma2 = max((-n + math.sqrt(n * n + 4.0 * rss / v)) * v / 2.0, 1e-12)
-        done = (np.max(np.abs(new_theta - theta)) < tol and abs(new_sigma2 - sigma2) < tol * max(sigma2, 1e-12))
+        new_sigma2 = max((-n + math.sqrt(n * n + 4.0 * rss / v)) * v / 2.0, sigma_floor ** 2)
+        done = (np.max(np.abs(new_theta - theta)) < tol
+                and abs(new_sigma2 - sigma2) <= tol * max(sigma2, 1e-12))
         theta, sigma2 = new_theta, new_sigma2
         if done:
             break

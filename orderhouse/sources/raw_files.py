@@ -241,16 +241,21 @@ def numeric_coercion_report(spark: SparkSession, folder: str, tables: list[str]
 def read_typed_csv(spark: SparkSession, path: str, schema: StructType, encoding: str = UTF8) -> DataFrame:
     """Read one raw file into the given column types.
 
-    Moment-named columns are parsed from export text into ``timestamp_ntz``
-    whatever the schema says; other columns are cast to their schema type,
-    unreadable values becoming null.
+    Moment-named text columns are parsed from export text into
+    ``timestamp_ntz``; numbers must be plain decimal text; other columns are
+    cast to their schema type.  Unreadable values become null.
     """
     text = read_text_columns(spark, path, encoding)
     cols = []
     for field in schema.fields:
         v = F.col(f"`{field.name}`")
-        if is_moment_column(field.name) and field.dataType.simpleString() in ("string", "timestamp_ntz"):
+        kind = field.dataType.simpleString()
+        if is_moment_column(field.name) and kind in ("string", "timestamp_ntz"):
             cols.append(parse_moment(v).alias(field.name))
+        elif kind in ("double", "float"):
+            cols.append(parse_number(v).cast(field.dataType).alias(field.name))
+        elif kind in ("bigint", "int", "smallint", "tinyint"):
+            cols.append(F.when(v.rlike(INTEGER_PATTERN), v.try_cast(field.dataType)).alias(field.name))
         else:
             cols.append(v.try_cast(field.dataType).alias(field.name))
     return text.select(*cols)
