@@ -88,24 +88,27 @@ FOOD_DELIVERY_RULES: dict[str, TableRules] = {
 }
 
 
-def prune(df: DataFrame, rules: TableRules) -> DataFrame:
-    if rules.mode == "keep":
-        return keep_columns(df, rules.columns)
-    if rules.mode == "drop":
-        return drop_columns(df, rules.columns)
-    return df
-
-
 def clean_table(df: DataFrame, rules: TableRules) -> DataFrame:
-    """Apply one spec: dedup, prune, parse, fill, recode, band.
+    """Apply one spec: prune, dedup, parse, fill, recode, band.
 
-    Deduplication runs first so that the ordering column may be one that
-    pruning removes; the kept rows and values are the same as pruning first.
+    Pruning runs first and keeps the deduplication's ordering column until
+    the dedup is done, so the scan reads only the columns that the output
+    and the ordering need.  Rows tied on the ordering column are told apart
+    by the kept columns only; rows differing only in pruned columns clean
+    to the same output, so the choice is invisible.
     """
+    order = rules.dedup_order if rules.dedup_keys else None
+    if rules.mode == "keep":
+        df = keep_columns(df, tuple(rules.columns) + ((order,) if order else ()))
+    elif rules.mode == "drop":
+        df = drop_columns(df, [c for c in rules.columns if c != order])
     if rules.dedup_keys:
-        df = latest_per_key(df, list(rules.dedup_keys), rules.dedup_order) \
-            if rules.dedup_order else df.dropDuplicates(list(rules.dedup_keys))
-    df = prune(df, rules)
+        df = latest_per_key(df, list(rules.dedup_keys), order) if order \
+            else df.dropDuplicates(list(rules.dedup_keys))
+        dropped = (rules.mode == "keep" and order not in rules.columns) or \
+                  (rules.mode == "drop" and order in rules.columns)
+        if order and dropped:
+            df = df.drop(order)
     moments = {c: parse_moment(c) for c in rules.parse_moments if c in df.columns}
     if moments:
         df = df.withColumns(moments)
@@ -119,6 +122,16 @@ def clean_table(df: DataFrame, rules: TableRules) -> DataFrame:
     return df
 
 
+def order_versions(orders: DataFrame) -> DataFrame:
+    """Raw orders pruned to what cleaning keeps, plus ``exported_at``.
+
+    Versions of an order are ranked on this frame: latest ``exported_at``
+    first, then the kept columns in table order (nulls lowest).
+    """
+    rules = FOOD_DELIVERY_RULES["food_orders"]
+    return keep_columns(orders, tuple(rules.columns) + (rules.dedup_order,))
+
+
 def backfill_pair(child: DataFrame, parent: DataFrame, key: str,
                   targets: tuple[str, str], sources: tuple[str, str],
                   flag: str | None = None) -> DataFrame:

@@ -47,6 +47,16 @@ SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY exported_at DESC, {_ORDER_TIE_BREAK}) AS rn
   FROM food_orders) WHERE rn = 1"""
 
+# Cleaning ranks tied versions by the columns it keeps, in table order.
+_KEPT_TIE_BREAK = ", ".join(f"{c} DESC NULLS LAST" for c in (
+    "store_id", "channel_id", "order_status", "order_amount", "order_delivery_fee", "order_delivery_cost",
+    "order_moment_created", "order_moment_collected", "order_moment_finished"))
+
+CURRENT_ORDERS_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY exported_at DESC, {_KEPT_TIE_BREAK}) AS rn
+  FROM food_orders) WHERE rn = 1"""
+
 CLEAN_ORDERS_SQL = f"""
 SELECT order_id, store_id, channel_id, order_status, order_amount, order_delivery_fee,
        coalesce(order_delivery_cost, 0.0) AS order_delivery_cost,
@@ -54,7 +64,7 @@ SELECT order_id, store_id, channel_id, order_status, order_amount, order_deliver
        {_M('order_moment_collected')} AS order_moment_collected,
        {_M('order_moment_finished')} AS order_moment_finished,
        {_AMOUNT_BAND_SQL} AS order_amount_value
-FROM ({LATEST_ORDERS_SQL})"""
+FROM ({CURRENT_ORDERS_SQL})"""
 
 CLEAN_DELIVERIES_SQL = f"""
 SELECT delivery_id, delivery_order_id, coalesce(driver_id, -1) AS driver_id,
@@ -95,7 +105,7 @@ CLEAN_STAGING_TABLES_SQL = """
 SELECT 'food_orders' AS table_name, 'dedup' AS step, 'order_id' AS column_name,
        (SELECT count(*) FROM food_orders) - (SELECT count(DISTINCT order_id) FROM food_orders) AS rows_affected
 UNION ALL SELECT 'food_orders', 'fill', 'order_delivery_cost',
-       (SELECT count(*) FILTER (WHERE order_delivery_cost IS NULL) FROM (""" + LATEST_ORDERS_SQL + """))
+       (SELECT count(*) FILTER (WHERE order_delivery_cost IS NULL) FROM (""" + CURRENT_ORDERS_SQL + """))
 UNION ALL SELECT 'food_orders', 'band', 'order_amount_value', (SELECT count(DISTINCT order_id) FROM food_orders)
 UNION ALL SELECT 'deliveries', 'fill', 'driver_id', (SELECT count(*) FILTER (WHERE driver_id IS NULL) FROM deliveries)
 UNION ALL SELECT 'deliveries', 'band', 'delivery_range', (SELECT count(*) FROM deliveries)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from orderhouse.operators.cleaning import (
     FOOD_DELIVERY_RULES, TableRules, clean_deliveries, clean_hubs, clean_orders, clean_payments,
-    clean_stores, clean_table, hub_state_changed)
+    clean_stores, clean_table, hub_state_changed, order_versions)
 from orderhouse.operators.dedup import latest_per_key
 from orderhouse.operators.geocode import enrich_geography
 from orderhouse.operators.joins import join_small
@@ -139,7 +139,7 @@ def clean_staging_tables(raw: dict[str, DataFrame], store: TableStore) -> DataFr
     o_in = Observation("orders_in")
     orders_raw = raw["food_orders"].observe(o_in, F.count(F.lit(1)).alias("n"))
     rules = FOOD_DELIVERY_RULES["food_orders"]
-    deduped = latest_per_key(orders_raw, list(rules.dedup_keys), rules.dedup_order)
+    deduped = latest_per_key(order_versions(orders_raw), list(rules.dedup_keys), rules.dedup_order)
     o_kept = Observation("orders_kept")
     deduped = deduped.observe(o_kept, F.count(F.lit(1)).alias("kept"),
                               F.count_if(F.col("order_delivery_cost").isNull()).alias("null_cost"))

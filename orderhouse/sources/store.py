@@ -100,10 +100,19 @@ class TableStore:
         return any(c.isPartition for c in cols)
 
     def publish(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> int:
-        """Write ``df`` as the new contents of ``name``; returns its row count."""
+        """Write ``df`` as the new contents of ``name``; returns its row count.
+
+        The count is observed during the write, so the data is read once.
+        """
         path = self.new_version_path(name)
         obs = Observation(f"publish_{name}_{uuid.uuid4().hex[:6]}")
-        writer = df.observe(obs, F.count(F.lit(1)).alias("n_rows")).write.mode("errorifexists")
+        counted = df.observe(obs, F.count(F.lit(1)).alias("n_rows"))
+        if partition_by:
+            # Group rows of a partition value into few tasks before writing, so
+            # that each writes few files; adaptive execution splits values that
+            # are too big (a busy day) and coalesces small ones.
+            counted = counted.hint("rebalance", *partition_by)
+        writer = counted.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)

@@ -100,14 +100,15 @@ VERSION = "__version"
 
 
 def version_key(orders: DataFrame, key: str = "order_id", order_col: str = "exported_at") -> Column:
-    """Orders the versions of a row exactly as the batch deduplication does:
-    by ``order_col``, then the other raw columns in table order."""
-    others = [c for c in orders.columns if c not in (key, order_col)]
+    """Ranks the versions of an order exactly as the batch cleaning does:
+    by ``order_col``, then the kept columns in table order."""
+    kept = cleaning.order_versions(orders)
+    others = [c for c in kept.columns if c not in (key, order_col)]
     return F.struct(F.col(order_col), *[F.col(c) for c in others])
 
 
 def fact_rows(orders: DataFrame) -> DataFrame:
-    """Per-row part of the order fact load, carrying the raw row's version key."""
+    """Per-row part of the order fact load, carrying the version key."""
     rules = cleaning.FOOD_DELIVERY_RULES["food_orders"]
     versioned = orders.withColumn(VERSION, version_key(orders))
     row_rules = cleaning.TableRules(mode=rules.mode, columns=rules.columns + (VERSION,),
@@ -152,7 +153,7 @@ def daily_count_stream(spark: SparkSession, source: str, schema: StructType, sta
     table = LatestVersionTable(state, ["order_id"], "exported_at", n_buckets)
 
     def handle(batch: DataFrame, _id: int) -> None:
-        merged = table.merge(batch)
+        merged = table.merge(cleaning.order_versions(batch))
         day = F.to_date(parse_moment("order_moment_created"))
         per = merged.where(day.isNotNull()).groupBy(BUCKET, day.alias("ds")).agg(F.count(F.lit(1)).alias("y"))
         touched = merged.select(BUCKET).distinct()
