@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderhouse.functions.geo import EARTH_RADIUS_KM, address_city, address_state, haversine_km
+from orderhouse.sources.store import materialize
 
 BAND_DEG = 0.5
 SEARCH_RADIUS_KM = 50.0
@@ -81,28 +82,64 @@ def search_cells(points: DataFrame, lat: str, lon: str, band_deg: float = BAND_D
     return ranged.withColumn("__cell", F.explode(cells)).drop("__n", "__polar", "__half", "__lo", "__hi")
 
 
+# Search radii tried in turn, in km: a point is settled at the first radius
+# within which some place lies; the last one is the largest radius searched.
+LEVEL_RADII_KM = (2.0,)
+
+
+def _band_for(radius_km: float) -> float:
+    """Band height in degrees at least as large as the search radius."""
+    return max(math.degrees(radius_km / EARTH_RADIUS_KM) * 1.000001, 1e-6)
+
+
+def _nearest_within(pts: DataFrame, places: DataFrame, radius_km: float) -> DataFrame:
+    """``(__lat, __lon, __best)``: nearest place within ``radius_km`` (null if none)."""
+    band_deg = _band_for(radius_km) if radius_km < SEARCH_RADIUS_KM else max(BAND_DEG, _band_for(radius_km))
+    keyed = search_cells(pts, "__lat", "__lon", band_deg, radius_km)
+    cand = place_cells(places, "latitude", "longitude", band_deg, radius_km)
+    pairs = keyed.join(cand, ["__band", "__cell"], "left")
+    dist = haversine_km(F.col("__lat"), F.col("__lon"), F.col("latitude"), F.col("longitude"))
+    best = F.min(F.when(F.col("__d") <= radius_km,
+                        F.struct(F.col("__d").alias("d"), F.col("place_id").alias("p"))))
+    return pairs.withColumn("__d", dist).groupBy("__lat", "__lon").agg(best.alias("__best"))
+
+
 def reverse_geocode(points: DataFrame, places: DataFrame, lat: str = "latitude",
                     lon: str = "longitude", radius_km: float = SEARCH_RADIUS_KM,
-                    band_deg: float = BAND_DEG) -> DataFrame:
+                    band_deg: float = BAND_DEG, levels: tuple[float, ...] = LEVEL_RADII_KM) -> DataFrame:
     """Nearest place within ``radius_km`` of each distinct point.
 
     Returns ``(lat, lon, place_id, distance_km)``, one row per distinct
     non-null point; ties on distance go to the smaller ``place_id`` and a
     miss gives nulls.  Distances are great-circle on a 6371 km sphere.
-    Every point keeps at least one cell row through the left join, so
-    misses need no second pass over the points.
+
+    The search widens in steps (``levels``, then ``radius_km``).  The nearest
+    place within a step's radius is the nearest overall, so a point is
+    settled at the first step that finds a place; only unsettled points go
+    on.  Dense areas are thus resolved on small cells with few candidates
+    each, and sparse ones on large cells, so no cell join pairs every point
+    of a crowded area with every place there.  Places sharing a point are
+    reduced to the smallest id first.
     """
     pts = points.select(F.col(lat).alias("__lat"), F.col(lon).alias("__lon")) \
         .where(F.col("__lat").isNotNull() & F.col("__lon").isNotNull()).distinct()
-    keyed = search_cells(pts, "__lat", "__lon", band_deg, radius_km)
-    usable = places.select("place_id", "latitude", "longitude").where(
-        F.col("place_id").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    cand = place_cells(usable, "latitude", "longitude", band_deg, radius_km)
-    pairs = keyed.join(cand, ["__band", "__cell"], "left")
-    dist = haversine_km(F.col("__lat"), F.col("__lon"), F.col("latitude"), F.col("longitude"))
-    best = F.min(F.when(F.col("__d") <= radius_km,
-                        F.struct(F.col("__d").alias("d"), F.col("place_id").alias("p"))))
-    near = pairs.withColumn("__d", dist).groupBy("__lat", "__lon").agg(best.alias("__best"))
+    usable = places.where(F.col("place_id").isNotNull() & F.col("latitude").isNotNull()
+                          & F.col("longitude").isNotNull()) \
+        .groupBy("latitude", "longitude").agg(F.min("place_id").alias("place_id"))
+    radii = [r for r in levels if r < radius_km] + [radius_km]
+    settled = []
+    todo = pts
+    for i, r in enumerate(radii):
+        found = _nearest_within(todo, usable, r)
+        if i == len(radii) - 1:
+            settled.append(found)
+        else:
+            found = materialize(found)
+            settled.append(found.where(F.col("__best").isNotNull()))
+            todo = found.where(F.col("__best").isNull()).select("__lat", "__lon")
+    near = settled[0]
+    for part in settled[1:]:
+        near = near.unionByName(part)
     return near.select(F.col("__lat").alias(lat), F.col("__lon").alias(lon),
                        F.col("__best.p").alias("place_id"), F.col("__best.d").alias("distance_km"))
 
