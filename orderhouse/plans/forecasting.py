@@ -20,7 +20,7 @@ from orderhouse.operators.series import daily_measure, drop_low_volume
 from orderhouse.plans import warehouse as wh
 from orderhouse.plans.loads import facts_from_raw
 from orderhouse.plans.series_jobs import DAILY_ORDER_SERIES_SQL, kept_order_series
-from orderhouse.sources.store import materialize
+from orderhouse.sources.store import TableStore, materialize
 from orderhouse.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -197,10 +197,19 @@ def _keyed_series(facts: DataFrame, key: str) -> DataFrame:
     return materialize(drop_low_volume(counts, [key]))
 
 
+def series_status(history: DataFrame, key: str) -> DataFrame:
+    """Per series: kept days and whether it is long enough to forecast."""
+    return history.groupBy(key).agg(F.count(F.lit(1)).alias("n_days")).withColumn(
+        "status", F.when(F.col("n_days") >= 2, F.lit("ok")).otherwise(F.lit("too short")))
+
+
 def _forecast_by(history: DataFrame, key: str) -> DataFrame:
-    short = history.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") < 2)
-    for r in short.collect():
-        log.info("%s %s: too short to forecast (%d kept days)", key, r[key], r["n"])
+    """Forecast every series of ``key``; publishes which series were left out."""
+    store = TableStore.default(history.sparkSession)
+    status = series_status(history, key)
+    store.publish(f"{key.removesuffix('_id')}_forecast_status", status)
+    n_short = store.table(f"{key.removesuffix('_id')}_forecast_status").where("status = 'too short'").count()
+    log.info("%s forecasts: %d series too short to forecast", key, n_short)
     out = fc.forecast(history, [key], SPEC)
     return out.select(key, F.col("ds").alias("forecast_date"),
                       F.bround("yhat", 0).cast("bigint").alias("expected_orders"))

@@ -61,13 +61,16 @@ class LatestVersionTable:
     def merge(self, batch: DataFrame) -> DataFrame:
         """Merge a batch; returns the new contents of the touched buckets.
 
-        Rows are repartitioned by bucket once: the latest-per-key aggregate
-        reuses that partitioning, and each bucket is written as one file.
-        The merged rows are checkpointed before the write, since the write
-        replaces the very buckets they were read from.
+        The batch is first reduced to its latest row per key with map-side
+        combining, so many copies of one key never reach a single task.
+        Rows are then repartitioned by bucket: the final latest-per-key
+        aggregate reuses that partitioning, and each bucket is written as
+        one file.  The merged rows are checkpointed before the write, since
+        the write replaces the very buckets they were read from.
         """
         spark = batch.sparkSession
-        keyed = batch.withColumn(BUCKET, self.bucket())
+        keyed = latest_per_key(batch.withColumn(BUCKET, self.bucket()), [BUCKET] + self.keys,
+                               self.order_col)
         touched = [r[0] for r in keyed.select(BUCKET).distinct().collect()]
         if not touched:
             return keyed
