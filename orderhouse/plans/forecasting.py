@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderhouse.functions.holidays import holidays_for_years
+from orderhouse.functions.holidays import FIXED_HOLIDAYS, holidays_for_years
 from orderhouse.operators import backtest as bt
 from orderhouse.operators import cleaning
 from orderhouse.operators import forecast as fc
@@ -52,6 +52,78 @@ SELECT f.cutoff, k.ds, k.y, CAST(k.ds - f.cutoff AS INTEGER) AS horizon_days, f.
 FROM f JOIN k ON k.ds > f.cutoff AND k.ds <= f.cutoff + INTERVAL 15 DAY"""
 
 
+_FIXED_HOLIDAY_ROWS = ", ".join(
+    f"({m}, {d}, '{name}', {since if since is not None else 'NULL'})" for m, d, name, since in FIXED_HOLIDAYS)
+
+HOLIDAY_CALENDAR_SQL = f"""
+WITH k AS ({DAILY_ORDER_SERIES_SQL}),
+yrs AS (SELECT unnest(range(year(min(ds)), year(max(ds) + INTERVAL {HORIZON} DAY) + 1)) AS y FROM k),
+e1 AS (SELECT y, y % 19 AS a, y // 100 AS b, y % 100 AS c FROM yrs),
+e2 AS (SELECT *, b // 4 AS d, b % 4 AS e, (b + 8) // 25 AS f FROM e1),
+e3 AS (SELECT *, (b - f + 1) // 3 AS g, c // 4 AS i, c % 4 AS kk FROM e2),
+e4 AS (SELECT *, (19 * a + b - d - g + 15) % 30 AS h FROM e3),
+e5 AS (SELECT *, (32 + 2 * e + 2 * i - h - kk) % 7 AS l FROM e4),
+e6 AS (SELECT *, (a + 11 * h + 22 * l) // 451 AS m FROM e5),
+fixed(mo, dy, name, since) AS (VALUES {_FIXED_HOLIDAY_ROWS})
+SELECT make_date(CAST(y AS INTEGER), mo, dy) AS ds, name AS holiday FROM yrs, fixed
+WHERE since IS NULL OR y >= since
+UNION ALL
+SELECT CAST(make_date(CAST(y AS INTEGER), CAST((h + l - 7 * m + 114) // 31 AS INTEGER),
+                      CAST((h + l - 7 * m + 114) % 31 + 1 AS INTEGER)) - INTERVAL 2 DAY AS DATE), 'Good Friday'
+FROM e6"""
+
+HOLIDAY_FEATURES_SQL = f"""
+SELECT c.ds, h.holiday IS NOT NULL AS is_holiday, h.holiday
+FROM ({FUTURE_CALENDAR_SQL}) c LEFT JOIN ({HOLIDAY_CALENDAR_SQL}) h ON h.ds = c.ds"""
+
+SEASONAL_FEATURES_SQL = f"""
+SELECT ds,
+       flatten(list_transform(range(1, {SPEC.weekly_order + 1}), lambda n:
+               [sin(2 * pi() * n * x / 7.0), cos(2 * pi() * n * x / 7.0)])) AS weekly,
+       flatten(list_transform(range(1, {SPEC.yearly_order + 1}), lambda n:
+               [sin(2 * pi() * n * x / 365.25), cos(2 * pi() * n * x / 365.25)])) AS yearly
+FROM (SELECT ds, CAST(ds - DATE '1970-01-01' AS DOUBLE) AS x FROM ({FUTURE_CALENDAR_SQL}))"""
+
+TREND_FEATURES_SQL = f"""
+WITH k AS ({DAILY_ORDER_SERIES_SQL}),
+b AS (SELECT min(ds) AS f, max(ds) AS l, CAST(floor(0.8 * count(*)) AS INTEGER) AS hh FROM k),
+b2 AS (SELECT *, least(25, hh - 1) AS s FROM b),
+r AS (SELECT k.ds, CAST(k.ds - b2.f AS DOUBLE) / CAST(b2.l - b2.f AS DOUBLE) AS t,
+             row_number() OVER (ORDER BY k.ds) AS rn FROM k, b2),
+tl AS (SELECT list(t ORDER BY rn) AS ts FROM r),
+kn AS (SELECT CASE WHEN s >= 1 THEN list_transform(range(1, s + 1), lambda j:
+                   ts[CAST(round_even(j * (hh - 1) / s, 0) AS INTEGER) + 1]) ELSE [] END AS knots FROM b2, tl)
+SELECT r.ds, r.t, list_transform(kn.knots, lambda q: greatest(r.t - q, 0.0)) AS hinges FROM r, kn"""
+
+HORIZON_METRICS_SQL = f"""
+WITH f AS ({BACKTEST_FOLDS_SQL}),
+k AS ({DAILY_ORDER_SERIES_SQL}),
+m AS (SELECT c.cutoff, avg(k.y) AS yhat FROM (SELECT DISTINCT cutoff FROM f) c
+      JOIN k ON k.ds > c.cutoff - INTERVAL 7 DAY AND k.ds <= c.cutoff GROUP BY c.cutoff),
+e AS (SELECT f.horizon_days AS h, pow(f.y - m.yhat, 2) AS se, abs(f.y - m.yhat) AS ae,
+             abs(f.y - m.yhat) / f.y AS ape FROM f LEFT JOIN m ON m.cutoff = f.cutoff),
+w AS (SELECT CAST(greatest(1, floor(0.1 * count(*))) AS BIGINT) AS w FROM e),
+g AS (SELECT h, count(*) AS cnt, sum(se) AS se, sum(ae) AS ae, sum(ape) AS ape FROM e GROUP BY h),
+cum AS (SELECT a.h, b.h AS h2,
+               sum(b.cnt) OVER (PARTITION BY a.h ORDER BY b.h DESC) AS c,
+               sum(b.se) OVER (PARTITION BY a.h ORDER BY b.h DESC) AS sse,
+               sum(b.ae) OVER (PARTITION BY a.h ORDER BY b.h DESC) AS sae,
+               sum(b.ape) OVER (PARTITION BY a.h ORDER BY b.h DESC) AS sape
+        FROM g a JOIN g b ON b.h <= a.h),
+pick AS (SELECT cum.h, max(cum.h2) FILTER (WHERE cum.c >= w.w) AS stop FROM cum, w GROUP BY cum.h),
+out AS (SELECT g.h AS horizon_days,
+               (cum.sse - (cum.c - w.w) * g.se / g.cnt) / w.w AS mse,
+               (cum.sae - (cum.c - w.w) * g.ae / g.cnt) / w.w AS mae,
+               (cum.sape - (cum.c - w.w) * g.ape / g.cnt) / w.w AS mape
+        FROM pick JOIN cum ON cum.h = pick.h AND cum.h2 = pick.stop JOIN g ON g.h = pick.h, w)
+SELECT CAST(horizon_days AS INTEGER) AS horizon_days, mse, sqrt(mse) AS rmse, mae, mape FROM out"""
+
+ACCURACY_VERDICT_SQL = f"""
+SELECT avg(mae) AS mean_mae, avg(mape) AS mean_mape, count(*) AS n_horizons,
+       CASE WHEN count(*) = 0 THEN 'too short' WHEN avg(mape) < 0.15 THEN 'good'
+            ELSE 'needs improvement' END AS verdict
+FROM ({HORIZON_METRICS_SQL})"""
+
 def _history(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(kept_order_series(spark, folder))
 

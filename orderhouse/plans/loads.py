@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from orderhouse.operators import cleaning
 from orderhouse.operators.geocode import enrich_geography
 from orderhouse.plans import warehouse as wh
-from orderhouse.plans.staging import CLEAN_DELIVERIES_SQL, CLEAN_ORDERS_SQL
+from orderhouse.plans.geography import ENRICH_STORE_GEOGRAPHY_SQL
+from orderhouse.plans.staging import CLEAN_DELIVERIES_SQL, CLEAN_HUBS_SQL, CLEAN_ORDERS_SQL
 from orderhouse.sources.store import TableStore
 from orderhouse.sources.tables import read_table, read_tables
 
@@ -39,6 +40,28 @@ SELECT p.payment_id, p.payment_order_id AS id_order, f.id_date, coalesce(f.store
 FROM (SELECT DISTINCT * FROM payments) p LEFT JOIN ({FACT_ORDERS_SQL}) f ON p.payment_order_id = f.id_order"""
 
 
+DIM_STORE_SQL = f"""
+SELECT s.store_id AS store_key, s.store_name, s.store_segment, s.hub_id, h.hub_name, h.hub_state,
+       s.store_city, s.store_state, s.store_latitude, s.store_longitude
+FROM ({ENRICH_STORE_GEOGRAPHY_SQL}) s LEFT JOIN ({CLEAN_HUBS_SQL}) h ON h.hub_id = s.hub_id
+UNION ALL
+SELECT -1, 'Unknown', NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL"""
+
+WAREHOUSE_REFRESH_SQL = f"""
+SELECT 'clean_orders' AS table_name, count(DISTINCT order_id) AS n_rows FROM food_orders
+UNION ALL SELECT 'clean_deliveries', count(*) FROM deliveries
+UNION ALL SELECT 'clean_payments', count(*) FROM payments
+UNION ALL SELECT 'clean_stores', count(*) FROM stores
+UNION ALL SELECT 'clean_hubs', count(*) FROM hubs
+UNION ALL SELECT 'dim_date', (SELECT count(*) FROM ({DIM_DATE_SQL}))
+UNION ALL SELECT 'dim_store', count(*) + 1 FROM stores
+UNION ALL SELECT 'dim_channel', count(*) FROM channels
+UNION ALL SELECT 'dim_driver', count(*) FROM drivers
+UNION ALL SELECT 'fact_orders', count(DISTINCT order_id) FROM food_orders
+UNION ALL SELECT 'fact_deliveries', count(*) FROM deliveries
+UNION ALL SELECT 'fact_payments', count(DISTINCT payment_id) FROM payments"""
+
+
 def _store(spark: SparkSession) -> TableStore:
     return TableStore.default(spark)
 

@@ -152,6 +152,19 @@ SELECT CAST(row_number() OVER (ORDER BY order_id, exported_at) AS INTEGER) AS po
        order_id, store_id, channel_id, order_status, order_amount, order_moment_created, exported_at
 FROM food_orders ORDER BY order_id, exported_at LIMIT 10"""
 
+TABLE_REWRITE_SWAP_SQL = """
+SELECT 'food_orders' AS table_name, count(*) AS rows_before, count(DISTINCT order_id) AS rows_after,
+       count(*) - count(DISTINCT order_id) AS duplicates FROM food_orders"""
+
+FIRST_VALID_PROFILE_SQL = " UNION ALL ".join(f"""
+SELECT '{t}' AS table_name, c.column_name, CAST(c.ordinal_position AS INTEGER) AS position,
+       f.first_row, f.first_row IS NULL AS all_null
+FROM information_schema.columns c LEFT JOIN (
+  SELECT name, min(rn) AS first_row FROM (
+    UNPIVOT (SELECT row_number() OVER () - 1 AS rn, COLUMNS(*)::VARCHAR FROM {t})
+    ON COLUMNS(* EXCLUDE rn) INTO NAME name VALUE val) GROUP BY name) f ON f.name = c.column_name
+WHERE c.table_name = '{t}'""" for t in RAW_TABLES)
+
 TABLE_SHAPE_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*) AS n_rows, "
     f"(SELECT CAST(count(*) AS INTEGER) FROM (DESCRIBE {t})) AS n_columns FROM {t}"

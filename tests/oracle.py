@@ -28,8 +28,10 @@ def _norm(v):
         if math.isnan(v):
             return None
         return round(v, 6)
-    if isinstance(v, (list, tuple)):
+    if isinstance(v, (list, tuple)) or type(v).__name__ == "ndarray":
         return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple((k, _norm(x)) for k, x in v.items())
     if hasattr(v, "to_pydatetime"):
         return v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):

@@ -48,6 +48,16 @@ CASES = [
     (forecasting.backtest_folds, forecasting.BACKTEST_FOLDS_SQL),
     (segmentation.cluster_inertia, segmentation.CLUSTER_INERTIA_SQL),
     (segmentation.silhouette_score, segmentation.SILHOUETTE_SCORE_SQL),
+    (forecasting.holiday_calendar, forecasting.HOLIDAY_CALENDAR_SQL),
+    (forecasting.holiday_features, forecasting.HOLIDAY_FEATURES_SQL),
+    (forecasting.seasonal_features, forecasting.SEASONAL_FEATURES_SQL),
+    (forecasting.trend_features, forecasting.TREND_FEATURES_SQL),
+    (forecasting.horizon_metrics, forecasting.HORIZON_METRICS_SQL),
+    (forecasting.accuracy_verdict, forecasting.ACCURACY_VERDICT_SQL),
+    (loads.build_dim_store, loads.DIM_STORE_SQL),
+    (loads.warehouse_refresh, loads.WAREHOUSE_REFRESH_SQL),
+    (staging.table_rewrite_swap, staging.TABLE_REWRITE_SWAP_SQL),
+    (staging.first_valid_profile, staging.FIRST_VALID_PROFILE_SQL),
 ]
 
 
