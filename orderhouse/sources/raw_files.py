@@ -12,6 +12,7 @@ profiling and inference are one aggregate per file over all columns.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -124,8 +125,10 @@ def profile_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _is_datetime_text(c: Column) -> Column:
-    parsed = [parse_moment(c, fmt).isNotNull() for fmt in DATETIME_FORMATS]
-    return (F.length(c) > 8) & c.rlike("[0-9]") & reduce(lambda a, b: a | b, parsed)
+    """Date-time text; the parsers only see text shaped like a date and time."""
+    parsed = reduce(lambda a, b: a | b, [parse_moment(c, fmt).isNotNull() for fmt in DATETIME_FORMATS])
+    shaped = (F.length(c) > 8) & c.contains(":") & c.rlike("[0-9]")
+    return F.when(shaped, parsed).otherwise(F.lit(False))
 
 
 def infer_types(text: DataFrame) -> DataFrame:
@@ -181,23 +184,27 @@ def staging_projection(text: DataFrame, inferred: dict[str, str]) -> list[Column
     return out
 
 
-def ingest_folder(spark: SparkSession, folder: str, store: TableStore) -> DataFrame:
+def ingest_folder(spark: SparkSession, folder: str, store: TableStore, parallel_files: int = 4) -> DataFrame:
     """Load every raw file into a typed staging table; report each file.
 
     A file that fails is reported as 'failed' and the other files still load.
     """
     files = list_files(spark, folder)
     enc = encodings(spark, files)
-    report = []
-    for f in files:
+
+    def load(f: RawFile) -> tuple:
         try:
             text = read_text_columns(spark, f.path, enc[f.table])
             inferred = {r["column_name"]: r["inferred_type"] for r in infer_types(text).collect()}
             n = store.publish(f.table, text.select(*staging_projection(text, inferred)))
-            report.append((f.table, enc[f.table], n, len(text.columns), "loaded"))
+            return (f.table, enc[f.table], n, len(text.columns), "loaded")
         except Exception as exc:  # a bad file is reported; the folder load goes on
             log.warning("ingest of %s failed: %s", f.path, exc)
-            report.append((f.table, enc.get(f.table), None, None, "failed"))
+            return (f.table, enc.get(f.table), None, None, "failed")
+
+    # Files load as independent Spark jobs submitted side by side.
+    with ThreadPoolExecutor(max_workers=max(1, parallel_files)) as pool:
+        report = list(pool.map(load, files))
     return spark.createDataFrame(report, "table_name string, encoding string, n_rows bigint, "
                                          "n_columns int, status string")
 
