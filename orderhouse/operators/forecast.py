@@ -31,7 +31,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from orderhouse.functions.holidays import holiday_names
-from orderhouse.operators.joins import join_small
 from orderhouse.operators.solver import solve_group
 from orderhouse.sources.store import materialize
 
