@@ -44,12 +44,17 @@ def distance_sums(points: DataFrame, labelings: Sequence[str], n_points: int,
     partners = F.sequence(F.lit(0), F.lit(nb - 1))
     lhs = left_b.select("id", "lat", "lon", *labelings, F.col("__blk").alias("__i"),
                         F.explode(partners).alias("__j"))
-    rhs = right_b.select("id", "lat", "lon", *labelings, F.explode(partners).alias("__i"),
-                         F.col("__blk").alias("__j"))
+    # The right side carries its columns under fresh names: when both sides
+    # derive from one frame, shared attribute ids let the optimizer prune the
+    # right side's value columns out of the cogroup.
     names = list(labelings)
+    value_cols = ["id", "lat", "lon", *names]
+    rhs = right_b.select(*[F.col(c).alias(f"__r{n}") for n, c in enumerate(value_cols)],
+                         F.explode(partners).alias("__i"), F.col("__blk").alias("__j"))
+    restore = {f"__r{n}": c for n, c in enumerate(value_cols)}
 
     def pair(lpdf, rpdf):
-        return kern.block_distance_sums(lpdf, rpdf, names)
+        return kern.block_distance_sums(lpdf, rpdf.rename(columns=restore), names)
 
     out = lhs.groupBy("__i", "__j").cogroup(rhs.groupBy("__i", "__j")).applyInPandas(
         pair, "id long, labeling int, label long, dist_sum double")

@@ -9,6 +9,7 @@ import numpy as np
 
 from orderhouse.operators import kmeans as km
 from orderhouse.operators import silhouette as sil
+from orderhouse.sources.store import materialize
 
 
 def _brute_silhouette(xy, labels):
@@ -47,6 +48,15 @@ def test_silhouette_matches_brute_force_with_blocks(spark):
     assert 0 < est["n_scored"] < len(rows)
 
 
+def test_silhouette_of_checkpointed_points(spark):
+    # Both sides of the block cogroup then share one source; the right side
+    # must keep its coordinates and labels.
+    rows = [(1, 0.0, 0.0, 0), (2, 1.0, 0.0, 0), (3, 4.0, 0.0, 1), (4, 5.0, 0.0, 1)]
+    pts = materialize(spark.createDataFrame(rows, "id long, lat double, lon double, g long"))
+    (r,) = sil.mean_silhouette(pts, ["g"]).collect()
+    assert abs(r["silhouette"] - 0.7460317460) < 1e-9
+
+
 def test_kmeans_recovers_planted_groups_and_laws_hold(spark):
     rnd = random.Random(11)
     centres = [(-30.0, -51.0), (-25.4, -49.3), (-23.5, -46.6), (-22.9, -43.2)]
