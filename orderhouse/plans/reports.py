@@ -97,6 +97,35 @@ g AS (SELECT order_id, CAST(sum(c) AS BIGINT) AS n_rows, count(*) AS n_versions,
 SELECT *, first_status IS DISTINCT FROM last_status AS status_changed FROM g"""
 
 
+CHANNEL_DAILY_PAYMENTS_SQL = f"""
+WITH f AS ({FACT_ORDERS_SQL}),
+p AS (SELECT payment_order_id, count(*) AS n_pay,
+             sum(payment_amount) FILTER (WHERE payment_status = 'PAID') AS paid,
+             sum(payment_amount) FILTER (WHERE payment_status = 'CHARGEBACK') AS cb,
+             sum(payment_amount) FILTER (WHERE payment_status = 'AWAITING') AS aw,
+             sum(payment_fee) AS fee
+      FROM (SELECT DISTINCT * FROM payments) GROUP BY 1),
+j AS (SELECT coalesce(f.channel_id, -1) AS channel_id, f.id_date, f.id_order, f.order_amount,
+             p.n_pay, p.paid, p.cb, p.aw, p.fee
+      FROM f FULL OUTER JOIN p ON p.payment_order_id = f.id_order)
+SELECT channel_id, id_date, count(id_order) AS n_orders, coalesce(sum(order_amount), 0.0) AS order_amount,
+       coalesce(sum(n_pay), 0) AS n_payments, coalesce(sum(paid), 0.0) AS paid_amount,
+       coalesce(sum(cb), 0.0) AS chargeback_amount, coalesce(sum(aw), 0.0) AS awaiting_amount,
+       coalesce(sum(fee), 0.0) AS fee_amount,
+       coalesce(sum(paid), 0.0) - coalesce(sum(order_amount), 0.0) AS balance
+FROM j GROUP BY 1, 2"""
+
+COURIER_DAILY_LOAD_SQL = f"""
+WITH d AS (SELECT coalesce(s.hub_id, -1) AS hub_id, f.id_date, f.driver_id, f.delivery_status,
+                  f.delivery_distance_meters
+           FROM ({FACT_DELIVERIES_SQL}) f LEFT JOIN stores s ON f.store_key = s.store_id)
+SELECT hub_id, id_date, count(*) AS n_deliveries,
+       count(*) FILTER (WHERE delivery_status = 'DELIVERED') AS n_delivered,
+       count(DISTINCT driver_id) FILTER (WHERE driver_id <> -1) AS n_couriers,
+       coalesce(sum(delivery_distance_meters), 0.0) / 1000.0 AS total_distance_km,
+       count(*) / nullif(count(DISTINCT driver_id) FILTER (WHERE driver_id <> -1), 0) AS deliveries_per_courier
+FROM d GROUP BY 1, 2"""
+
 def _hub_of_store(stores: DataFrame) -> DataFrame:
     return stores.select(F.col("store_id").alias("__sid"), F.col("hub_id").alias("__hub"))
 
@@ -247,3 +276,66 @@ def resent_order_changes(spark: SparkSession, folder: str) -> DataFrame:
         F.max_by("order_status", when).alias("last_status"))
     return per.where(F.col("n_versions") >= 2).withColumn(
         "status_changed", ~F.col("first_status").eqNullSafe(F.col("last_status")))
+
+
+def channel_daily_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Order value against paid, charged-back and awaiting payments per channel and order day.
+
+    Payments are deduplicated and summed per order in one shuffle by order
+    id (copies of a payment share its order), which the join to the order
+    fact - itself grouped by order id - reuses.  The join is full, so
+    payments of orders missing from the fact stay in the totals, under
+    channel -1 and no day.
+    """
+    facts = facts_from_raw(spark, folder).select(
+        "id_order", "id_date", "channel_id", "order_amount", F.lit(1).alias("__fact"))
+    pay = read_table(spark, folder, "payments").repartition("payment_order_id") \
+        .dropDuplicates(["payment_order_id", "payment_id"])
+
+    def amount(status: str):
+        return F.sum(F.when(F.col("payment_status") == status, F.col("payment_amount")))
+
+    per_order = pay.groupBy(F.col("payment_order_id").alias("id_order")).agg(
+        F.count(F.lit(1)).alias("__np"), amount("PAID").alias("__paid"), amount("CHARGEBACK").alias("__cb"),
+        amount("AWAITING").alias("__aw"), F.sum("payment_fee").alias("__fee"))
+    j = facts.join(per_order, "id_order", "full")
+    g = j.groupBy(F.coalesce("channel_id", F.lit(wh.UNKNOWN_KEY).cast("bigint")).alias("channel_id"),
+                  "id_date").agg(
+        F.count("__fact").alias("n_orders"), F.sum("order_amount").alias("__amt"),
+        F.sum("__np").alias("__np"), F.sum("__paid").alias("__paid"), F.sum("__cb").alias("__cb"),
+        F.sum("__aw").alias("__aw"), F.sum("__fee").alias("__fee"))
+
+    def zero(c: str):
+        return F.coalesce(F.col(c), F.lit(0.0))
+
+    return g.select("channel_id", "id_date", "n_orders", zero("__amt").alias("order_amount"),
+                    F.coalesce("__np", F.lit(0)).cast("bigint").alias("n_payments"),
+                    zero("__paid").alias("paid_amount"), zero("__cb").alias("chargeback_amount"),
+                    zero("__aw").alias("awaiting_amount"), zero("__fee").alias("fee_amount"),
+                    (zero("__paid") - zero("__amt")).alias("balance"))
+
+
+def courier_daily_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliveries, active couriers and distance per hub and order day, to size courier supply.
+
+    Deliveries take their order's day and store from the order fact and
+    their hub from the (size-checked) store table, then collapse to one row
+    per (hub, day, courier) with map-side combining: the courier key spreads
+    a busy hub's day over many tasks, and distinct couriers are counted
+    exactly from those small rows.  Unknown couriers (-1) count as
+    deliveries but not as couriers; deliveries of missing orders fall under
+    hub -1 and no day.
+    """
+    deliveries = cleaning.clean_deliveries(read_table(spark, folder, "deliveries"))
+    fd = wh.fact_deliveries(deliveries, facts_from_raw(spark, folder))
+    j = wh.store_hub(fd, read_table(spark, folder, "stores"), "store_key")
+    per_courier = j.groupBy("hub_id", "id_date", "driver_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("delivery_status") == "DELIVERED").alias("ok"),
+        F.sum("delivery_distance_meters").alias("m"))
+    g = per_courier.groupBy("hub_id", "id_date").agg(
+        F.sum("n").alias("n_deliveries"), F.sum("ok").alias("n_delivered"),
+        F.count_if(F.col("driver_id") != wh.UNKNOWN_KEY).alias("n_couriers"),
+        (F.coalesce(F.sum("m"), F.lit(0.0)) / 1000.0).alias("total_distance_km"))
+    return g.withColumn("deliveries_per_courier",
+                        F.try_divide(F.col("n_deliveries").cast("double"),
+                                     F.nullif("n_couriers", F.lit(0)).cast("double")))

@@ -44,6 +44,8 @@ CASES = [
     (reports.order_fulfilment_times, reports.ORDER_FULFILMENT_TIMES_SQL),
     (reports.late_export_report, reports.LATE_EXPORT_REPORT_SQL),
     (reports.resent_order_changes, reports.RESENT_ORDER_CHANGES_SQL),
+    (reports.channel_daily_payments, reports.CHANNEL_DAILY_PAYMENTS_SQL),
+    (reports.courier_daily_load, reports.COURIER_DAILY_LOAD_SQL),
     (forecasting.future_calendar, forecasting.FUTURE_CALENDAR_SQL),
     (forecasting.backtest_folds, forecasting.BACKTEST_FOLDS_SQL),
     (segmentation.cluster_inertia, segmentation.CLUSTER_INERTIA_SQL),
