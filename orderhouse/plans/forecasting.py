@@ -269,20 +269,31 @@ def _keyed_series(facts: DataFrame, key: str) -> DataFrame:
     return materialize(drop_low_volume(counts, [key]))
 
 
-def series_status(history: DataFrame, key: str) -> DataFrame:
+# A store is forecast once its kept series is as long as the backtest's first
+# training window; sparser stores are listed in the status table instead.
+STORE_MIN_DAYS = bt.DEFAULT_BACKTEST.initial_days
+
+
+def series_status(history: DataFrame, key: str, min_days: int = 2) -> DataFrame:
     """Per series: kept days and whether it is long enough to forecast."""
     return history.groupBy(key).agg(F.count(F.lit(1)).alias("n_days")).withColumn(
-        "status", F.when(F.col("n_days") >= 2, F.lit("ok")).otherwise(F.lit("too short")))
+        "status", F.when(F.col("n_days") >= min_days, F.lit("ok")).otherwise(F.lit("too short")))
+
 
+def _forecast_by(history: DataFrame, key: str, min_days: int = 2) -> DataFrame:
+    """Forecast every series of ``key`` with at least ``min_days`` kept days.
 
-def _forecast_by(history: DataFrame, key: str) -> DataFrame:
-    """Forecast every series of ``key``; publishes which series were left out."""
+    The status of every series is published first; the forecast then reads
+    the published keys of the series long enough to fit.
+    """
     store = TableStore.default(history.sparkSession)
-    status = series_status(history, key)
-    store.publish(f"{key.removesuffix('_id')}_forecast_status", status)
-    n_short = store.table(f"{key.removesuffix('_id')}_forecast_status").where("status = 'too short'").count()
+    name = f"{key.removesuffix('_id')}_forecast_status"
+    store.publish(name, series_status(history, key, min_days))
+    status = store.table(name)
+    n_short = status.where("status = 'too short'").count()
     log.info("%s forecasts: %d series too short to forecast", key, n_short)
-    out = fc.forecast(history, [key], SPEC)
+    fit = history.join(status.where("status = 'ok'").select(key), key, "left_semi")
+    out = fc.forecast(fit, [key], SPEC)
     return out.select(key, F.col("ds").alias("forecast_date"),
                       F.bround("yhat", 0).cast("bigint").alias("expected_orders"))
 
@@ -299,6 +310,19 @@ def hub_series(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(drop_low_volume(counts, ["hub_id"]))
 
 
+def store_series(spark: SparkSession, folder: str) -> DataFrame:
+    return _keyed_series(facts_from_raw(spark, folder), "store_id")
+
+
+def store_order_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    """30-day order forecasts for every store with enough history, fitted together.
+
+    Each store's series is one bounded group (its kept days), so a store
+    with a large share of all orders costs no more to fit than any other.
+    """
+    return _forecast_by(store_series(spark, folder), "store_id", STORE_MIN_DAYS)
+
+
 def channel_order_forecasts(spark: SparkSession, folder: str) -> DataFrame:
     """30-day order forecasts for every sales channel, fitted together."""
     return _forecast_by(channel_series(spark, folder), "channel_id")

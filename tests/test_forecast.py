@@ -12,6 +12,7 @@ from orderhouse.functions.holidays import easter_sunday, holiday_names, holidays
 from orderhouse.operators import backtest as bt
 from orderhouse.operators import forecast as fc
 from orderhouse.operators.solver import map_solve
+from orderhouse.plans import forecasting
 
 
 def test_easter_and_good_friday(spark):
@@ -177,3 +178,19 @@ def test_verdict_thresholds(spark):
     assert none["verdict"] == "too short" and none["mean_mae"] is None
     good = bt.accuracy_verdict(m.where("horizon_days = 1")).first()
     assert good["verdict"] == "good"
+
+
+def test_store_forecasts_cover_long_series_and_match_a_lone_fit(spark, sf01):
+    out = forecasting.store_order_forecasts(spark, sf01)
+    series = forecasting.store_series(spark, sf01)
+    days = {r["store_id"]: r["n"] for r in series.groupBy("store_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+    want = {k for k, n in days.items() if n >= forecasting.STORE_MIN_DAYS}
+    got = {r["store_id"]: r["count"] for r in out.groupBy("store_id").count().collect()}
+    assert want and set(got) == want and set(got.values()) == {30}
+    # Fitting the longest store on its own gives the same forecast.
+    top = max(want, key=lambda k: (days[k], k))
+    alone = fc.forecast(series.where(F.col("store_id") == top).select("ds", "y"), [], forecasting.SPEC)
+    lone = {r["ds"]: r["e"] for r in alone.select("ds", F.bround("yhat", 0).cast("bigint").alias("e")).collect()}
+    together = {r["forecast_date"]: r["expected_orders"]
+                for r in out.where(F.col("store_id") == top).collect()}
+    assert together == lone
