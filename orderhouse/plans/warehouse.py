@@ -129,13 +129,16 @@ def clean_all(raw: dict[str, DataFrame]) -> CleanedTables:
     )
 
 
-def clean_staging_tables(raw: dict[str, DataFrame], store: TableStore) -> DataFrame:
+def clean_staging_tables(raw: dict[str, DataFrame], store: TableStore,
+                         sizes: dict[str, int] | None = None) -> DataFrame:
     """Write the five cleaned tables and report rows affected per rule.
 
     Counts are gathered while the tables are written (observed metrics), so
-    each table is read once.  Any failure raises and stops the job.
+    each table is read once.  ``sizes``, when given, receives the row count
+    of each written table.  Any failure raises and stops the job.
     """
     spark = store.spark
+    written: dict[str, int] = {} if sizes is None else sizes
     o_in = Observation("orders_in")
     orders_raw = raw["food_orders"].observe(o_in, F.count(F.lit(1)).alias("n"))
     rules = FOOD_DELIVERY_RULES["food_orders"]
@@ -146,22 +149,22 @@ def clean_staging_tables(raw: dict[str, DataFrame], store: TableStore) -> DataFr
     no_dedup = TableRules(mode=rules.mode, columns=rules.columns, fill=rules.fill,
                           bands=rules.bands, parse_moments=rules.parse_moments)
     orders = clean_table(deduped, no_dedup)
-    store.publish("clean_orders", orders)
+    written["clean_orders"] = store.publish("clean_orders", orders)
 
     d_obs = Observation("deliveries")
     deliveries = raw["deliveries"].observe(
         d_obs, F.count(F.lit(1)).alias("n"), F.count_if(F.col("driver_id").isNull()).alias("null_driver"))
-    store.publish("clean_deliveries", clean_deliveries(deliveries))
-    store.publish("clean_payments", clean_payments(raw["payments"]))
+    written["clean_deliveries"] = store.publish("clean_deliveries", clean_deliveries(deliveries))
+    written["clean_payments"] = store.publish("clean_payments", clean_payments(raw["payments"]))
 
     h_obs = Observation("hubs")
     hubs = raw["hubs"].observe(h_obs, F.count_if(hub_state_changed()).alias("changed"))
-    store.publish("clean_hubs", clean_hubs(hubs))
+    written["clean_hubs"] = store.publish("clean_hubs", clean_hubs(hubs))
 
     s_obs = Observation("stores")
     stores = clean_stores(raw["stores"], raw["hubs"], flag="__backfilled")
     stores = stores.observe(s_obs, F.count_if(F.col("__backfilled")).alias("replaced")).drop("__backfilled")
-    store.publish("clean_stores", stores)
+    written["clean_stores"] = store.publish("clean_stores", stores)
 
     rows = [
         ("food_orders", "dedup", "order_id", o_in.get["n"] - o_kept.get["kept"]),
@@ -188,9 +191,8 @@ def warehouse_refresh(raw: dict[str, DataFrame], store: TableStore) -> DataFrame
     Every table is published by swap, so a failed step leaves the previous
     version in place; rerunning on the same input writes identical tables.
     """
-    clean_staging_tables(raw, store)
-    sizes: dict[str, int] = {n: store.count(n) for n in
-                             ("clean_orders", "clean_deliveries", "clean_payments", "clean_hubs")}
+    sizes: dict[str, int] = {}
+    clean_staging_tables(raw, store, sizes)
     enriched = enrich_geography(store.table("clean_stores"), raw["places"])
     sizes["clean_stores"] = store.publish("clean_stores", enriched)
     facts = fact_orders(store.table("clean_orders"))
