@@ -28,14 +28,19 @@ _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set here only when unset.
 
-    A cluster names it in ``spark.checkpoint.dir``; a local session without
-    one (tests, a laptop) gets a fresh private folder.
+    A cluster names it in ``spark.checkpoint.dir``; a local-mode session
+    without one (tests, a laptop) gets a fresh private folder.  On a cluster
+    a machine-local folder would be invisible to other executors and lost
+    with them, so an unset setting is an error there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
         if not current:
+            if not sc.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a shared folder (HDFS, S3, ...) "
+                                   "so checkpoints and published tables survive executor loss")
             current = tempfile.mkdtemp(prefix="orderhouse-ckpt-")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir() or current
