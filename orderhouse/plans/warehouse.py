@@ -149,22 +149,26 @@ def clean_staging_tables(raw: dict[str, DataFrame], store: TableStore,
     no_dedup = TableRules(mode=rules.mode, columns=rules.columns, fill=rules.fill,
                           bands=rules.bands, parse_moments=rules.parse_moments)
     orders = clean_table(deduped, no_dedup)
-    written["clean_orders"] = store.publish("clean_orders", orders)
 
     d_obs = Observation("deliveries")
     deliveries = raw["deliveries"].observe(
         d_obs, F.count(F.lit(1)).alias("n"), F.count_if(F.col("driver_id").isNull()).alias("null_driver"))
-    written["clean_deliveries"] = store.publish("clean_deliveries", clean_deliveries(deliveries))
-    written["clean_payments"] = store.publish("clean_payments", clean_payments(raw["payments"]))
 
     h_obs = Observation("hubs")
     hubs = raw["hubs"].observe(h_obs, F.count_if(hub_state_changed()).alias("changed"))
-    written["clean_hubs"] = store.publish("clean_hubs", clean_hubs(hubs))
 
     s_obs = Observation("stores")
     stores = clean_stores(raw["stores"], raw["hubs"], flag="__backfilled")
     stores = stores.observe(s_obs, F.count_if(F.col("__backfilled")).alias("replaced")).drop("__backfilled")
-    written["clean_stores"] = store.publish("clean_stores", stores)
+
+    # The five tables are cleaned from the raw tables alone, so they are written side by side.
+    written.update(store.publish_many({
+        "clean_orders": orders,
+        "clean_deliveries": clean_deliveries(deliveries),
+        "clean_payments": clean_payments(raw["payments"]),
+        "clean_hubs": clean_hubs(hubs),
+        "clean_stores": stores,
+    }))
 
     rows = [
         ("food_orders", "dedup", "order_id", o_in.get["n"] - o_kept.get["kept"]),
@@ -198,14 +202,15 @@ def warehouse_refresh(raw: dict[str, DataFrame], store: TableStore) -> DataFrame
     facts = fact_orders(store.table("clean_orders"))
     sizes["fact_orders"] = store.publish("fact_orders", facts, partition_by=["id_date"])
     fo = store.table("fact_orders")
-    sizes["dim_date"] = store.publish("dim_date", dim_date(fo))
-    sizes["dim_store"] = store.publish("dim_store", dim_store(store.table("clean_stores"),
-                                                              store.table("clean_hubs")))
-    sizes["dim_channel"] = store.publish("dim_channel", raw["channels"])
-    sizes["dim_driver"] = store.publish("dim_driver", raw["drivers"])
-    sizes["fact_deliveries"] = store.publish(
-        "fact_deliveries", fact_deliveries(store.table("clean_deliveries"), fo))
-    sizes["fact_payments"] = store.publish("fact_payments", fact_payments(raw["payments"], fo))
+    # The dimensions and the other facts depend only on tables published above.
+    sizes.update(store.publish_many({
+        "dim_date": dim_date(fo),
+        "dim_store": dim_store(store.table("clean_stores"), store.table("clean_hubs")),
+        "dim_channel": raw["channels"],
+        "dim_driver": raw["drivers"],
+        "fact_deliveries": fact_deliveries(store.table("clean_deliveries"), fo),
+        "fact_payments": fact_payments(raw["payments"], fo),
+    }))
     spark: SparkSession = store.spark
     return spark.createDataFrame([(n, int(sizes[n])) for n in WAREHOUSE_TABLES],
                                  "table_name string, n_rows bigint")

@@ -17,6 +17,7 @@ import re
 import tempfile
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -109,6 +110,34 @@ class TableStore:
 
         The count is observed during the write, so the data is read once.
         """
+        path, n_rows = self._write(name, df, partition_by)
+        self._register(name, path, df.schema if not partition_by else None)
+        return n_rows
+
+    def publish_many(self, tables: dict[str, DataFrame],
+                     partition_by: dict[str, list[str]] | None = None,
+                     parallelism: int = 4) -> dict[str, int]:
+        """Publish independent tables together; returns their row counts.
+
+        A small table (a dimension) cannot keep a cluster busy on its own, so
+        the writes are submitted as concurrent jobs from a few driver threads
+        and share the executors.  Tables are registered only once every write
+        has succeeded: a failure leaves all previous versions in place.
+        """
+        parts = partition_by or {}
+
+        def write(name: str) -> tuple[str, int]:
+            return self._write(name, tables[name], parts.get(name))
+
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tables)))) as pool:
+            futures = {name: pool.submit(write, name) for name in tables}
+            written = {name: f.result() for name, f in futures.items()}
+        for name, (path, _) in written.items():
+            self._register(name, path, tables[name].schema if not parts.get(name) else None)
+        return {name: n for name, (_, n) in written.items()}
+
+    def _write(self, name: str, df: DataFrame, partition_by: list[str] | None) -> tuple[str, int]:
+        """Write a new version folder of ``name``; returns its path and row count."""
         path = self.new_version_path(name)
         obs = Observation(f"publish_{name}_{uuid.uuid4().hex[:6]}")
         counted = df.observe(obs, F.count(F.lit(1)).alias("n_rows"))
@@ -121,9 +150,7 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        n_rows = int(obs.get["n_rows"])
-        self._register(name, path, df.schema if not partition_by else None)
-        return n_rows
+        return path, int(obs.get["n_rows"])
 
     def create_empty(self, name: str, schema: StructType) -> str:
         """Replace ``name`` by an empty table of the given schema."""
