@@ -67,7 +67,7 @@ def _log_shares(counts: Column, names: Column, sizes: list[int]) -> Column:
 def _with_membership(cells: DataFrame, sources: list[str], sizes: list[int]) -> DataFrame:
     """Add to each cell the probability of every source, in the order of ``sources``."""
     names = F.array(*map(F.lit, sources))
-    logs = F.transform(_numbers(sizes), F.log)
+    logs = F.transform(_numbers(sizes), lambda n: F.log(n))
     rows = cells
     for feature in FEATURES:
         counts = rows.where("source is not null").groupBy(feature, "source").agg(F.sum("documents").alias("n"))
