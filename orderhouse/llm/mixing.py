@@ -26,7 +26,7 @@ MAX_SOURCES = 1000
 BROADCAST_CELLS = 100_000
 
 STEPS = 60
-TOLERANCE = 1e-6
+TOLERANCE = 1e-4
 
 FEATURES = ("f_length", "f_word", "f_marks", "f_foreign")
 
