@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderhouse.operators import forecast as fc
-from orderhouse.operators.joins import join_small
 
 # Share of the predictions in each trailing window of the error smoothing.
 ROLLING_WINDOW = 0.1
@@ -73,7 +72,7 @@ def folds(history: DataFrame, keys: Sequence[str], bt: BacktestSpec = DEFAULT_BA
     cuts = cutoffs(history, keys, bt).select(
         *keys, F.transform("cutoffs", lambda c, i: F.struct(c.alias("cutoff"), (i + 1).alias("fold")))
         .alias("__c"))
-    j = join_small(history, cuts, list(keys), "inner")
+    j = history.join(cuts, list(keys), "inner")
     hit = F.filter("__c", lambda c: (F.col("ds") > c["cutoff"])
                    & (F.col("ds") <= F.date_add(c["cutoff"], bt.horizon_days)))
     ex = j.select(*keys, "ds", "y", F.explode(hit).alias("__f"))
@@ -85,7 +84,7 @@ def folds(history: DataFrame, keys: Sequence[str], bt: BacktestSpec = DEFAULT_BA
 def training_rows(history: DataFrame, keys: Sequence[str], bt: BacktestSpec = DEFAULT_BACKTEST) -> DataFrame:
     """``(keys..., cutoff, ds, y)``: each fold's history up to its cutoff."""
     cuts = cutoffs(history, keys, bt)
-    j = join_small(history, cuts, list(keys), "inner")
+    j = history.join(cuts, list(keys), "inner")
     return j.select(*keys, F.explode(F.filter("cutoffs", lambda c: F.col("ds") <= c)).alias("cutoff"),
                     "ds", "y")
 
@@ -107,7 +106,7 @@ def naive_predictions(history: DataFrame, keys: Sequence[str] = (), bt: Backtest
     """Stand-in forecast: each fold predicts the mean of the last week before its cutoff."""
     h, k = fc.with_series_key(history, keys)
     cuts = cutoffs(h, k, bt)
-    j = join_small(h, cuts, k, "inner")
+    j = h.join(cuts, k, "inner")
     inwin = F.filter("cutoffs", lambda c: (F.col("ds") > F.date_sub(c, window_days)) & (F.col("ds") <= c))
     means = j.select(*k, "y", F.explode(inwin).alias("cutoff")).groupBy(*k, "cutoff") \
         .agg(F.avg("y").alias("yhat"))

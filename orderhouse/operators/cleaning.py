@@ -20,7 +20,6 @@ from orderhouse.functions.moments import parse_moment
 from orderhouse.functions.rules import band, fill_nulls, recode, recode_changed
 from orderhouse.operators.columns import drop_columns, keep_columns
 from orderhouse.operators.dedup import latest_per_key
-from orderhouse.operators.joins import join_small
 
 
 @dataclass(frozen=True)
@@ -144,7 +143,7 @@ def backfill_pair(child: DataFrame, parent: DataFrame, key: str,
     """
     p = parent.select(F.col(key).alias("__pk"), F.lit(True).alias("__hit"),
                       F.col(sources[0]).alias("__s0"), F.col(sources[1]).alias("__s1"))
-    joined = join_small(child, p, F.col(key) == F.col("__pk"), "left")
+    joined = child.join(p, F.col(key) == F.col("__pk"), "left")
     replace = (F.col(targets[0]).isNull() | F.col(targets[1]).isNull()) & F.col("__hit").isNotNull()
     out = joined.withColumn("__replace", F.coalesce(replace, F.lit(False))).withColumns({
         targets[0]: F.when(F.col("__replace"), F.col("__s0")).otherwise(F.col(targets[0])),

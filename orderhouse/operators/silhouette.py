@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderhouse.operators import cluster_kernels as kern
-from orderhouse.operators.joins import join_small
 
 BLOCK_SIZE = 2048
 
@@ -75,7 +74,7 @@ def silhouettes(points: DataFrame, labelings: Sequence[str], left: DataFrame | N
         F.struct(F.lit(i).alias("labeling"), F.col(c).cast("long").alias("own"))
         for i, c in enumerate(labelings)])).alias("o"))
     own = own.select("id", "o.labeling", "o.own").where(F.col("own").isNotNull())
-    j = join_small(sums, sizes, ["labeling", "label"]).join(own, ["id", "labeling"])
+    j = sums.join(sizes, ["labeling", "label"]).join(own, ["id", "labeling"])
     per = j.groupBy("id", "labeling").agg(
         F.max(F.when(F.col("label") == F.col("own"), F.col("size"))).alias("n_own"),
         F.max(F.when(F.col("label") == F.col("own"), F.col("dist_sum"))).alias("s_own"),

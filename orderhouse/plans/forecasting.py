@@ -74,7 +74,9 @@ FROM e6"""
 
 HOLIDAY_FEATURES_SQL = f"""
 SELECT c.ds, h.holiday IS NOT NULL AS is_holiday, h.holiday
-FROM ({FUTURE_CALENDAR_SQL}) c LEFT JOIN ({HOLIDAY_CALENDAR_SQL}) h ON h.ds = c.ds"""
+FROM ({FUTURE_CALENDAR_SQL}) c LEFT JOIN (
+    SELECT ds, string_agg(holiday, ', ' ORDER BY holiday) AS holiday FROM ({HOLIDAY_CALENDAR_SQL}) GROUP BY ds
+) h ON h.ds = c.ds"""
 
 SEASONAL_FEATURES_SQL = f"""
 SELECT ds,
@@ -167,9 +169,10 @@ def seasonal_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def holiday_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Each history and forecast day with the holiday falling on it."""
+    """Each history and forecast day with the holiday falling on it, or the names of all of them."""
     days = future_calendar(spark, folder)
-    hol = holiday_calendar(spark, folder)
+    hol = holiday_calendar(spark, folder).groupBy("ds").agg(
+        F.array_join(F.array_sort(F.collect_list("holiday")), ", ").alias("holiday"))
     j = days.join(hol, "ds", "left")
     return j.select("ds", F.col("holiday").isNotNull().alias("is_holiday"), "holiday")
 
@@ -269,11 +272,6 @@ def _keyed_series(facts: DataFrame, key: str) -> DataFrame:
     return materialize(drop_low_volume(counts, [key]))
 
 
-# A store is forecast once its kept series is as long as the backtest's first
-# training window; sparser stores are listed in the status table instead.
-STORE_MIN_DAYS = bt.DEFAULT_BACKTEST.initial_days
-
-
 def series_status(history: DataFrame, key: str, min_days: int = 2) -> DataFrame:
     """Per series: kept days and whether it is long enough to forecast."""
     return history.groupBy(key).agg(F.count(F.lit(1)).alias("n_days")).withColumn(
@@ -315,12 +313,12 @@ def store_series(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_order_forecasts(spark: SparkSession, folder: str) -> DataFrame:
-    """30-day order forecasts for every store with enough history, fitted together.
+    """30-day order forecasts for every store with at least two kept days, fitted together.
 
     Each store's series is one bounded group (its kept days), so a store
     with a large share of all orders costs no more to fit than any other.
     """
-    return _forecast_by(store_series(spark, folder), "store_id", STORE_MIN_DAYS)
+    return _forecast_by(store_series(spark, folder), "store_id")
 
 
 def channel_order_forecasts(spark: SparkSession, folder: str) -> DataFrame:

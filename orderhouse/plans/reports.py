@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from orderhouse.functions.moments import moment_sql, parse_moment
 from orderhouse.operators import cleaning
-from orderhouse.operators.joins import join_small
 from orderhouse.plans import warehouse as wh
 from orderhouse.plans.geography import ENRICH_STORE_GEOGRAPHY_SQL
 from orderhouse.plans.loads import enriched_stores_from_raw, facts_from_raw
@@ -131,7 +130,7 @@ def _hub_of_store(stores: DataFrame) -> DataFrame:
 
 
 def _with_hub(grouped: DataFrame, stores: DataFrame, store_col: str) -> DataFrame:
-    j = join_small(grouped, _hub_of_store(stores), F.col(store_col) == F.col("__sid"), "left")
+    j = grouped.join(_hub_of_store(stores), F.col(store_col) == F.col("__sid"), "left")
     return j.withColumn("hub_id", F.coalesce(F.col("__hub"), F.lit(wh.UNKNOWN_KEY).cast("bigint")))
 
 
@@ -155,7 +154,7 @@ def channel_daily_orders(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(F.col("order_status") == "CANCELED").alias("n_canceled"),
         F.coalesce(F.sum("order_amount"), F.lit(0.0)).alias("revenue"))
     ch = read_table(spark, folder, "channels").select(F.col("channel_id").alias("__cid"), "channel_type")
-    return join_small(per, ch, F.col("channel_id") == F.col("__cid"), "left").select(
+    return per.join(ch, F.col("channel_id") == F.col("__cid"), "left").select(
         "channel_id", "id_date", "channel_type", "n_orders", "n_canceled", "revenue")
 
 
@@ -189,7 +188,7 @@ def driver_delivery_stats(spark: SparkSession, folder: str) -> DataFrame:
         F.avg("delivery_distance_meters").alias("avg_distance_m"))
     drivers = read_table(spark, folder, "drivers").select(
         F.col("driver_id").alias("__did"), "driver_modal", "driver_type")
-    return join_small(per, drivers, F.col("driver_id") == F.col("__did"), "left").select(
+    return per.join(drivers, F.col("driver_id") == F.col("__did"), "left").select(
         "driver_id", "driver_modal", "driver_type", "n_deliveries", "n_orders",
         "total_distance_m", "avg_distance_m")
 

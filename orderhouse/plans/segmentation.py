@@ -25,8 +25,9 @@ CHOSEN_K = 4
 SWEEP_KS = tuple(range(2, 11))
 N_STARTS = 10
 MAX_ITER = 300
-# Points scored by the silhouette estimate; the sample is all points below it.
-SILHOUETTE_SAMPLE = 2000
+# Points scored at first by the silhouette estimate, and its relative error.
+SILHOUETTE_PILOT = 2000
+SILHOUETTE_ERROR = 0.05
 
 _HUB_POINTS_SQL = f"""
 SELECT store_id, hub_id, store_latitude AS lat, store_longitude AS lon FROM ({CLEAN_STORES_SQL})
@@ -130,11 +131,17 @@ def _one_row(counts: DataFrame, value: DataFrame) -> DataFrame:
 
 
 def silhouette_sample_estimate(spark: SparkSession, folder: str) -> DataFrame:
-    """Hub-labelled silhouette estimated from a hash sample scored against all points."""
+    """Hub-labelled silhouette estimated from a hash sample scored against all points.
+
+    The scores of a first sample tell how many points are needed for an error
+    of three standard errors within ``SILHOUETTE_ERROR`` of the estimate.
+    """
     pts = materialize(_hub_points(spark, folder))
-    n = pts.count()
-    fraction = min(1.0, SILHOUETTE_SAMPLE / max(n, 1))
-    sample = sil.hash_sample(pts, fraction)
+    n = max(pts.count(), 1)
+    pilot = sil.silhouettes(pts, ["hub_id"], left=sil.hash_sample(pts, min(1.0, SILHOUETTE_PILOT / n)))
+    mean, spread = pilot.agg(F.coalesce(F.avg("s"), F.lit(0.0)), F.coalesce(F.stddev("s"), F.lit(0.0))).first()
+    needed = (3 * spread / (SILHOUETTE_ERROR * abs(mean))) ** 2 if mean else n
+    sample = sil.hash_sample(pts, min(1.0, max(needed, SILHOUETTE_PILOT) / n))
     scores = sil.mean_silhouette(pts, ["hub_id"], left=sample).select(
         F.col("n_scored").alias("sample_size"), F.col("silhouette").alias("silhouette_estimate"))
     counts = pts.agg(F.count(F.lit(1)).alias("n_points"), F.count_distinct("hub_id").alias("n_labels"))

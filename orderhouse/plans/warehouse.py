@@ -18,7 +18,6 @@ from orderhouse.operators.cleaning import (
     clean_stores, clean_table, hub_state_changed, order_versions)
 from orderhouse.operators.dedup import latest_per_key
 from orderhouse.operators.geocode import enrich_geography
-from orderhouse.operators.joins import join_small
 from orderhouse.sources.store import TableStore
 
 UNKNOWN_KEY = -1
@@ -59,7 +58,7 @@ def dim_date(facts: DataFrame, day_col: str = "id_date") -> DataFrame:
 def dim_store(enriched_stores: DataFrame, cleaned_hubs: DataFrame) -> DataFrame:
     """Stores with their hub's name and state, plus the unknown member -1."""
     hubs = cleaned_hubs.select(F.col("hub_id").alias("__hub"), "hub_name", "hub_state")
-    known = join_small(enriched_stores, hubs, F.col("hub_id") == F.col("__hub"), "left").select(
+    known = enriched_stores.join(hubs, F.col("hub_id") == F.col("__hub"), "left").select(
         F.col("store_id").alias("store_key"), "store_name", "store_segment", "hub_id",
         "hub_name", "hub_state", "store_city", "store_state", "store_latitude", "store_longitude")
     unknown = known.sparkSession.range(1).select(
@@ -103,7 +102,7 @@ def fact_payments(payments: DataFrame, facts: DataFrame) -> DataFrame:
 def store_hub(facts: DataFrame, stores: DataFrame, store_col: str = "store_id") -> DataFrame:
     """Attach ``hub_id`` of each row's store: -1 for unknown stores or null hubs."""
     s = stores.select(F.col("store_id").alias("__sid"), F.col("hub_id").alias("__hub"))
-    j = join_small(facts, s, F.col(store_col) == F.col("__sid"), "left")
+    j = facts.join(s, F.col(store_col) == F.col("__sid"), "left")
     return j.withColumn("hub_id", F.coalesce(F.col("__hub"), F.lit(UNKNOWN_KEY).cast("bigint"))) \
         .drop("__sid", "__hub")
 

@@ -1,8 +1,7 @@
 """A versioned Parquet table store with swap-on-complete publishing.
 
 Each publish writes a new version folder ``<root>/<name>/v<ns>-<id>``, counts
-it while writing (an ``Observation``, so no second pass), registers it in the
-catalog under a temporary name, then drops the old catalog entry and renames
+it by the footers of its files, registers it in the catalog under a temporary name, then drops the old catalog entry and renames
 the new one into place.  Readers never see a half-written table, a failed
 write leaves the old table untouched, and old versions are left on disk for
 the operator's retention policy (the store deletes nothing).
@@ -19,8 +18,7 @@ import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
@@ -90,28 +88,29 @@ class TableStore:
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
 
-    def _register(self, name: str, path: str, schema: StructType | None = None) -> None:
+    def _register(self, name: str, path: str, schema: StructType, partition_by: list[str] | None = None) -> None:
         """Point ``name`` at ``path``: register under a temporary name, then swap."""
         incoming = f"{name}__incoming"
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(incoming)}")
-        self.spark.catalog.createTable(f"{self.database}.{incoming}", path=path,
-                                       source="parquet", schema=schema)
-        if self._is_partitioned(incoming):
+        if not partition_by:
+            self.spark.catalog.createTable(f"{self.database}.{incoming}", path=path, source="parquet", schema=schema)
+        else:
+            # The schema is stated, since a table without rows has no files to infer it from.
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+            keys = ", ".join(f"`{c}`" for c in partition_by)
+            self.spark.sql(f"CREATE TABLE {self.qualified(incoming)} ({columns}) USING parquet "
+                           f"PARTITIONED BY ({keys}) LOCATION '{path}'")
             self.spark.sql(f"ALTER TABLE {self.qualified(incoming)} RECOVER PARTITIONS")
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
         self.spark.sql(f"ALTER TABLE {self.qualified(incoming)} RENAME TO {self.qualified(name)}")
 
-    def _is_partitioned(self, name: str) -> bool:
-        cols = self.spark.catalog.listColumns(f"{self.database}.{name}")
-        return any(c.isPartition for c in cols)
-
     def publish(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> int:
         """Write ``df`` as the new contents of ``name``; returns its row count.
 
-        The count is observed during the write, so the data is read once.
+        The count comes from the footers of the written files.
         """
         path, n_rows = self._write(name, df, partition_by)
-        self._register(name, path, df.schema if not partition_by else None)
+        self._register(name, path, df.schema, partition_by)
         return n_rows
 
     def publish_many(self, tables: dict[str, DataFrame],
@@ -133,24 +132,24 @@ class TableStore:
             futures = {name: pool.submit(write, name) for name in tables}
             written = {name: f.result() for name, f in futures.items()}
         for name, (path, _) in written.items():
-            self._register(name, path, tables[name].schema if not parts.get(name) else None)
+            self._register(name, path, tables[name].schema, parts.get(name))
         return {name: n for name, (_, n) in written.items()}
 
     def _write(self, name: str, df: DataFrame, partition_by: list[str] | None) -> tuple[str, int]:
         """Write a new version folder of ``name``; returns its path and row count."""
         path = self.new_version_path(name)
-        obs = Observation(f"publish_{name}_{uuid.uuid4().hex[:6]}")
-        counted = df.observe(obs, F.count(F.lit(1)).alias("n_rows"))
+        rows = df
         if partition_by:
             # Group rows of a partition value into few tasks before writing, so
             # that each writes few files; adaptive execution splits values that
             # are too big (a busy day) and coalesces small ones.
-            counted = counted.hint("rebalance", *partition_by)
-        writer = counted.write.mode("errorifexists")
+            rows = df.hint("rebalance", *partition_by)
+        writer = rows.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        return path, int(obs.get["n_rows"])
+        # Counted from the committed files' footers: tasks that ran twice do not count twice.
+        return path, self.spark.read.schema(df.schema).parquet(path).count()
 
     def create_empty(self, name: str, schema: StructType) -> str:
         """Replace ``name`` by an empty table of the given schema."""

@@ -37,10 +37,13 @@ DEFAULT_BUCKETS = 16
 
 
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if there is no such folder yet; other faults are raised."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 class LatestVersionTable:

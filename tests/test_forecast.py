@@ -184,7 +184,7 @@ def test_store_forecasts_cover_long_series_and_match_a_lone_fit(spark, sf01):
     out = forecasting.store_order_forecasts(spark, sf01)
     series = forecasting.store_series(spark, sf01)
     days = {r["store_id"]: r["n"] for r in series.groupBy("store_id").agg(F.count(F.lit(1)).alias("n")).collect()}
-    want = {k for k, n in days.items() if n >= forecasting.STORE_MIN_DAYS}
+    want = {k for k, n in days.items() if n >= 2}
     got = {r["store_id"]: r["count"] for r in out.groupBy("store_id").count().collect()}
     assert want and set(got) == want and set(got.values()) == {30}
     # Fitting the longest store on its own gives the same forecast.
