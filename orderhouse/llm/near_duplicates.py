@@ -186,22 +186,23 @@ def find_components(documents: DataFrame) -> DataFrame:
     sets = stored(sketches.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b", "n_shingles")
                   .agg(F.min("doc_id").alias("doc_id")))
     nodes = stored(sketches.join(sets.select("doc_id", "set_a", "set_b"), ["doc_id", "set_a", "set_b"], "left_semi"))
-    members = nodes.select("doc_id", F.explode("bands").alias("band")).where("band is not null")
+    members = nodes.select("doc_id", "n_shingles", F.explode("bands").alias("band")).where("band is not null")
     centres = members.groupBy("band").agg(
         F.min(F.col("doc_id").bitwiseXOR(F.col("band"))).alias("least"), F.count("*").alias("n")).where("n > 1")
     grouped = stored(members.join(centres, "band").select(
-        "band", "doc_id", F.col("least").bitwiseXOR(F.col("band")).alias("centre")))
+        "band", "doc_id", "n_shingles", F.col("least").bitwiseXOR(F.col("band")).alias("centre")))
     pair = (F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b"))
     stars = stored(grouped.where("doc_id <> centre").select(*pair).distinct())
     links = _links(stars, nodes, documents)
 
     parts = connected(links)
     apart = grouped.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+        "band", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
     mixed = apart.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("band")
     apart = stored(apart.join(mixed, "band"))
-    others = apart.toDF("band", "other", "other_component")
-    rest = apart.join(others, "band").where("component <> other_component and doc_id < other").select(
+    others = apart.toDF("band", "other", "other_size", "other_component")
+    alike = (F.least("n_shingles", "other_size") * 100 >= F.greatest("n_shingles", "other_size") * SIMILARITY_PERCENT)
+    rest = apart.join(others, "band").where("component <> other_component and doc_id < other").where(alike).select(
         F.col("doc_id").alias("a"), F.col("other").alias("b")).distinct().join(stars, ["a", "b"], "left_anti")
     parts = connected(links.union(_links(rest, nodes, documents)))
 
