@@ -15,7 +15,6 @@ Documents stand in ascending order of ``doc_id``, across parts as well.
 from __future__ import annotations
 
 import os
-import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -38,8 +37,10 @@ CACHED_WORDS = 600_000
 BLOCKS = "part int, first_id long, doc_ids array<long>, lengths array<long>, bits int, packed binary"
 DOCUMENT_IDS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
-# Runs of plain letters before white space or punctuation, else all up to white space.
-_WORD = re.compile(r"[A-Za-z]+(?=[\s.,!#$%&*|?;:()])|[^ \t\n\r]+")
+TEXTS_AT_ONCE = 64
+
+# ASCII punctuation but the apostrophe, which vocabularies may tie to letters.
+_MARKS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -73,21 +74,34 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.words_apart = words_apart
-        self.known: dict[str, bytes] = {}
+        self.added = [x.content.encode() for x in self.tokenizer.get_added_tokens_decoder().values()]
+        self.known: dict[bytes, bytes] = {}
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
+    def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def __call__(self, text: str) -> np.ndarray:
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode new words; marks after a letter or digit are looked up on their own."""
+        distinct, parts = set(words), {}
+        added = [x for x in self.added if x in b" ".join(distinct)]
+        for word in distinct:
+            stem = word.rstrip(_MARKS)
+            if len(stem) == len(word) or not stem[-1:].isalnum() or added and any(x in word for x in added):
+                parts[word] = [word]
+            else:
+                parts[word] = [stem.lower() if stem.isascii() else stem, word[len(stem):]]
+        if new := list({x for p in parts.values() for x in p if x not in self.known}):
+            self.known.update(zip(new, self._encode([x.decode() for x in new])))
+        self.known.update([(w, b"".join([self.known[x] for x in p])) for w, p in parts.items()])
+
+    def __call__(self, texts: list[str]) -> list[np.ndarray]:
         if not self.words_apart:
-            return np.frombuffer(self._ids([text])[0], "<u4")
-        words = _WORD.findall(text)
-        if new := [w for w in set(words) if w not in self.known]:
-            if len(self.known) > CACHED_WORDS:
-                self.known.clear()
-                new = list(set(words))
-            self.known.update(zip(new, self._ids(new)))
-        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
+            return [np.frombuffer(x, "<u4") for x in self._encode(texts)]
+        if len(self.known) > CACHED_WORDS:
+            self.known.clear()
+        split = [text.encode().split() for text in texts]
+        self._learn([w for words in split for w in words if w not in self.known])
+        return [np.frombuffer(b"".join([self.known[w] for w in words]), "<u4") for words in split]
 
 
 @lru_cache(maxsize=1)
@@ -120,13 +134,16 @@ def write_token_files(documents: DataFrame, path: str, vocabulary_file: str, wor
         end, part, first = np.array([end_id], "<u4"), TaskContext.get().partitionId(), 0
         doc_ids, ids, size = [], [], 0
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                doc_ids.append(doc_id)
-                ids.append(np.concatenate([encoder(text.as_py() or ""), end]))
-                size += len(ids[-1])
-                if size >= BLOCK_IDS:
-                    yield pa.RecordBatch.from_pylist([_block(part, first, doc_ids, ids, bits)], schema)
-                    first, doc_ids, ids, size = first + size, [], [], 0
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                rows = batch.slice(at, TEXTS_AT_ONCE)
+                encoded = encoder([text or "" for text in rows.column("text").to_pylist()])
+                for doc_id, found in zip(rows.column("doc_id").to_pylist(), encoded):
+                    doc_ids.append(doc_id)
+                    ids.append(np.concatenate([found, end]))
+                    size += len(ids[-1])
+                    if size >= BLOCK_IDS:
+                        yield pa.RecordBatch.from_pylist([_block(part, first, doc_ids, ids, bits)], schema)
+                        first, doc_ids, ids, size = first + size, [], [], 0
         if doc_ids:
             yield pa.RecordBatch.from_pylist([_block(part, first, doc_ids, ids, bits)], schema)
 
