@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderhouse.llm.prefilter import may_match
 from orderhouse.llm.stored import stored
 from orderhouse.llm.texts import NON_SPACE, RunHashes, find_words, mix, text_blocks, word_hashes
 from orderhouse.sources.tables import read_table
@@ -136,14 +137,17 @@ def _links(pairs: DataFrame, sketches: DataFrame, documents: DataFrame) -> DataF
     def side(table: DataFrame, name: str, column: str) -> DataFrame:
         return table.select(F.col("doc_id").alias(name), F.col(column).alias(f"{column}_{name}"))
 
-    sized = sketches.select("doc_id", F.struct("n_shingles", "registers").alias("sketch"))
+    def ends(of: DataFrame) -> DataFrame:
+        return of.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+
+    sized = may_match(sketches.select("doc_id", F.struct("n_shingles", "registers").alias("sketch")), ends(pairs), "doc_id")
     near = pairs.join(side(sized, "a", "sketch"), "a").join(side(sized, "b", "sketch"), "b").where(
         F.least("sketch_a.n_shingles", "sketch_b.n_shingles") * 100 >=
         F.greatest("sketch_a.n_shingles", "sketch_b.n_shingles") * SIMILARITY_PERCENT)
     likely = stored(near.select("a", "b", F.col("sketch_a.registers").alias("registers_a"),
                                 F.col("sketch_b.registers").alias("registers_b")).mapInArrow(_likely, "a long, b long"))
-    needed = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = stored(documents.where("text is not null").select("doc_id", "text").join(needed, "doc_id"))
+    needed = ends(likely)
+    texts = stored(may_match(documents.where("text is not null").select("doc_id", "text"), needed, "doc_id").join(needed, "doc_id"))
     both = likely.join(side(texts, "a", "text"), "a").join(side(texts, "b", "text"), "b").select("a", "b", "text_a", "text_b")
     return stored(both.mapInArrow(_confirmed, "a long, b long").distinct())
 
