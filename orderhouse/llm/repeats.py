@@ -8,43 +8,51 @@ Sorting all places would cost many times the corpus.  A string of ``LENGTH``
 bytes is therefore filed under the smallest half-length identifier inside it,
 its anchor, which all its occurrences share.  Neighbouring strings mostly have
 the same anchor and form a run.  A run whose anchor is unique holds no repeat;
-one that occurs elsewhere as a whole holds only repeats; just the strings of
-the others are refined to full length and counted one by one.
+one that occurs elsewhere as a whole holds only repeats.  The others are refined
+in the same way: into blocks of a few strings, filed under the bytes that these
+have in common, and only at the edges of repeats into single strings.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderhouse.llm.prefilter import may_match, split_matches
 from orderhouse.llm.stored import stored
 from orderhouse.llm.texts import RunHashes, byte_hashes, mix, text_blocks
 from orderhouse.sources.tables import read_table
 
 LENGTH = 400
 HALVINGS = 4
+# Strings in a piece of a run, from one refinement to the next.
+PIECES = (16, 1)
+# Bytes of text whose identifiers fit into a processor's cache.
+CACHED_BYTES = 1 << 17
 
 # Bits of a place in its block, under the bits of an identifier: equal identifiers go to the first place.
 _PLACE_BITS = 31
 
 _KEY = ["row_a", "row_b"]
 
+# Strings that start ``low`` to ``high`` bytes before ``place``; identifiers of what they share and of all their bytes.
+_RANGES = "row_a long, row_b int, place int, low int, high int, common long, whole long"
 
-def _identifiers(hashes: RunHashes, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket identifiers of all strings of half and of full length."""
+
+def _half_identifiers(hashes: RunHashes, length: int) -> np.ndarray:
+    """Bucket identifiers of all strings of half the length."""
     size = length >> HALVINGS
-    ids = hashes.windows(size) if len(hashes.sums) > size else np.empty(0, np.uint64)
-    half = ids
-    while size < length:
-        half = ids
-        ids = mix(ids[:-size] * np.uint64(0x9E3779B97F4A7C15) + ids[size:]) if len(ids) > size else ids[:0]
+    ids = hashes.windows(size)
+    while size < length // 2:
+        ids = mix(ids[:-size] * np.uint64(0x9E3779B97F4A7C15) + ids[size:])
         size *= 2
-    return half, ids
+    return ids
 
 
 def _sliding_least(x: np.ndarray, width: int) -> np.ndarray:
@@ -58,11 +66,11 @@ def _sliding_least(x: np.ndarray, width: int) -> np.ndarray:
 def _runs(length: int):
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in text_blocks(batch.column("text")):
+            for block in text_blocks(batch.column("text"), CACHED_BYTES):
                 if len(block.data) < length:
                     continue
                 hashes = byte_hashes(block.data)
-                half, _ = _identifiers(hashes, length)
+                half = _half_identifiers(hashes, length)
                 places = np.arange(len(half), dtype=np.uint64)
                 keyed = (half >> np.uint64(_PLACE_BITS) << np.uint64(_PLACE_BITS)) | places
                 anchors = (_sliding_least(keyed, length - length // 2 + 1) & np.uint64((1 << _PLACE_BITS) - 1)).astype(np.int64)
@@ -72,31 +80,53 @@ def _runs(length: int):
                     [[True], (anchors[1:] != anchors[:-1]) | (rows[1:] != rows[:-1])]))
                 change = np.flatnonzero(np.concatenate(
                     [(anchors[1:] != anchors[:-1]) | (rows[1:] != rows[:-1]) | ~inside[1:], [True]]) & inside)
-                row = rows[starts]
+                row, place = rows[starts], anchors[starts]
                 at = pa.array(row + block.first)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("row_a").take(at), batch.column("row_b").take(at),
-                     pa.array((starts - block.offsets[row]).astype(np.int32)), pa.array((change - block.offsets[row]).astype(np.int32)),
-                     pa.array(half[anchors[starts]].view(np.int64)), pa.array(hashes(starts, change + length).view(np.int64))],
-                    names=[*_KEY, "first", "last", "anchor", "whole"])
+                     *(pa.array(x.astype(np.int32)) for x in (place - block.offsets[row], place - change, place - starts)),
+                     pa.array(half[place].view(np.int64)), pa.array(hashes(starts, change + length).view(np.int64))],
+                    names=[*_KEY, "place", "low", "high", "common", "whole"])
     return runs
 
 
-def _strings(length: int):
-    """Full-length identifiers of the strings that start in the listed ranges."""
-    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pieces(length: int, size: int):
+    """Cut the listed ranges into pieces of ``size`` strings, at the same distances from ``place`` everywhere."""
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ranges = batch.column("ranges").to_pylist()
-            for block in text_blocks(batch.column("text")):
-                _, ids = _identifiers(byte_hashes(block.data), length)
-                for row in range(block.first, block.last):
-                    at = np.unique(np.concatenate([np.arange(r["first"], r["last"] + 1) for r in ranges[row]]))
-                    n = len(at)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(n, batch.column("row_a")[row].as_py())), pa.array(np.full(n, batch.column("row_b")[row].as_py(), np.int32)),
-                         pa.array(at.astype(np.int32)), pa.array(ids[at + block.offsets[row - block.first]].view(np.int64))],
-                        names=[*_KEY, "first", "string"])
-    return strings
+            ranges = batch.column("ranges")
+            owners = np.repeat(np.arange(batch.num_rows), ranges.value_lengths().to_numpy())
+            place, low, high = (ranges.flatten().field(c).to_numpy().astype(np.int64) for c in ("place", "low", "high"))
+            for block in text_blocks(batch.column("text"), CACHED_BYTES):
+                hashes = byte_hashes(block.data)
+                own = np.arange(*np.searchsorted(owners, [block.first, block.last]))
+                n = high[own] // size - low[own] // size + 1
+                own, within = np.repeat(own, n), np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+                nearest = (low[own] // size + within) * size
+                a, b = np.maximum(low[own], nearest), np.minimum(high[own], nearest + size - 1)
+                at = block.offsets[owners[own] - block.first] + place[own]
+                row = pa.array(owners[own])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("row_a").take(row), batch.column("row_b").take(row),
+                     *(pa.array(x.astype(np.int32)) for x in (place[own], a, b)),
+                     pa.array(hashes(at - nearest, at - nearest - size + 1 + length).view(np.int64)),
+                     pa.array(hashes(at - b, at - a + length).view(np.int64))],
+                    names=[*_KEY, "place", "low", "high", "common", "whole"])
+    return pieces
+
+
+def _compared(ranges: DataFrame) -> DataFrame:
+    """Ranges that share bytes with others: ``repeated`` as a whole, or ``open`` and to be refined.
+
+    Of ranges that are equal as a whole, those of one row stay open, as partners for the others.
+    """
+    shared = stored(ranges.groupBy("common").count().where("count > 1").select("common"))
+    ranges = may_match(ranges, shared, "common")
+    classes = stored(ranges.groupBy("common", "whole").agg(F.count("*").alias("n"), F.min("row_a").alias("sample")))
+    kinds = classes.groupBy("common").agg(F.sum("n").alias("rows"), F.count("*").alias("kinds")).where("rows > 1")
+    return stored(ranges.join(classes.join(kinds, "common"), ["common", "whole"]).select(
+        *_KEY, "place", "low", "high", (F.col("n") > 1).alias("repeated"),
+        ((F.col("kinds") > 1) & ((F.col("n") == 1) | (F.col("row_a") == F.col("sample")))).alias("open")))
 
 
 def _cut(length: int):
@@ -134,25 +164,18 @@ def find_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     keyed = documents.select(F.struct("*").alias("document"), F.xxhash64("doc_id", "text").alias("row_a"),
                              F.hash("doc_id", "text").alias("row_b"))
     texts = keyed.select(*_KEY, F.col("document.text").alias("text")).where(F.octet_length("text") >= length)
-    runs = stored(texts.mapInArrow(_runs(length), "row_a long, row_b int, first int, last int, anchor long, whole long"))
-
-    classes = stored(runs.groupBy("anchor", "whole").agg(F.count("*").alias("n"), F.min("row_a").alias("sample")))
-    shared = classes.groupBy("anchor").agg(F.sum("n").alias("runs"), F.count("*").alias("kinds")).where("runs > 1")
-    shared = stored(classes.join(shared.select("anchor", "kinds"), "anchor"))
-    marked = stored(runs.join(shared, ["anchor", "whole"]).select(
-        *_KEY, "first", "last", (F.col("n") > 1).alias("repeated"),
-        ((F.col("kinds") > 1) & ((F.col("n") == 1) | (F.col("row_a") == F.col("sample")))).alias("open")))
-
-    span = F.struct("first", "last")
-    to_refine = marked.where("open").groupBy(*_KEY).agg(F.collect_list(span).alias("ranges"))
-    strings = stored(texts.dropDuplicates(_KEY).join(to_refine, _KEY).mapInArrow(
-        _strings(length), "row_a long, row_b int, first int, string long"))
-    again = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
-    single = strings.join(stored(again), "string").select(*_KEY, "first", F.col("first").alias("last"))
-
-    ranges = marked.where("repeated").select(*_KEY, "first", "last").union(single).groupBy(*_KEY).agg(
-        F.collect_list(span).alias("ranges"))
-    rows = keyed.join(ranges, _KEY, "left").select(
+    compared = [_compared(stored(texts.mapInArrow(_runs(length), _RANGES)))]
+    for size in PIECES:
+        unclear = compared[-1].where("open")
+        listed = unclear.groupBy(*_KEY).agg(F.collect_set(F.struct("place", "low", "high")).alias("ranges"))
+        pieces = may_match(texts, unclear, "row_a").join(listed, _KEY).mapInArrow(_pieces(length, size), _RANGES)
+        compared.append(_compared(stored(pieces)))
+
+    repeated = reduce(DataFrame.union, compared).where("repeated")
+    ranges = repeated.groupBy(*_KEY).agg(F.collect_list(F.struct(
+        (F.col("place") - F.col("high")).alias("first"), (F.col("place") - F.col("low")).alias("last"))).alias("ranges"))
+    some, clean = split_matches(keyed, repeated, "row_a")
+    rows = some.join(ranges, _KEY, "left").unionByName(clean, allowMissingColumns=True).select(
         "document", F.lit(0).cast("long").alias("n_bytes"), F.array().cast("array<struct<first:long,last:long>>").alias("spans"),
         F.lit("").alias("kept_sha256"), "ranges")
     return rows.mapInArrow(_cut(length), rows.schema).drop("ranges")
