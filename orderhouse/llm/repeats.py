@@ -96,7 +96,8 @@ def _pieces(length: int, size: int):
         for batch in batches:
             ranges = batch.column("ranges")
             owners = np.repeat(np.arange(batch.num_rows), ranges.value_lengths().to_numpy())
-            place, low, high = (ranges.flatten().field(c).to_numpy().astype(np.int64) for c in ("place", "low", "high"))
+            flat = ranges.flatten()
+            place, low, high = (flat.field(c).to_numpy().astype(np.int64) for c in ("place", "low", "high"))
             for block in text_blocks(batch.column("text"), CACHED_BYTES):
                 hashes = byte_hashes(block.data)
                 own = np.arange(*np.searchsorted(owners, [block.first, block.last]))
@@ -110,8 +111,8 @@ def _pieces(length: int, size: int):
                     [batch.column("row_a").take(row), batch.column("row_b").take(row),
                      *(pa.array(x.astype(np.int32)) for x in (place[own], a, b)),
                      pa.array(hashes(at - nearest, at - nearest - size + 1 + length).view(np.int64)),
-                     pa.array(hashes(at - b, at - a + length).view(np.int64))],
-                    names=[*_KEY, "place", "low", "high", "common", "whole"])
+                     pa.array(hashes(at - b, at - a + length).view(np.int64)), flat.field("known").take(pa.array(own))],
+                    names=[*_KEY, "place", "low", "high", "common", "whole", "known"])
     return pieces
 
 
@@ -119,13 +120,14 @@ def _compared(ranges: DataFrame) -> DataFrame:
     """Ranges that share bytes with others: ``repeated`` as a whole, or ``open`` and to be refined.
 
     Of ranges that are equal as a whole, those of one row stay open, as partners for the others.
+    Their pieces are ``known`` to repeat and do not count as found again.
     """
     shared = stored(ranges.groupBy("common").count().where("count > 1").select("common"))
     ranges = may_match(ranges, shared, "common")
     classes = stored(ranges.groupBy("common", "whole").agg(F.count("*").alias("n"), F.min("row_a").alias("sample")))
     kinds = classes.groupBy("common").agg(F.sum("n").alias("rows"), F.count("*").alias("kinds")).where("rows > 1")
     return stored(ranges.join(classes.join(kinds, "common"), ["common", "whole"]).select(
-        *_KEY, "place", "low", "high", (F.col("n") > 1).alias("repeated"),
+        *_KEY, "place", "low", "high", (F.col("known") | (F.col("n") > 1)).alias("known"), (~F.col("known") & (F.col("n") > 1)).alias("repeated"),
         ((F.col("kinds") > 1) & ((F.col("n") == 1) | (F.col("row_a") == F.col("sample")))).alias("open")))
 
 
@@ -164,11 +166,12 @@ def find_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     keyed = documents.select(F.struct("*").alias("document"), F.xxhash64("doc_id", "text").alias("row_a"),
                              F.hash("doc_id", "text").alias("row_b"))
     texts = keyed.select(*_KEY, F.col("document.text").alias("text")).where(F.octet_length("text") >= length)
-    compared = [_compared(stored(texts.mapInArrow(_runs(length), _RANGES)))]
+    compared = [_compared(stored(texts.mapInArrow(_runs(length), _RANGES)).withColumn("known", F.lit(False)))]
     for size in PIECES:
         unclear = compared[-1].where("open")
-        listed = unclear.groupBy(*_KEY).agg(F.collect_set(F.struct("place", "low", "high")).alias("ranges"))
-        pieces = may_match(texts, unclear, "row_a").join(listed, _KEY).mapInArrow(_pieces(length, size), _RANGES)
+        listed = unclear.groupBy(*_KEY).agg(F.collect_set(F.struct("place", "low", "high", "known")).alias("ranges"))
+        pieces = may_match(texts, unclear, "row_a").join(listed, _KEY).mapInArrow(
+            _pieces(length, size), f"{_RANGES}, known boolean")
         compared.append(_compared(stored(pieces)))
 
     repeated = reduce(DataFrame.union, compared).where("repeated")
