@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from orderhouse.sources.store import checkpoint_root
 from orderhouse.sources.tables import read_table
@@ -40,7 +41,9 @@ DOCUMENT_IDS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 TEXTS_AT_ONCE = 64
 
 # ASCII punctuation but the apostrophe, which vocabularies may tie to letters.
-_MARKS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+_MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+# Letters before this one have no combining forms and one lower case each.
+_AFTER_LATIN = "\u0370"
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -59,6 +62,37 @@ def unpack(packed: bytes, bits: int, first: int, last: int) -> np.ndarray:
     return np.packbits(filled, axis=1, bitorder="little").view("<u4").ravel()
 
 
+class _WordIds(dict):
+    """The ids of words as bytes, found when a word is first asked for.
+
+    Lower-cased Latin letters are one piece for the model, so they skip the
+    tokenizer's pattern and normalizer.  Capitals and closing marks are looked up
+    by their parts; any other word passes through the whole tokenizer.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        super().__init__()
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.added = [x.content for x in tokenizer.get_added_tokens_decoder().values()]
+        split = tokenizer.pre_tokenizer.pre_tokenize_str
+        self.symbols = {i: split(chr(i))[0][0] for i in range(ord(_AFTER_LATIN)) if chr(i).isalpha()}
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        stem = text.rstrip(_MARKS)
+        lower = stem.lower()
+        if not lower.isalpha() or max(stem) >= _AFTER_LATIN or any(x in text for x in self.added):
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        elif lower == text:
+            ids = [x.id for x in self.model.tokenize(text.translate(self.symbols))]
+        else:
+            marks = text[len(stem):]
+            self[word] = found = self[lower.encode()] + (self[marks.encode()] if marks else b"")
+            return found
+        self[word] = found = np.array(ids, "<u4").tobytes()
+        return found
+
+
 class Encoder:
     """Encodes texts word by word and remembers the ids of words.
 
@@ -68,40 +102,17 @@ class Encoder:
 
     def __init__(self, vocabulary: str, words_apart: bool) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already uses every core
-        from tokenizers import Tokenizer
-
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.words_apart = words_apart
-        self.added = [x.content.encode() for x in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[bytes, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, words: list[bytes]) -> None:
-        """Encode new words; marks after a letter or digit are looked up on their own."""
-        distinct, parts = set(words), {}
-        added = [x for x in self.added if x in b" ".join(distinct)]
-        for word in distinct:
-            stem = word.rstrip(_MARKS)
-            if len(stem) == len(word) or not stem[-1:].isalnum() or added and any(x in word for x in added):
-                parts[word] = [word]
-            else:
-                parts[word] = [stem.lower() if stem.isascii() else stem, word[len(stem):]]
-        if new := list({x for p in parts.values() for x in p if x not in self.known}):
-            self.known.update(zip(new, self._encode([x.decode() for x in new])))
-        self.known.update([(w, b"".join([self.known[x] for x in p])) for w, p in parts.items()])
+        self.known = _WordIds(self.tokenizer) if words_apart else None
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
-        if not self.words_apart:
-            return [np.frombuffer(x, "<u4") for x in self._encode(texts)]
+        if self.known is None:
+            return [np.array(x.ids, "<u4") for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        split = [text.encode().split() for text in texts]
-        self._learn([w for words in split for w in words if w not in self.known])
-        return [np.frombuffer(b"".join([self.known[w] for w in words]), "<u4") for words in split]
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, text.encode().split())), "<u4") for text in texts]
 
 
 @lru_cache(maxsize=1)
