@@ -5,12 +5,12 @@ is ``trigger(availableNow=True)`` with a checkpoint location, so a stopped
 run resumes after the last committed file.
 
 Orders have no lateness bound and a re-sent order replaces its earlier
-version whenever it arrives, so the current version of every order is kept
-in a table partitioned by a hash bucket of the key.  Each micro-batch keeps
-its latest row per key, reads only the buckets it touches, keeps the latest
-row per key again and overwrites those buckets (dynamic partition
-overwrite).  An order never changes bucket, so a rewrite always replaces its
-earlier version, and merging a replayed batch changes nothing.
+version whenever it arrives.  Each micro-batch therefore only adds its latest
+row per key to a table of versions, and readers keep the latest row per key of
+all.  Nothing stored is ever replaced or removed: a run may stop at any moment,
+and a batch that is repeated adds versions that change nothing.  A batch costs
+its own size, however large the table has grown, and about as many rows are
+stored as were exported.
 """
 
 from __future__ import annotations
@@ -28,14 +28,9 @@ from orderhouse.operators import cleaning
 from orderhouse.operators.dedup import latest_per_key
 from orderhouse.operators.geocode import enrich_geography
 from orderhouse.plans import warehouse as wh
-from orderhouse.sources.store import materialize
 
 log = logging.getLogger(__name__)
 
-BUCKET = "__bucket"
-DEFAULT_BUCKETS = 16
-
-
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     """The table at ``path``, or None if there is no such folder yet; other faults are raised."""
     try:
@@ -46,46 +41,22 @@ def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-class LatestVersionTable:
-    """The latest row per key, stored by hash bucket of the key."""
+class VersionTable:
+    """All versions of rows as they arrived; the latest one per key counts."""
 
-    def __init__(self, path: str, keys: Sequence[str], order_col: str, n_buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, path: str, keys: Sequence[str], order_col: str):
         self.path = path
         self.keys = list(keys)
         self.order_col = order_col
-        self.n_buckets = n_buckets
-
-    def bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.n_buckets)).cast("int")
-
-    def read(self, spark: SparkSession) -> DataFrame | None:
-        return read_or_none(spark, self.path)
-
-    def merge(self, batch: DataFrame) -> DataFrame:
-        """Merge a batch; returns the new contents of the touched buckets.
-
-        The batch is first reduced to its latest row per key with map-side
-        combining, so many copies of one key never reach a single task.
-        Rows are then repartitioned by bucket: the final latest-per-key
-        aggregate reuses that partitioning, and each bucket is written as
-        one file.  The merged rows are checkpointed before the write, since
-        the write replaces the very buckets they were read from.
-        """
-        spark = batch.sparkSession
-        keyed = latest_per_key(batch.withColumn(BUCKET, self.bucket()), [BUCKET] + self.keys,
-                               self.order_col)
-        touched = [r[0] for r in keyed.select(BUCKET).distinct().collect()]
-        if not touched:
-            return keyed
-        current = self.read(spark)
-        rows = keyed
-        if current is not None:
-            rows = current.where(F.col(BUCKET).isin(touched)).select(*keyed.columns).unionByName(keyed)
-        merged = latest_per_key(rows.repartition(BUCKET), [BUCKET] + self.keys, self.order_col)
-        merged = materialize(merged)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.path))
-        return merged
+
+    def add(self, batch: DataFrame) -> None:
+        """Add the latest row per key of a batch; adding it again changes nothing."""
+        latest_per_key(batch, self.keys, self.order_col).write.mode("append").parquet(self.path)
+
+    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """The latest row per key; without any batch yet, no rows of ``schema``."""
+        stored = read_or_none(spark, self.path)
+        return spark.createDataFrame([], schema) if stored is None else latest_per_key(stored, self.keys, self.order_col)
 
 
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
@@ -126,52 +97,38 @@ def fact_rows(orders: DataFrame) -> DataFrame:
 
 
 def order_fact_stream(spark: SparkSession, source: str, schema: StructType, state: str, checkpoint: str,
-                      n_buckets: int = DEFAULT_BUCKETS, max_files: int = 8) -> DataFrame:
-    """Keep the order fact current from an export stream; returns the stored fact."""
-    table = LatestVersionTable(state, ["id_order"], VERSION, n_buckets)
+                      max_files: int = 8) -> DataFrame:
+    """Keep the order fact current from an export stream; returns the current fact."""
+    table = VersionTable(state, ["id_order"], VERSION)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.merge(fact_rows(batch))
-        log.info("order fact: merged batch %d", batch_id)
+        table.add(fact_rows(batch))
+        log.info("order fact: added batch %d", batch_id)
 
     run_available(order_stream(spark, source, schema, max_files), handle, checkpoint)
-    stored = table.read(spark)
-    return stored.select(*wh.FACT_ORDER_COLUMNS)
+    return table.read(spark, fact_rows(spark.createDataFrame([], schema)).schema).select(*wh.FACT_ORDER_COLUMNS)
 
 
 def order_dedup_stream(spark: SparkSession, source: str, schema: StructType, state: str, checkpoint: str,
-                       n_buckets: int = DEFAULT_BUCKETS, max_files: int = 8) -> DataFrame:
-    """Keep the latest whole export row per order; returns the stored rows."""
-    table = LatestVersionTable(state, ["order_id"], "exported_at", n_buckets)
-    run_available(order_stream(spark, source, schema, max_files),
-                  lambda batch, _id: table.merge(batch), checkpoint)
-    return table.read(spark).select(*schema.fieldNames())
+                       max_files: int = 8) -> DataFrame:
+    """Keep every whole export row that may be an order's latest; returns the latest ones."""
+    table = VersionTable(state, ["order_id"], "exported_at")
+    run_available(order_stream(spark, source, schema, max_files), lambda batch, _id: table.add(batch), checkpoint)
+    return table.read(spark, schema).select(*schema.fieldNames())
 
 
-def daily_count_stream(spark: SparkSession, source: str, schema: StructType, state: str, counts: str,
-                       checkpoint: str, n_buckets: int = DEFAULT_BUCKETS, max_files: int = 8) -> DataFrame:
-    """Daily counts of current order versions, maintained per bucket.
+def daily_count_stream(spark: SparkSession, source: str, schema: StructType, state: str, checkpoint: str,
+                       max_files: int = 8) -> DataFrame:
+    """Daily counts of current order versions.
 
-    Each batch recounts only the buckets it touched, from their merged rows,
-    and overwrites those buckets' counts; the daily total is the sum over
-    buckets.  A late or re-sent order moves to the day of its latest version.
+    A late or re-sent order counts on the day of its latest version only.
     """
-    table = LatestVersionTable(state, ["order_id"], "exported_at", n_buckets)
-
-    def handle(batch: DataFrame, _id: int) -> None:
-        merged = table.merge(cleaning.order_versions(batch))
-        day = F.to_date(parse_moment("order_moment_created"))
-        per = merged.where(day.isNotNull()).groupBy(BUCKET, day.alias("ds")).agg(F.count(F.lit(1)).alias("y"))
-        touched = merged.select(BUCKET).distinct()
-        # Buckets whose orders all lost their day still need their counts cleared.
-        empty = touched.join(per.select(BUCKET).distinct(), BUCKET, "left_anti").select(
-            BUCKET, F.lit(None).cast("date").alias("ds"), F.lit(0).cast("bigint").alias("y"))
-        (per.unionByName(empty).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(counts))
-
-    run_available(order_stream(spark, source, schema, max_files), handle, checkpoint)
-    return spark.read.parquet(counts).where(F.col("ds").isNotNull()).groupBy("ds") \
-        .agg(F.sum("y").cast("bigint").alias("y"))
+    table = VersionTable(state, ["order_id"], "exported_at")
+    run_available(order_stream(spark, source, schema, max_files),
+                  lambda batch, _id: table.add(cleaning.order_versions(batch)), checkpoint)
+    current = table.read(spark, cleaning.order_versions(spark.createDataFrame([], schema)).schema)
+    day = F.to_date(parse_moment("order_moment_created"))
+    return current.where(day.isNotNull()).groupBy(day.alias("ds")).agg(F.count(F.lit(1)).alias("y"))
 
 
 def store_geocode_stream(spark: SparkSession, source: str, schema: StructType, hubs: DataFrame,

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from orderhouse.streaming import incremental as inc
 
 SCHEMA = ("order_id long, store_id long, channel_id long, payment_order_id long, delivery_order_id long, "
@@ -27,23 +30,46 @@ def test_order_fact_stream_restarts_and_takes_late_versions(spark, tmp_path):
     _write(spark, [_order(1, "CANCELED", "1/1/2021 8:00:00 PM", d1), _order(2, "FINISHED", "1/1/2021 9:00:00 PM", d1),
                    _order(2, "FINISHED", "1/1/2021 9:00:00 PM", d1)], src)
     schema = spark.createDataFrame([], SCHEMA).schema
-    first = inc.order_fact_stream(spark, src, schema, state, ckpt, n_buckets=4)
+    first = inc.order_fact_stream(spark, src, schema, state, ckpt)
     assert first.count() == 2
     # a later export re-sends order 1 with a new status and a new day, and a late order arrives
     _write(spark, [_order(1, "FINISHED", "1/2/2021 8:00:00 PM", d3), _order(3, "FINISHED", "1/1/2021 10:00:00 PM", d2)],
            src)
-    out = {r["id_order"]: r for r in inc.order_fact_stream(spark, src, schema, state, ckpt, n_buckets=4).collect()}
+    out = {r["id_order"]: r for r in inc.order_fact_stream(spark, src, schema, state, ckpt).collect()}
     assert set(out) == {1, 2, 3}
     assert out[1]["order_status"] == "FINISHED" and out[1]["id_date"] == dt.date(2021, 1, 2)
     assert out[1]["order_delivery_cost"] == 0.0 and out[1]["order_amount_value"] == "Low"
     # replaying an old batch changes nothing
-    table = inc.LatestVersionTable(state, ["id_order"], inc.VERSION, 4)
-    replay = spark.createDataFrame([_order(1, "CANCELED", "1/1/2021 8:00:00 PM", d1)], SCHEMA)
-    table.merge(inc.fact_rows(replay))
-    again = {r["id_order"]: r["order_status"] for r in spark.read.parquet(state).collect()}
+    table = inc.VersionTable(state, ["id_order"], inc.VERSION)
+    replay = inc.fact_rows(spark.createDataFrame([_order(1, "CANCELED", "1/1/2021 8:00:00 PM", d1)], SCHEMA))
+    table.add(replay)
+    again = {r["id_order"]: r["order_status"] for r in table.read(spark, replay.schema).collect()}
     assert again == {1: "FINISHED", 2: "FINISHED", 3: "FINISHED"}
 
 
+def test_run_stopped_after_a_write_loses_and_repeats_nothing(spark, tmp_path, monkeypatch):
+    src, state, ckpt = str(tmp_path / "src"), str(tmp_path / "state"), str(tmp_path / "ckpt")
+    day = dt.datetime(2021, 1, 2, 7)
+    schema = spark.createDataFrame([], SCHEMA).schema
+    assert inc.order_dedup_stream(spark, str(tmp_path), schema, state, ckpt + "0").count() == 0
+    _write(spark, [_order(i, "FINISHED", "1/1/2021 8:00:00 PM", day) for i in range(50)], src)
+    assert inc.order_dedup_stream(spark, src, schema, state, ckpt).count() == 50
+    _write(spark, [_order(i, "CANCELED", "1/1/2021 8:00:00 PM", day + dt.timedelta(1)) for i in range(40, 60)], src)
+    add = inc.VersionTable.add
+
+    def add_and_stop(table, batch):
+        add(table, batch)
+        raise RuntimeError("stopped before the batch was recorded")
+
+    monkeypatch.setattr(inc.VersionTable, "add", add_and_stop)
+    with pytest.raises(StreamingQueryException):
+        inc.order_dedup_stream(spark, src, schema, state, ckpt)
+    monkeypatch.undo()
+    out = inc.order_dedup_stream(spark, src, schema, state, ckpt).collect()
+    assert sorted((r.order_id, r.order_status) for r in out) == [
+        (i, "FINISHED" if i < 40 else "CANCELED") for i in range(60)]
+
+
 def test_daily_counts_move_orders_to_their_latest_day(spark, tmp_path):
     src = str(tmp_path / "src")
     d1, d2 = dt.datetime(2021, 1, 2, 7), dt.datetime(2021, 1, 10, 7)
@@ -51,6 +77,5 @@ def test_daily_counts_move_orders_to_their_latest_day(spark, tmp_path):
            src)
     _write(spark, [_order(1, "FINISHED", "1/5/2021 8:00:00 PM", d2), _order(3, "FINISHED", "bad", d2)], src)
     schema = spark.createDataFrame([], SCHEMA).schema
-    out = inc.daily_count_stream(spark, src, schema, str(tmp_path / "cur"), str(tmp_path / "cnt"),
-                                 str(tmp_path / "ckpt"), n_buckets=2, max_files=1)
+    out = inc.daily_count_stream(spark, src, schema, str(tmp_path / "cur"), str(tmp_path / "ckpt"), max_files=1)
     assert {r["ds"]: r["y"] for r in out.collect()} == {dt.date(2021, 1, 1): 1, dt.date(2021, 1, 5): 1}
