@@ -157,20 +157,23 @@ def connected(edges: DataFrame) -> DataFrame:
 
     Every round joins each node with a neighbour that is the smallest under a
     new order, and goes on with the joined nodes, so long chains shrink as
-    quickly as stars.
+    quickly as stars.  The rounds are then followed from the last and smallest
+    one back to the first.
     """
-    labels = stored(edges.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("at", F.col("node")))
-    seed = 0
+    rounds = []
     while not edges.isEmpty():
-        seed += 1
-        order = F.lit(int(mix(np.array([seed], np.uint64))[0] >> np.uint64(1)))
+        order = F.lit(int(mix(np.array([len(rounds) + 1], np.uint64))[0] >> np.uint64(1)))
         ends = edges.select("a", "b").union(edges.select("b", "a"))
         least = ends.groupBy("a").agg(F.min(F.col("b").bitwiseXOR(order)).alias("least"))
         to = F.least("least", F.col("a").bitwiseXOR(order)).bitwiseXOR(order)
-        joined = stored(least.select(F.col("a").alias("at"), to.alias("to")))
+        joined = stored(least.select(F.col("a").alias("node"), to.alias("to")))
+        rounds.append(joined)
         edges = stored(edges.join(joined.toDF("a", "a_to"), "a").join(joined.toDF("b", "b_to"), "b")
                        .select(F.least("a_to", "b_to").alias("a"), F.greatest("a_to", "b_to").alias("b")).where("a <> b").distinct())
-        labels = stored(labels.join(joined, "at", "left").select("node", F.coalesce("to", "at").alias("at")))
+    labels = edges.toDF("node", "at")  # no edges are left
+    for joined in reversed(rounds):
+        labels = joined.join(labels.toDF("to", "at"), "to", "left").select("node", F.coalesce("at", "to").alias("at"))
+    labels = stored(labels)
     smallest = labels.groupBy("at").agg(F.min("node").alias("component"))
     return labels.join(smallest, "at").select("node", "component")
 
