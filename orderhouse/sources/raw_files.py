@@ -134,22 +134,24 @@ def _is_datetime_text(c: Column) -> Column:
 def infer_types(text: DataFrame) -> DataFrame:
     """``(column_name, position, inferred_type)`` from every non-empty value.
 
-    First match wins: no value TEXT; all integers BIGINT; all decimal
-    numbers DOUBLE; all date-time text DATETIME; else TEXT.  One aggregate
-    of four counters per column.
+    First match wins: no value TEXT; all integers BIGINT, or TEXT if one is
+    too long for it; all decimal numbers DOUBLE; all date-time text DATETIME;
+    else TEXT.  One aggregate of five counters per column.
     """
     cols = text.columns
     aggs = []
     for i, c in enumerate(cols):
         v = F.col(f"`{c}`")
         aggs += [F.count(v).alias(f"n{i}"), F.count_if(v.rlike(INTEGER_PATTERN)).alias(f"i{i}"),
+                 F.count_if(v.rlike(INTEGER_PATTERN) & v.try_cast("bigint").isNull()).alias(f"l{i}"),
                  F.count_if(v.rlike(NUMBER_PATTERN)).alias(f"d{i}"),
                  F.count_if(_is_datetime_text(v)).alias(f"t{i}")]
     counts = text.agg(*aggs)
 
     def kind(i: int) -> Column:
         n = F.col(f"n{i}")
-        return (F.when(n == 0, F.lit("TEXT")).when(F.col(f"i{i}") == n, F.lit("BIGINT"))
+        return (F.when(n == 0, F.lit("TEXT"))
+                .when(F.col(f"i{i}") == n, F.when(F.col(f"l{i}") == 0, F.lit("BIGINT")).otherwise(F.lit("TEXT")))
                 .when(F.col(f"d{i}") == n, F.lit("DOUBLE")).when(F.col(f"t{i}") == n, F.lit("DATETIME"))
                 .otherwise(F.lit("TEXT")))
 

@@ -106,3 +106,11 @@ def test_typed_read_and_numeric_report(spark, folder):
            for r in raw_files.numeric_coercion_report(spark, folder).collect()}
     assert rep[("orders", "order_amount")] == (3, 2, 1)
     assert rep[("stores", "store_latitude")] == (1, 1, 0)
+
+
+def test_integers_too_long_for_bigint_stay_text(spark):
+    text = spark.createDataFrame([("12345678901234567890", "1"), ("7", "9223372036854775807")], "code string, n string")
+    inferred = {r["column_name"]: r["inferred_type"] for r in raw_files.infer_types(text).collect()}
+    assert inferred == {"code": "TEXT", "n": "BIGINT"}
+    rows = text.select(*raw_files.staging_projection(text, inferred)).collect()
+    assert {tuple(r) for r in rows} == {("12345678901234567890", 1), ("7", 9223372036854775807)}
