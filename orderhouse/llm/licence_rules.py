@@ -15,7 +15,8 @@ LIC = "licen[cs]e"
 BASE_PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
 RULES = """
-agpl-3.0-or-later | affero | (?:gnu )?affero general public LIC (?:as published by the free software foundation )?(?:either )?version 3 (?:of the LIC )?or (?:at your option )?any later version ; LIC identifier agpl 3 0 or later
+agpl-3.0-or-later | affero | (?:gnu )?affero general public LIC (?:as published by the free software foundation )?(?:either )?version 3 (?:of the LIC )?or (?:at your option )?any later version
+agpl-3.0-or-later | agpl | LIC identifier agpl 3 0 or later
 agpl-3.0 | affero | (?:gnu )?affero general public LIC (?:version |v )?3(?: 0)? ; (?:gnu )?affero gpl (?:version )?3 ; gnu affero general public LIC v3
 agpl-3.0 | agpl | LIC identifier agpl 3 0(?: only)? ; licensed under (?:the )?(?:gnu )?agpl ?v?3(?: 0)? ; released under (?:the )?(?:gnu )?agpl ?v?3(?: 0)?
 agpl-1.0 | affero | affero general public LIC (?:version )?1(?: 0)?
@@ -31,8 +32,10 @@ lgpl | lesser | (?:gnu )?lesser general public LIC
 gfdl-1.3 | free documentation | (?:gnu )?free documentation LIC (?:version )?1 3(?: or any later version)?
 gfdl-1.2 | free documentation | (?:gnu )?free documentation LIC (?:version )?1 2(?: or any later version)?
 gfdl | free documentation | (?:gnu )?free documentation LIC
-gpl-3.0-or-later | general public | (?:gnu )?general public LIC (?:as published by the free software foundation )?(?:either )?version 3 (?:of the LIC )?or (?:at your option )?any later version ; gnu gpl version 3 or later
-gpl-2.0-or-later | general public | (?:gnu )?general public LIC (?:as published by the free software foundation )?(?:either )?version 2 (?:of the LIC )?or (?:at your option )?any later version ; gnu gpl version 2 or later
+gpl-3.0-or-later | general public | (?:gnu )?general public LIC (?:as published by the free software foundation )?(?:either )?version 3 (?:of the LIC )?or (?:at your option )?any later version
+gpl-3.0-or-later | gnu gpl | gnu gpl version 3 or later
+gpl-2.0-or-later | general public | (?:gnu )?general public LIC (?:as published by the free software foundation )?(?:either )?version 2 (?:of the LIC )?or (?:at your option )?any later version
+gpl-2.0-or-later | gnu gpl | gnu gpl version 2 or later
 gpl-2.0-with-classpath-exception | classpath exception | gpl 2 0 with classpath exception(?: 2 0)? ; general public LIC version 2 with (?:the )?classpath exception
 gpl-2.0-with-linux-syscall-note | linux syscall | gpl 2 0(?: only)? with linux syscall note
 gpl-3.0 | general public | (?:gnu )?general public LIC (?:version |v )?3(?: 0)? ; (?:gnu )?general public LIC v3(?: 0)? ; version 3 of the (?:gnu )?general public LIC
@@ -46,7 +49,8 @@ gpl | gpl | (?:licensed|released|distributed|available) under (?:the )?(?:terms
 apache-2.0 | apache | (?:licensed under the )?apache LIC (?:version |v )?2(?: 0)? ; apache software LIC (?:version )?2(?: 0)? ; LIC identifier apache 2 0 ; www apache org licenses LIC 2 0 ; apache 2 0 LIC
 apache-1.1 | apache | apache (?:software )?LIC (?:version )?1 1 ; LIC identifier apache 1 1
 apache-1.0 | apache | apache (?:software )?LIC (?:version )?1 0 ; LIC identifier apache 1 0
-mit-0 | mit | mit no attribution(?: LIC)? ; LIC identifier mit 0
+mit-0 | mit no attribution | mit no attribution(?: LIC)?
+mit-0 | mit | LIC identifier mit 0
 mit | permission is hereby | permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files
 mit | mit | (?:licensed|released|distributed|available) under (?:the )?(?:terms of the )?mit LIC ; LIC identifier mit ; opensource org licenses mit(?: LIC)?(?: php)? ; mit expat LIC
 x11 | x11 | (?:the )?x11 LIC ; mit x11 LIC ; LIC identifier x11
@@ -68,7 +72,8 @@ mpl-1.1 | mozilla | mozilla public LIC (?:version )?1 1 ; mozilla org mpl 1 1
 mpl-1.0 | mozilla | mozilla public LIC (?:version )?1 0
 mpl | mozilla | mozilla public LIC
 mpl-2.0 | mpl | LIC identifier mpl 2 0 ; (?:licensed|released) under (?:the )?mpl ?v?2(?: 0)?
-epl-2.0 | eclipse | eclipse public LIC (?:version |v )?2(?: 0)? ; LIC identifier epl 2 0 ; eclipse org legal epl 2 0
+epl-2.0 | eclipse | eclipse public LIC (?:version |v )?2(?: 0)? ; eclipse org legal epl 2 0
+epl-2.0 | epl | LIC identifier epl 2 0
 epl-1.0 | eclipse | eclipse public LIC (?:version |v )?1(?: 0)? ; eclipse org legal epl v10
 edl-1.0 | eclipse | eclipse distribution LIC(?: (?:version |v )?1(?: 0)?)?
 epl | eclipse | eclipse public LIC
@@ -96,8 +101,9 @@ php-3.0 | php | php LIC (?:version )?3 0
 ruby | ruby | (?:the )?ruby LIC ; under the same terms as ruby
 zlib | zlib | zlib (?:libpng )?LIC ; LIC identifier zlib
 zlib | altered source versions | altered source versions must be plainly marked as such and must not be misrepresented as being the original software
-libpng | libpng | (?:png reference library|libpng) LIC
-boost-1.0 | boost | boost software LIC(?: (?:version )?1 0)? ; boost org LIC 1 0 txt ; LIC identifier bsl 1 0
+libpng | png | (?:png reference library|libpng) LIC
+boost-1.0 | boost | boost software LIC(?: (?:version )?1 0)? ; boost org LIC 1 0 txt
+boost-1.0 | bsl | LIC identifier bsl 1 0
 bsl-1.1 | business source | business source LIC(?: (?:version )?1 1)?
 sspl-1.0 | server side | server side public LIC(?: (?:version |v )?1)?
 elastic-2.0 | elastic | elastic LIC (?:version )?2(?: 0)? ; LIC identifier elastic 2 0
@@ -134,9 +140,10 @@ nasa-1.3 | nasa open | nasa open source agreement(?: (?:version )?1 3)?
 blueoak-1.0.0 | blue oak | blue oak model LIC(?: 1 0 0)?
 mulan-2.0 | mulan | mulan (?:permissive software LIC|psl)(?: (?:version |v )?2)?
 hippocratic | hippocratic | hippocratic LIC(?: (?:version )?\\d(?: \\d)?)?
-openrail | openrail | (?:bigscience |creativeml )?open ?rail(?: (?:m|s|d|\\+\\+ m))? LIC ; creativeml openrail m
+openrail | rail | (?:bigscience |creativeml )?open ?rail(?: (?:m|s|d|\\+\\+ m))? LIC
+openrail | creativeml | creativeml openrail m
 bigscience-rail | responsible ai | responsible ai LIC(?: (?:version )?1 0)?
-llama-community | community license | llama \\d(?: \\d)? community LIC(?: agreement)?
+llama-community | community licen | llama \\d(?: \\d)? community LIC(?: agreement)?
 gemma | gemma | gemma terms of use
 cc0-1.0 | cc0 | cc0(?: 1 0)?(?: universal)? ; LIC identifier cc0 1 0
 cc0-1.0 | publicdomain zero | creativecommons org publicdomain zero 1 0

@@ -26,7 +26,7 @@ DETECTIONS = "array<struct<label:string,first_word:long,n_words:long>>"
 
 
 class Rule(NamedTuple):
-    """``anchor`` is what a text is searched for first: the keyword, or "licen" if every pattern holds that."""
+    """``anchor`` is what a text is searched for first: "licen" if no match can do without it, or else the keyword."""
 
     label: str
     keyword: str
@@ -34,6 +34,14 @@ class Rule(NamedTuple):
     pattern: re.Pattern
 
 
+def _always_holds(pattern: str, part: str) -> bool:
+    """Whether ``part`` stands outside all groups, which may be optional or have other branches."""
+    groups = 1
+    while groups:
+        pattern, groups = re.subn(r"\([^()]*\)", "|", pattern)
+    return part in pattern
+
+
 @cache
 def rules() -> tuple[Rule, ...]:
     """The rules of ``RULES``, highest priority first."""
@@ -41,7 +49,7 @@ def rules() -> tuple[Rule, ...]:
     for line in RULES.strip().splitlines():
         label, keyword, patterns = (x.strip() for x in line.split(" | "))
         listed = [p.strip() for p in patterns.split(" ; ")]
-        anchor = "licen" if all("LIC" in p for p in listed) else keyword
+        anchor = "licen" if all(_always_holds(p.replace("LIC", LIC), "licen") for p in listed) else keyword
         joined = "|".join(listed).replace("LIC", LIC)
         lead = f"(?:(?:licensed under|spdx {LIC} identifier) (?:the )?)?"
         out.append(Rule(label, keyword, anchor, re.compile(rf"(?<= ){lead}(?:{joined})(?= )")))

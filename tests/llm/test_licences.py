@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+
+from orderhouse.llm.licence_rules import RULES
 from orderhouse.llm.licences import detect, licence_report, rules
 from tests.llm.tables import write_tables
 from tests.llm.test_decontamination import words
@@ -47,3 +50,28 @@ def test_priority_and_containment():
 
 def test_every_rule_is_reachable():
     assert len(rules()) > 150 and all(r.label and r.keyword for r in rules())
+
+
+def notices(pattern):
+    """Texts that a pattern matches: every branch of its groups, once without and once with all optional parts."""
+    for optional, spelling in (("", "license"), (r"\1", "licence")):
+        texts = [re.sub(r"(\w| )\?(?!:)", optional, pattern.replace("LIC", spelling))]
+        while any("(" in t for t in texts):
+            texts = [t[:m.start()] + branch + t[m.end():] for t in texts
+                     for m in [re.search(r"\(\?:([^()]*)\)(\?|\{0,8\})?", t)]
+                     for branch in ([""] if m[2] and not optional else m[1].split("|"))]
+        yield from (" ".join(t.replace(r"\d", "4").replace(r"\S+", "some").replace("\\+", "").split()) for t in texts)
+
+
+def test_every_pattern_is_found_in_a_document_of_its_own(spark, tmp_path):
+    """Nothing but the notice stands in each document."""
+    texts = []
+    for rule, line in zip(rules(), RULES.strip().splitlines(), strict=True):
+        for pattern in line.split(" | ", 2)[2].split(" ; "):
+            found = [t for t in notices(pattern.strip()) if rule.pattern.search(f" {t} ")]
+            assert found and all(rule.keyword in t for t in found), (rule.label, pattern)
+            texts += found
+    texts = sorted(set(texts))
+    write_tables(spark, tmp_path, documents=("doc_id long, text string", list(enumerate(texts))))
+    got = {texts[r.doc_id]: set(r.labels.split(",")) for r in licence_report(spark, str(tmp_path)).collect()}
+    assert [t for t in texts if not {d["label"] for d in detect(f" {t} ")} <= got[t] or got[t] == {""}] == []
