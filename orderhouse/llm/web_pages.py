@@ -4,14 +4,16 @@ A page's text blocks are grouped by their path of tags from the root.  Paths
 of an article's body hold long blocks with much punctuation, those of menus and
 notices short ones with little.  Both ratios are multiplied, smoothed over the
 paths of the same region of the page, and cut at a share of the best path's
-score.  Elements that name themselves as page furniture never take part.
+score.  Elements that are or name themselves page furniture take no part, unless
+they turn out to be wrapped around the article.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -33,26 +35,41 @@ _BLOCK = frozenset(
     "form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th "
     "thead title tr ul".split())
 _HIDDEN = frozenset(
-    "aside button datalist dialog embed footer form head iframe menu nav noscript object script select style svg template "
+    "aside button datalist dialog embed footer head iframe menu nav noscript object script select style svg template "
     "textarea title".split())
 _ARTICLE = frozenset(("article", "main"))
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _REGION = frozenset(("body", "div", "section", "td"))
 # An open element that the start of another one of its group closes, up to the list or table around it.
 _SIBLINGS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
 _SCOPES = frozenset(("ul", "ol", "dl", "table", "menu"))
 
-# Words in an element's class, id or role that name page furniture.
-_FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|banner|breadcrumbs?|comments?|commentlist|consent|contentinfo|cookies?|disqus\w*|"
-    r"footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promos?|promoted|related|replies|respond|"
-    r"share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widgets?)(?:$|[\s_-])", re.IGNORECASE)
+# Discussions and teasers can be longer than the article, so their length does not count for them.
+_THREADS = "comments?|commentlist|disqus\\w*|related|replies|respond"
+_FURNITURE = (
+    f"{_THREADS}|ads?|advert\\w*|adsense|banner|breadcrumbs?|consent|contentinfo|cookies?|footer|masthead|menu|modal|nav|navbar|"
+    "navigation|newsletter|notices?|popup|promos?|promoted|share|sharing|sidebar|social|sponsor\\w*|subscribe|toolbar|widgets?")
+# What a name of furniture may hold besides; any other word, as in has-sidebar or related-work, makes it a name of something else.
+_PLACES = (
+    "area|article|bar|block|bottom|box|buttons?|container|entry|footer|form|global|header|icons?|inner|items?|left|links?|list|main|"
+    "message|module|page|panel|posts?|primary|right|secondary|section|site|slot|sticky|top|unit|wrap|wrapper|\\d\\w*")
 _PUNCTUATION = re.compile(r"[.,;:!?、。，！？]")
 
 
+@lru_cache(maxsize=10_000)
+def _names(kind: str, names: str) -> bool:
+    """Whether one of the names in a class, id or role stands for furniture of this kind."""
+    whole = re.compile(rf"(?:(?:{_PLACES})[_-]+)*(?:{kind})(?:[_-]+(?:{_FURNITURE}|{_PLACES}))*", re.IGNORECASE)
+    return any(whole.fullmatch(name) for name in names.split())
+
+
 class Element(NamedTuple):
+    """``covers`` are the numbers of the elements around it, and its own, that hide it unless they hold the article."""
+
     tag: str
     path: str
     hidden: bool
+    covers: tuple[int, ...]
     in_article: bool
     number: int
 
@@ -61,16 +78,22 @@ class Block(NamedTuple):
     path: str
     region: int
     in_article: bool
+    covers: tuple[int, ...]
     text: str
     linked: int
 
+    @property
+    def size(self) -> int:
+        """Characters outside links."""
+        return max(0, len(self.text) - self.linked)
+
 
 class PageReader(HTMLParser):
     """Collects the visible text blocks of a page with their tag paths."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open = [Element("", "", False, False, 0)]
+        self.open = [Element("", "", False, (), False, 0)]
         self.elements = 0
         self.blocks: list[Block] = []
         self.pieces: list[str] = []
@@ -81,7 +104,7 @@ class PageReader(HTMLParser):
             at = next(e for e in reversed(self.open) if e.tag in _BLOCK or not e.tag)
             around = next((e for e in self.open if e.tag in _ARTICLE), None) or next(
                 (e for e in reversed(self.open) if e.tag in _REGION), self.open[0])
-            self.blocks.append(Block(at.path, around.number, at.in_article, text, self.linked))
+            self.blocks.append(Block(at.path, around.number, at.in_article, at.covers, text, self.linked))
         self.pieces, self.linked = [], 0
 
     def close_until(self, depth: int) -> None:
@@ -109,13 +132,17 @@ class PageReader(HTMLParser):
         if tag in _VOID:
             return
         above = self.open[-1]
-        names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
+        # Ids of headings and of sections of a text are made from its words.
+        named = ("class", "role") if above.in_article or tag in _HEADINGS or tag == "section" else ("class", "role", "id")
+        names = "" if tag in ("html", "body", *_ARTICLE) else " ".join(v or "" for k, v in attrs if k in named)
+        furniture = tag == "form" or bool(names) and _names(_FURNITURE, names)
         hidden = (above.hidden or tag in _HIDDEN or tag == "header" and not above.in_article
                   or any(k == "hidden" for k, _ in attrs)
-                  or bool(names) and tag not in ("html", "body", *_ARTICLE) and bool(_FURNITURE.search(names)))
+                  or furniture and (tag not in _BLOCK or _names(_THREADS, names)))
         path = f"{above.path}/{tag}" if tag in _BLOCK else above.path
         self.elements += 1
-        self.open.append(Element(tag, path, hidden, above.in_article or tag in _ARTICLE, self.elements))
+        covers = (*above.covers, self.elements) if furniture else above.covers
+        self.open.append(Element(tag, path, hidden, covers, above.in_article or tag in _ARTICLE, self.elements))
 
     def handle_endtag(self, tag: str) -> None:
         for depth in range(len(self.open) - 1, 0, -1):
@@ -140,14 +167,29 @@ def read_blocks(html: str) -> list[Block]:
     return reader.blocks
 
 
+def _without_furniture(blocks: list[Block]) -> list[Block]:
+    """Blocks whose covers all hold the page's only marked article, or several blocks with most of its text."""
+    sizes, counts = Counter(), Counter()
+    for b in blocks:
+        for cover in b.covers:
+            sizes[cover] += b.size
+            counts[cover] += 1
+    whole = sum(b.size for b in blocks)
+    opened = {cover for cover, size in sizes.items() if 2 * size > whole and counts[cover] > 1}
+    marked = [b for b in blocks if b.in_article]
+    if len({b.region for b in marked}) == 1:
+        opened.update(cover for b in marked for cover in b.covers if cover < b.region)  # numbers grow inwards
+    return [b for b in blocks if opened.issuperset(b.covers)]
+
+
 def main_text(html: str | None) -> str:
     """The page's article: its blocks in page order, one on each line."""
-    blocks = read_blocks(html or "")
+    blocks = _without_furniture(read_blocks(html or ""))
     sums: dict[str, list[float]] = defaultdict(lambda: [0.0, 0.0, 0.0])
     for b in blocks:
         total = sums[b.path]
         total[0] += 1
-        total[1] += max(0, len(b.text) - b.linked) * (ARTICLE_WEIGHT if b.in_article else 1.0)
+        total[1] += b.size * (ARTICLE_WEIGHT if b.in_article else 1.0)
         total[2] += len(_PUNCTUATION.findall(b.text))
     fused = {path: (length / n) * (1 + marks / n) for path, (n, length, marks) in sums.items()}
     best: dict[int, float] = defaultdict(float)

@@ -27,6 +27,21 @@ def test_plain_divs():
     assert text.startswith("Head\nSentence 0") and text.count("\n") == 5
 
 
+def test_wrapped_article():
+    """Names and forms around the article, or ids made from its headings, do not hide it."""
+    long = "".join(f"<p>Sentence {i}, with some words, goes on and on until it ends.</p>" for i in range(5))
+    inner = f'<h1>Head</h1>{long}<h2 id="related-work">Related work</h2><section id="navigation-systems"><p>Maps, and more.</p></section>'
+    side = '<div class="sidebar"><p>Read this, too.</p></div><form><label>Search</label></form><nav>Menu</nav>'
+    want = main_text(f"<body><article>{inner}</article>")
+    assert want.startswith("Head\nSentence 0") and want.endswith("ends.\nRelated work\nMaps, and more.")
+    for start, end in (('<div class="layout has-sidebar">', "</div>"), ("<form id=page>", "</form>"), ('<div class="widget">', "</div>")):
+        assert main_text(f"<body>{start}{side}<article>{inner}</article>{end}<div>Imprint</div>") == want
+        assert main_text(f"<body>{start}{side}<div><h1>Head</h1>{long}</div>{end}").count("\n") == 5
+    thread = f'<div class="comments-area">{long * 3}</div>'
+    assert main_text(f"<body><div><h1>Head</h1>{long}</div>{thread}").count("\n") == 5
+    assert main_text('<div class="ad">Buy this, now.</div><form><label>Name</label></form>') == ""
+
+
 def test_real_pages_equal_their_articles(spark, sf01):
     """The test pages mark their article; a plain cut of it must give the same text."""
     rows = page_text_report(spark, sf01).join(
