@@ -4,7 +4,8 @@ A page's text blocks are grouped by their path of tags from the root.  Paths
 of an article's body hold long blocks with much punctuation, those of menus and
 notices short ones with little.  Both ratios are multiplied, smoothed over the
 paths of the same region of the page, and cut at a share of the best path's
-score.  Elements that are or name themselves page furniture take no part, unless
+score.  What stands between the title and the end of the body stays with it.
+Elements that are or name themselves page furniture take no part, unless
 they turn out to be wrapped around the article.
 """
 
@@ -15,6 +16,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
+from itertools import takewhile
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -75,10 +77,13 @@ class Element(NamedTuple):
 
 
 class Block(NamedTuple):
+    """``inside`` are the numbers of the regions around it, without the page's body."""
+
     path: str
     region: int
     in_article: bool
     covers: tuple[int, ...]
+    inside: tuple[int, ...]
     text: str
     linked: int
 
@@ -87,6 +92,11 @@ class Block(NamedTuple):
         """Characters outside links."""
         return max(0, len(self.text) - self.linked)
 
+    @property
+    def heading(self) -> str:
+        tag = self.path.rpartition("/")[2]
+        return tag if tag in _HEADINGS else ""
+
 
 class PageReader(HTMLParser):
     """Collects the visible text blocks of a page with their tag paths."""
@@ -104,7 +114,8 @@ class PageReader(HTMLParser):
             at = next(e for e in reversed(self.open) if e.tag in _BLOCK or not e.tag)
             around = next((e for e in self.open if e.tag in _ARTICLE), None) or next(
                 (e for e in reversed(self.open) if e.tag in _REGION), self.open[0])
-            self.blocks.append(Block(at.path, around.number, at.in_article, at.covers, text, self.linked))
+            inside = tuple(e.number for e in self.open if e.tag in _REGION and e.tag != "body")
+            self.blocks.append(Block(at.path, around.number, at.in_article, at.covers, inside, text, self.linked))
         self.pieces, self.linked = [], 0
 
     def close_until(self, depth: int) -> None:
@@ -182,6 +193,35 @@ def _without_furniture(blocks: list[Block]) -> list[Block]:
     return [b for b in blocks if opened.issuperset(b.covers)]
 
 
+def _with_surroundings(blocks: list[Block], body: list[int]) -> list[int]:
+    """Add to the places of an unmarked article's body its title and the short blocks that belong to it.
+
+    The title is the last first-level heading before a body without one, or
+    else the nearest heading.  Blocks between the title and the body's end stay
+    unless they are mostly links; after it, sentences in the element that holds
+    both.
+    """
+    if not body or any(blocks[i].in_article for i in body):
+        return body
+    start, end = body[0], body[-1]
+    if not any(blocks[i].heading == "h1" for i in body):
+        above = [i for i in range(start) if blocks[i].heading]
+        first_level = [i for i in above if blocks[i].heading == "h1"]
+        if first_level or above and not blocks[start].heading:
+            start = (first_level or above)[-1]
+    levels = zip(*(blocks[i].inside for i in (start, *body)))
+    shared = tuple(level[0] for level in takewhile(lambda level: len(set(level)) == 1, levels))
+    taken = {start, *body}
+    if len(shared) > 1 and not any(blocks[i].heading for i in taken):  # no title: all that is next to the body
+        shared = shared[:-1]
+        start = next(i for i, b in enumerate(blocks) if b.inside[:len(shared)] == shared)
+    for i in range(start, len(blocks)):
+        b = blocks[i]
+        if 2 * b.size > len(b.text) and (i < end or shared and b.inside[:len(shared)] == shared and b.text[-1] in ".!?…。！？"):
+            taken.add(i)
+    return sorted(taken)
+
+
 def main_text(html: str | None) -> str:
     """The page's article: its blocks in page order, one on each line."""
     blocks = _without_furniture(read_blocks(html or ""))
@@ -196,7 +236,8 @@ def main_text(html: str | None) -> str:
     for b in blocks:
         best[b.region] = max(best[b.region], fused[b.path])
     least = THRESHOLD * max(fused.values(), default=0.0)
-    return "\n".join(b.text for b in blocks if max(fused[b.path], SMOOTHING * best[b.region]) >= least)
+    body = [i for i, b in enumerate(blocks) if max(fused[b.path], SMOOTHING * best[b.region]) >= least]
+    return "\n".join(blocks[i].text for i in _with_surroundings(blocks, body))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

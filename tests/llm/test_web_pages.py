@@ -27,6 +27,18 @@ def test_plain_divs():
     assert text.startswith("Head\nSentence 0") and text.count("\n") == 5
 
 
+def test_title_and_short_blocks_in_divs_of_their_own():
+    long = "".join(f"<p>Sentence {i}, with some words, goes on and on, and on, until at last it comes to its end.</p>" for i in range(5))
+    menu = "<div><a href=x>Link one</a></div><div><a href=y>Link two</a></div>"
+    for title in ("<h1>Title</h1>", "<div><h1>Title</h1></div>", "<div><h1><a href=x>Title</a></h1></div>", "<div><h2>Title</h2></div>"):
+        for start, end in (("<div>", "</div>"), ("", "")):
+            page = f"<body><div>{menu}</div>{start}{title}<div>In short</div>{menu}<div>{long}</div>{end}<div>Imprint</div>"
+            lines = main_text(page).split("\n")
+            assert lines[:2] == ["Title", "In short"] and len(lines) == 7 and lines[2].startswith("Sentence 0"), page
+    lines = main_text(f"<body><div><h1>Title</h1><div>{long}</div><p>The end.</p></div><div>Imprint</div>").split("\n")
+    assert lines[0] == "Title" and lines[-1] == "The end." and len(lines) == 7
+
+
 def test_wrapped_article():
     """Names and forms around the article, or ids made from its headings, do not hide it."""
     long = "".join(f"<p>Sentence {i}, with some words, goes on and on until it ends.</p>" for i in range(5))
