@@ -7,7 +7,9 @@ that is how often a document is taken, are then fitted so that the expected
 tokens of each source match the targets while rates stay near 1.
 
 Documents with the same source and features share their rate, so the fit runs
-over one row for each such cell.  All steps are DataFrame operations.
+over one row for each such cell.  What the table says depends on the features
+alone, so it has one row for each kind of text and source.  All steps are
+DataFrame operations, and nothing is collected for each source.
 """
 
 from __future__ import annotations
@@ -22,13 +24,16 @@ from orderhouse.sources.tables import read_table
 TRUST = 0.8
 # Without targets, sources weigh as their tokens to this power, which evens them out.
 EVENING = 0.7
-MAX_SOURCES = 1000
 BROADCAST_CELLS = 100_000
+# Tables of the fit up to this size stay in one task, which saves their shuffles.
+TASK_ROWS = 500_000
 
 STEPS = 60
-TOLERANCE = 1e-4
+# By how much of its own tokens a source may miss its target.
+TOLERANCE = 1e-3
 
-FEATURES = ("f_length", "f_word", "f_marks", "f_foreign")
+# Binned features and how many bins each has.
+FEATURES = {"f_length": 9, "f_word": 13, "f_marks": 6, "f_foreign": 6}
 
 
 def _bin(x: Column, width: float, most: int) -> Column:
@@ -50,64 +55,68 @@ def _described(documents: DataFrame) -> DataFrame:
     ).withColumn("cell", F.xxhash64("source", *FEATURES))
 
 
-def _numbers(values: list[float]) -> Column:
-    return F.array(*map(F.lit, values)).cast("array<double>")
+def _in_tasks(table: DataFrame, rows: int) -> DataFrame:
+    return table.coalesce(1) if rows <= TASK_ROWS else table.repartition(-(-rows // TASK_ROWS))
 
 
-def _dot(a: Column, b: Column) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
+def _sources(cells: DataFrame) -> DataFrame:
+    """Documents and tokens of each recorded source, and its documents in every bin of each feature."""
+    bins = [F.array(*(F.sum(F.when(F.col(f) == i, F.col("documents")).otherwise(0)) for i in range(n))).alias(f"n_{f}")
+            for f, n in FEATURES.items()]
+    return cells.where("source is not null").groupBy("source").agg(
+        F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"), *bins)
 
 
-def _log_shares(counts: Column, names: Column, sizes: list[int]) -> Column:
-    """The logarithm of the smoothed share of each source's documents that a map counts."""
-    seen = F.transform(names, lambda s: F.coalesce(F.try_element_at(counts, s), F.lit(0)) + 1.0)
-    return F.zip_with(seen, _numbers(sizes), lambda a, n: F.log(a / (n + 20.0)))
+def _members(cells: DataFrame, sources: DataFrame, n_sources: int) -> DataFrame:
+    """``kind, source, share``: the probability of every source for each kind of text."""
+    kinds = stored(cells.select("kind", *FEATURES).distinct())
+    rows = kinds.count() * n_sources
+    odds = F.col("documents").cast("double")
+    for f in FEATURES:
+        odds = odds * (F.get(f"n_{f}", f) + 1.0) / (F.col("documents") + 20.0)
+    pairs = stored(_in_tasks(sources, rows).crossJoin(F.broadcast(kinds)).select("kind", "source", odds.alias("odds")))
+    pairs = pairs.coalesce(1) if rows <= TASK_ROWS else pairs
+    whole = pairs.groupBy("kind").agg(F.sum("odds").alias("all"))
+    members = stored(pairs.join(whole, "kind").select("kind", "source", (F.col("odds") / F.col("all")).alias("share")))
+    return members.coalesce(1) if rows <= TASK_ROWS else members
 
 
-def _with_membership(cells: DataFrame, sources: list[str], sizes: list[int]) -> DataFrame:
-    """Add to each cell the probability of every source, in the order of ``sources``."""
-    names = F.array(*map(F.lit, sources))
-    logs = F.transform(_numbers(sizes), lambda n: F.log(n))
-    rows = cells
-    for feature in FEATURES:
-        counts = rows.where("source is not null").groupBy(feature, "source").agg(F.sum("documents").alias("n"))
-        table = counts.groupBy(feature).agg(F.map_from_entries(F.collect_list(F.struct("source", "n"))).alias(f"n_{feature}"))
-        cells = cells.join(table, feature, "left")
-        logs = F.zip_with(logs, _log_shares(F.col(f"n_{feature}"), names, sizes), lambda a, b: a + b)
-    cells = cells.withColumn("logs", logs)
-    odds = F.transform("logs", lambda x: F.exp(x - F.array_max("logs")))
-    cells = cells.withColumn("odds", odds).withColumn("all", F.aggregate("odds", F.lit(0.0), lambda a, x: a + x))
-    recorded = F.transform(names, lambda s: F.when(s == F.col("source"), 1.0).otherwise(0.0))
+def _rated(cells: DataFrame, members: DataFrame, prices: DataFrame) -> DataFrame:
+    """Add to each cell its rate, 1 less the prices of what it holds, cut at 0, and how far its source is believed."""
+    prices = prices.select("source", "price")
+    kinds = members.join(prices, "source").groupBy("kind").agg(F.sum(F.col("share") * F.col("price")).alias("read"))
     trust = F.when(F.col("source").isNull(), 0.0).otherwise(TRUST)
-    member = F.zip_with(recorded, F.transform("odds", lambda x: x / F.col("all")), lambda r, p: trust * r + (1 - trust) * p)
-    return cells.select("cell", "tokens", member.alias("member"))
+    cost = F.col("trust") * F.coalesce("price", F.lit(0.0)) + (1 - F.col("trust")) * F.col("read")
+    return cells.withColumn("trust", trust).join(kinds, "kind").join(prices, "source", "left").withColumn(
+        "rate", F.greatest(F.lit(0.0), 1.0 - cost))
 
 
-def _expected(cells: DataFrame, weight: Column, n: int) -> list[float]:
-    """The sum of ``weight`` times membership over all cells, for each source."""
-    rows = cells.select(F.posexplode(F.transform("member", lambda m: m * weight)).alias("at", "x")).groupBy("at").agg(F.sum("x").alias("x"))
-    found = dict(map(tuple, rows.collect()))
-    return [found.get(i, 0.0) for i in range(n)]
+def _with_expected(cells: DataFrame, members: DataFrame, prices: DataFrame) -> DataFrame:
+    """Add to ``prices`` the tokens to expect of each source."""
+    rated, taken = _rated(cells, members, prices), F.col("tokens") * F.col("rate")
+    recorded = rated.where("source is not null").groupBy("source").agg(F.sum(F.col("trust") * taken).alias("recorded"))
+    kinds = rated.groupBy("kind").agg(F.sum((1 - F.col("trust")) * taken).alias("taken"))
+    read = members.join(kinds, "kind").groupBy("source").agg(F.sum(F.col("share") * F.col("taken")).alias("read"))
+    return prices.join(recorded, "source").join(read, "source").withColumn(
+        "expected", F.col("recorded") + F.col("read")).drop("recorded", "read")
 
 
-def fit_rates(cells: DataFrame, targets: list[float]) -> DataFrame:
-    """``cell, rate``: nonnegative rates near 1 whose expected tokens for each source are ``targets``.
+def fit_rates(cells: DataFrame, members: DataFrame, targets: DataFrame) -> DataFrame:
+    """``cell, rate``: nonnegative rates near 1 whose expected tokens for each ``source`` are its ``target``.
 
     Projected-gradient least squares: the residuals of all steps add up in one
     price for each source, and a rate is 1 less the prices of what the cell
-    holds, cut at 0.  A step is one aggregation and keeps no state on executors.
+    holds, cut at 0.  A step is a few aggregations and keeps no state on executors.
     """
-    tokens, prices = F.col("tokens").cast("double"), [0.0] * len(targets)
-    squares = cells.select(F.posexplode(F.transform("member", lambda m: m * tokens)).alias("at", "x"), "member")
-    scale = dict(map(tuple, squares.groupBy("at").agg(F.sum("x").alias("x")).collect()))
+    missed = F.col("expected") - F.col("target")
+    # Without prices every rate is 1, and a source's expected tokens are all that it can lose.
+    prices = stored(_with_expected(cells, members, targets.withColumn("price", F.lit(0.0))).withColumn("scale", F.greatest("expected", F.lit(1e-9))))
     for _ in range(STEPS):
-        rate = F.greatest(F.lit(0.0), 1.0 - _dot(F.col("member"), _numbers(prices)))
-        missed = [a - b for a, b in zip(_expected(cells, tokens * rate, len(targets)), targets)]
-        if max(map(abs, missed)) <= TOLERANCE * sum(targets):
+        if prices.agg(F.max(F.abs(missed) / F.col("scale"))).first()[0] <= TOLERANCE:
             break
-        prices = [p + m / max(scale[i], 1e-9) for i, (p, m) in enumerate(zip(prices, missed))]
-    rate = F.greatest(F.lit(0.0), 1.0 - _dot(F.col("member"), _numbers(prices)))
-    return cells.select("cell", rate.alias("rate"))
+        moved = prices.select("source", "target", "scale", (F.col("price") + missed / F.col("scale")).alias("price"))
+        prices = stored(_with_expected(cells, members, moved))
+    return _rated(cells, members, prices).select("cell", "rate")
 
 
 def with_rates(documents: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
@@ -122,16 +131,21 @@ def with_rates(documents: DataFrame, weights: dict[str, float] | None = None) ->
     1.  Null and empty texts have no tokens and take the rate of their cell.
     """
     described = _described(documents)
-    cells = stored(described.groupBy("cell", "source", *FEATURES).agg(F.sum("tokens").alias("tokens"), F.count("*").alias("documents")))
-    known = cells.where("source is not null").groupBy("source").agg(F.sum("documents"), F.sum("tokens")).orderBy("source")
-    known = known.limit(MAX_SOURCES + 1).collect()
-    if len(known) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources: group them before mixing")
-    if sum(r[2] for r in known):
-        members = stored(_with_membership(cells, [r[0] for r in known], [r[1] for r in known]))
-        wanted = [(weights.get(r[0], 0.0) if weights else r[2] ** EVENING) for r in known]
-        whole = float(cells.agg(F.sum("tokens")).first()[0])
-        rates = stored(fit_rates(members, [whole * w / sum(wanted) for w in wanted]))
+    cells = stored(described.groupBy("cell", "source", *FEATURES).agg(
+        F.sum("tokens").alias("tokens"), F.count("*").alias("documents")).withColumn("kind", F.xxhash64(*FEATURES)))
+    cells = cells.coalesce(1) if cells.count() <= TASK_ROWS else cells
+    sources = stored(_sources(cells))
+    if weights:
+        given = documents.sparkSession.createDataFrame(list(weights.items()), "source string, weight double")
+        wanted = sources.join(given, "source", "left").select("source", F.coalesce("weight", F.lit(0.0)).alias("weight"))
+    else:
+        wanted = sources.select("source", F.pow("tokens", F.lit(EVENING)).alias("weight"))
+    n_sources, known = sources.agg(F.count("*"), F.sum("tokens")).first()
+    if known:
+        whole = cells.agg(F.sum("tokens")).first()[0] / wanted.agg(F.sum("weight")).first()[0]
+        targets = wanted.select("source", (F.col("weight") * whole).alias("target"))
+        targets = targets.coalesce(1) if n_sources <= TASK_ROWS else targets
+        rates = stored(fit_rates(cells, _members(cells, sources, n_sources), targets))
     else:
         rates = cells.select("cell", F.lit(1.0).alias("rate"))
     # One short row for each cell: broadcast while they are few, which the count shows.

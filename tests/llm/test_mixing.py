@@ -20,6 +20,15 @@ def test_rates_meet_targets(spark, sf001):
     assert abs(taken["a"] - taken["b"]) < 0.5 * abs(given["a"] - given["b"])
 
 
+def test_many_sources(spark):
+    """Each web site may be a source; every second one is twice as long and loses to the others."""
+    docs = spark.range(6000).selectExpr("id doc_id", "repeat('some words ', int(20 + 20 * (id % 2))) text", "concat('site', id % 1500) source")
+    rows = with_rates(docs).groupBy("source").agg({"tokens": "max", "rate": "avg", "*": "count"}).collect()
+    assert len(rows) == 1500 and {r["count(1)"] for r in rows} == {4}
+    short, long = ({round(r["avg(rate)"], 6) for r in rows if r["max(tokens)"] == n} for n in (40, 80))
+    assert len(short) == len(long) == 1 and min(short) > 1 > max(long) > 0
+
+
 def test_no_python_on_executors(spark, sf001):
     plan = mixing_report(spark, sf001)._jdf.queryExecution().toString()
     assert not any(word in plan for word in ("Python", "Arrow", "Pandas"))
