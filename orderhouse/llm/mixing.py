@@ -14,12 +14,16 @@ DataFrame operations, and nothing is collected for each source.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderhouse.llm.stored import stored
 from orderhouse.sources.tables import read_table
 
+logger = logging.getLogger(__name__)
+
 # How far a recorded source is believed; the rest of the membership follows the classifier.
 TRUST = 0.8
 # Without targets, sources weigh as their tokens to this power, which evens them out.
@@ -28,7 +32,8 @@ BROADCAST_CELLS = 100_000
 # Tables of the fit up to this size stay in one task, which saves their shuffles.
 TASK_ROWS = 500_000
 
-STEPS = 60
+# The fit ends when so many steps together bring the largest miss down by less than a hundredth.
+PATIENCE = 15
 # By how much of its own tokens a source may miss its target.
 TOLERANCE = 1e-3
 
@@ -106,17 +111,32 @@ def fit_rates(cells: DataFrame, members: DataFrame, targets: DataFrame) -> DataF
 
     Projected-gradient least squares: the residuals of all steps add up in one
     price for each source, and a rate is 1 less the prices of what the cell
-    holds, cut at 0.  A step is a few aggregations and keeps no state on executors.
+    holds, cut at 0.  Steps carry momentum and go on until all targets are met or
+    come no nearer; those missed are logged.  A step is a few aggregations and
+    keeps no state on executors.
     """
     missed = F.col("expected") - F.col("target")
     # Without prices every rate is 1, and a source's expected tokens are all that it can lose.
     prices = stored(_with_expected(cells, members, targets.withColumn("price", F.lit(0.0))).withColumn("scale", F.greatest("expected", F.lit(1e-9))))
-    for _ in range(STEPS):
-        if prices.agg(F.max(F.abs(missed) / F.col("scale"))).first()[0] <= TOLERANCE:
+    off = F.abs(missed) / F.col("scale")
+    prices, best, least, mark, idle, run = prices.withColumn("last", F.lit(0.0)), prices, float("inf"), float("inf"), 0, 0
+    while True:
+        most = prices.agg(F.max(off)).first()[0]
+        mark, idle = (most, 0) if most < 0.99 * mark else (mark, idle + 1)
+        run = run + 1 if most < 2 * least else 0  # start anew where the momentum led away
+        if most < least:
+            best, least = prices, most
+        if least <= TOLERANCE or idle == PATIENCE:
             break
-        moved = prices.select("source", "target", "scale", (F.col("price") + missed / F.col("scale")).alias("price"))
+        step = F.col("price") + missed / F.col("scale")
+        moved = prices.select("source", "target", "scale", step.alias("last"),
+                              (step + (step - F.col("last")) * (run / (run + 3))).alias("price"))
         prices = stored(_with_expected(cells, members, moved))
-    return _rated(cells, members, prices).select("cell", "rate")
+    if least > TOLERANCE:
+        late = best.where(off > TOLERANCE)
+        worst = late.orderBy(off.desc()).select("source", "target", "expected").limit(10).collect()
+        logger.warning("%d sources miss their targets, most of all %s", late.count(), [tuple(r) for r in worst])
+    return _rated(cells, members, best).select("cell", "rate")
 
 
 def with_rates(documents: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:

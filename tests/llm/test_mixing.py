@@ -29,6 +29,13 @@ def test_many_sources(spark):
     assert len(short) == len(long) == 1 and min(short) > 1 > max(long) > 0
 
 
+def test_missed_targets_are_reported(spark, caplog):
+    """Sources that read alike always hold a part of each other, so one alone cannot be had."""
+    docs = spark.range(40).selectExpr("id doc_id", "'some words' text", "if(id % 2 = 0, 'a', 'b') source")
+    with_rates(docs, {"a": 1.0})
+    assert "miss their targets" in caplog.text and "'b'" in caplog.text
+
+
 def test_no_python_on_executors(spark, sf001):
     plan = mixing_report(spark, sf001)._jdf.queryExecution().toString()
     assert not any(word in plan for word in ("Python", "Arrow", "Pandas"))
