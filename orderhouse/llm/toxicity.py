@@ -266,15 +266,15 @@ def fit_on_labels(documents: DataFrame, labels: DataFrame, rows: int = FIT_ROWS)
     of_key = F.col("toxic0") + F.col("toxic1")
     by_chance = (of_key + F.col("clean0") + F.col("clean1")) * (toxic / max(toxic + clean, 1))
     toxic_roots = seen.where(of_key > 1 + by_chance + CAUTION * F.sqrt(by_chance)).select("root").distinct()
-    table = seen.join(toxic_roots, "root", "left_semi").toPandas().to_records(index=False)
+    table = seen.join(toxic_roots, "root", "left_semi").toArrow()
 
     def lexicon(halves: tuple[int, ...]) -> Lexicon:
         of = np.zeros(len(table), [*((c, np.uint64) for c in ("level", "root", "parent", "key")), ("toxic", float), ("clean", float)])
         for column in ("level", "root", "parent", "key"):
-            of[column] = table[column].astype(np.uint64)
+            of[column] = table[column].to_numpy().view(np.uint64)
         for h in halves:
-            of["toxic"] += table[f"toxic{h}"]
-            of["clean"] += table[f"clean{h}"]
+            of["toxic"] += table[f"toxic{h}"].to_numpy()
+            of["clean"] += table[f"clean{h}"].to_numpy()
         return log_odds(of, *(sum(sizes.get((h, label), 0) for h in halves) for label in (1, 0)))
 
     other = [lexicon((1,)), lexicon((0,))]
