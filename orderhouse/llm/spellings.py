@@ -23,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderhouse.llm.prefilter import may_match
 from orderhouse.llm.stored import stored
 from orderhouse.llm.texts import byte_hashes, mix
 from orderhouse.sources.tables import read_table
@@ -42,7 +43,9 @@ NODE_BITS = 1 << 26
 
 
 def ascii_lower(column: Column) -> Column:
-    return F.translate(column, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    """Lower-case A to Z only."""
+    letter_by_letter = F.translate(column, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return F.when(F.octet_length(column) == F.char_length(column), F.lower(column)).otherwise(letter_by_letter)
 
 
 def misspelt(run: Column, doc_id: Column) -> Column:
@@ -107,10 +110,10 @@ def _node_bits(words: DataFrame) -> np.ndarray:
 
 
 def _paths(words: DataFrame) -> DataFrame:
-    """``word, n, backward, depth, node, next_depth, next_node``: each word's way through both tries.
+    """``word, n, backward, depth, next_depth, node, next_node``: each word's way through both tries.
 
-    ``word`` is reversed in the second trie.  The last node of each way has no
-    next one.
+    ``word`` is reversed in the second trie.  Where a word ends at a node that
+    others go on from, there is no next one; other ends have no row.
     """
     bits = _node_bits(words)
 
@@ -120,14 +123,15 @@ def _paths(words: DataFrame) -> DataFrame:
                 place = node & np.uint64(NODE_BITS - 1)
                 branches = (bits[place >> np.uint64(6)] >> (place & np.uint64(63)).astype(np.int64)) & 1
                 kept = np.flatnonzero((branches == 1) | (following == 0))
-                row, depth, node, last = row[kept], depth[kept], node[kept].view(np.int64), following[kept] == 0
-                yield pa.RecordBatch.from_arrays([
-                    *(c.take(pa.array(row)) for c in batch.columns), pa.array(backward[kept]), pa.array(depth.astype(np.int32)),
-                    pa.array(node), pa.array(np.roll(depth, -1).astype(np.int32), mask=last), pa.array(np.roll(node, -1), mask=last)],
-                    names=["word", "n", "backward", "depth", "node", "next_depth", "next_node"])
+                last = following[kept] == 0
+                columns = [*(c.take(pa.array(row[kept])) for c in batch.columns), pa.array(backward[kept])]
+                for values in (depth[kept].astype(np.int32), node[kept].view(np.int64)):
+                    columns += [pa.array(values), pa.array(np.roll(values, -1), mask=last)]
+                ways = pa.RecordBatch.from_arrays(columns, names=["word", "n", "backward", "depth", "next_depth", "node", "next_node"])
+                yield ways.filter(pa.array(branches[kept] == 1))
 
     found = words.select("word", "n").mapInArrow(
-        paths, "word string, n long, backward boolean, depth int, node long, next_depth int, next_node long")
+        paths, "word string, n long, backward boolean, depth int, next_depth int, node long, next_node long")
     return found.withColumn("word", F.when(F.col("backward"), F.reverse("word")).otherwise(F.col("word")))
 
 
@@ -162,6 +166,10 @@ def near_words(words: DataFrame) -> DataFrame:
     frontier = own.join(edges, "node").where(parted & (replaced | inserted)).select(
         "word", "n", "backward", F.explode(edits).alias("near"), (depth + F.char_length(label)).alias("depth"), F.col("child").alias("node"))
 
+    # Most spellings are no word at all, which a small filter on the whole spelling tells before any node is looked up.
+    spelt = F.when(F.col("backward"), F.reverse("near")).otherwise(F.col("near"))
+    frontier = may_match(frontier.withColumn("spelt", spelt), words.select(F.col("word").alias("spelt")), "spelt").drop("spelt")
+
     ended = F.col("depth") == F.char_length("near")
     found = []
     while True:
