@@ -62,7 +62,8 @@ def count_words(documents: DataFrame, change: Callable[[Column, Column], Column]
     ``change`` may alter each run, given it and the document's id, before it is
     counted.
     """
-    runs = documents.select("doc_id", F.explode(F.regexp_extract_all("text", F.lit(f"[{LETTERS}]{{{MIN_LENGTH},}}"), F.lit(0))).alias("run"))
+    pattern = F.lit(f"(?<![{LETTERS}])[{LETTERS}]{{{MIN_LENGTH},}}")
+    runs = documents.select("doc_id", F.explode(F.regexp_extract_all("text", pattern, F.lit(0))).alias("run"))
     runs = runs.select("doc_id", ascii_lower(F.col("run")).alias("run"))
     word = change(F.col("run"), F.col("doc_id")) if change else F.col("run")
     return (runs.select(word.alias("word")).groupBy("word").agg(F.count("*").alias("n"))
@@ -146,25 +147,25 @@ def near_words(words: DataFrame) -> DataFrame:
     letters up to U+00FF and at least two of them.
     """
     paths = stored(_paths(words))
-    edges = paths.where("next_node is not null").select(
-        "node", F.substring("word", F.col("depth") + 1, F.col("next_depth") - F.col("depth")).alias("label"),
-        F.col("next_node").alias("child")).distinct()
-    edges = stored(edges)
+    label = F.substring("word", F.col("depth") + 1, F.col("next_depth") - F.col("depth"))
+    edges = stored(paths.where("next_node is not null").select("node", label.alias("label"), F.col("next_node").alias("child")).distinct())
 
-    size = F.char_length("word")
+    # A letter is put between head and rest, where it replaces the skipped one if there is one.
+    depth, size = F.col("depth"), F.char_length("word")
     middle = F.when(F.col("backward"), size - F.floor(size / 2)).otherwise(F.floor(size / 2))
-    own = paths.where(F.col("depth") >= middle).select("word", "n", "backward", "depth", "node")
-    # The word's next letters must follow after the edge's first letter, which replaces one of them or is put before them.
-    label, depth = F.col("label"), F.col("depth")
-    tail = F.substring("label", F.lit(2), F.lit(2**31 - 1))
-    parted = F.substring("word", depth + 1, F.lit(1)) != F.substring("label", F.lit(1), F.lit(1))
-    replaced = (depth < size) & F.startswith(_rest("word", depth + 1), tail)
-    inserted = F.startswith(_rest("word", depth), tail)
-    start = F.concat(F.substring("word", F.lit(1), depth), F.substring("label", F.lit(1), F.lit(1)))
-    edits = F.filter(F.array(F.when(replaced, F.concat(start, _rest("word", depth + 1))),
-                             F.when(inserted, F.concat(start, _rest("word", depth)))), lambda x: x.isNotNull())
-    frontier = own.join(edges, "node").where(parted & (replaced | inserted)).select(
-        "word", "n", "backward", F.explode(edits).alias("near"), (depth + F.char_length(label)).alias("depth"), F.col("child").alias("node"))
+    following = F.when(depth < size, F.substring("word", depth + 1, F.lit(1)))
+    edits = F.array(F.struct(F.lit("").alias("skipped"), _rest("word", depth).alias("rest")),
+                    F.struct(following.alias("skipped"), _rest("word", depth + 1).alias("rest")))
+    own = paths.where(depth >= middle).select(
+        "n", "backward", "node", "depth", F.substring("word", F.lit(1), depth).alias("head"), F.inline(edits))
+    letters = edges.select("node", "child", F.char_length("label").alias("size"), F.substring("label", F.lit(1), F.lit(1)).alias("letter"),
+                           _rest("label", F.lit(1)).alias("tail"))
+    # Of two words that differ in a letter, the one with the lesser letter looks for the other.
+    parted = F.when(F.col("skipped") == "", F.substring("rest", F.lit(1), F.lit(1)) != F.col("letter")).otherwise(
+        F.col("skipped") < F.col("letter"))
+    frontier = own.join(letters, "node").where(parted & F.startswith("rest", "tail")).select(
+        F.concat("head", "skipped", "rest").alias("word"), "n", "backward", F.concat("head", "letter", "rest").alias("near"),
+        (depth + F.col("size")).alias("depth"), F.col("child").alias("node"))
 
     # Most spellings are no word at all, which a small filter on the whole spelling tells before any node is looked up.
     spelt = F.when(F.col("backward"), F.reverse("near")).otherwise(F.col("near"))
@@ -178,8 +179,9 @@ def near_words(words: DataFrame) -> DataFrame:
         going = frontier.where(~ended)
         if going.isEmpty():
             break
-        frontier = going.join(edges, "node").where(F.substring("near", depth + 1, F.char_length(label)) == label).select(
-            "word", "n", "backward", "near", (depth + F.char_length(label)).alias("depth"), F.col("child").alias("node"))
+        size_of_label = F.char_length("label")
+        frontier = going.join(edges, "node").where(F.substring("near", depth + 1, size_of_label) == F.col("label")).select(
+            "word", "n", "backward", "near", (depth + size_of_label).alias("depth"), F.col("child").alias("node"))
 
     states = found[0]
     for more in found[1:]:
@@ -190,10 +192,8 @@ def near_words(words: DataFrame) -> DataFrame:
     half = F.floor(size / 2)
     pairs = pairs.where(~back | (F.substring("word", F.lit(1), half) != F.substring("near", F.lit(1), half)))
     pairs = pairs.drop("backward").join(words.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
-    # Insertions are found from the shorter word only.
-    turned = pairs.where(F.char_length("near") > size).select(
-        F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n"))
-    return pairs.select("word", "n", "near", "near_n").unionByName(turned)
+    turned = pairs.select(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n"))
+    return pairs.select(*turned.columns).unionByName(turned)
 
 
 def with_forms(words: DataFrame, pairs: DataFrame) -> DataFrame:
