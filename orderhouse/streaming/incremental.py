@@ -6,17 +6,19 @@ run resumes after the last committed file.
 
 Orders have no lateness bound and a re-sent order replaces its earlier
 version whenever it arrives.  Each micro-batch therefore only adds its latest
-row per key to a table of versions, and readers keep the latest row per key of
-all.  Nothing stored is ever replaced or removed: a run may stop at any moment,
-and a batch that is repeated adds versions that change nothing.  A batch costs
-its own size, however large the table has grown, and about as many rows are
-stored as were exported.
+row per key to a ``SnapshotTable``, at the cost of its own size, and a run ends
+by merging the batches into a new snapshot once there are enough of them.
+
+Deliveries and payments arrive on streams of their own, before or after their
+orders.  Both sides are kept current, and the fact takes day and store from the
+order's current version when it is read.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +27,10 @@ from pyspark.errors import AnalysisException
 
 from orderhouse.functions.moments import parse_moment
 from orderhouse.operators import cleaning
-from orderhouse.operators.dedup import latest_per_key
 from orderhouse.operators.geocode import enrich_geography
 from orderhouse.plans import warehouse as wh
+from orderhouse.plans.loads import FACT_ORDERS_SQL
+from orderhouse.streaming.snapshots import MERGE_AFTER, SnapshotTable, VersionTable
 
 log = logging.getLogger(__name__)
 
@@ -41,24 +44,6 @@ def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-class VersionTable:
-    """All versions of rows as they arrived; the latest one per key counts."""
-
-    def __init__(self, path: str, keys: Sequence[str], order_col: str):
-        self.path = path
-        self.keys = list(keys)
-        self.order_col = order_col
-
-    def add(self, batch: DataFrame) -> None:
-        """Add the latest row per key of a batch; adding it again changes nothing."""
-        latest_per_key(batch, self.keys, self.order_col).write.mode("append").parquet(self.path)
-
-    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """The latest row per key; without any batch yet, no rows of ``schema``."""
-        stored = read_or_none(spark, self.path)
-        return spark.createDataFrame([], schema) if stored is None else latest_per_key(stored, self.keys, self.order_col)
-
-
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Process everything available now in micro-batches, then stop."""
     q = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
@@ -96,25 +81,106 @@ def fact_rows(orders: DataFrame) -> DataFrame:
                           *wh.FACT_ORDER_COLUMNS[2:], VERSION)
 
 
+def take_in(spark: SparkSession, source: str, schema: StructType, table: SnapshotTable,
+            prepare: Callable[[DataFrame], DataFrame], checkpoint: str, max_files: int) -> DataFrame:
+    """Add the prepared rows of all files not yet taken in to ``table``, and return its current rows."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        table.add(prepare(batch))
+        log.info("%s: added batch %d", table.path, batch_id)
+
+    run_available(order_stream(spark, source, schema, max_files), handle, checkpoint)
+    stored = prepare(spark.createDataFrame([], schema)).schema
+    table.merge(spark, stored, MERGE_AFTER)
+    return table.read(spark, stored)
+
+
 def order_fact_stream(spark: SparkSession, source: str, schema: StructType, state: str, checkpoint: str,
                       max_files: int = 8) -> DataFrame:
     """Keep the order fact current from an export stream; returns the current fact."""
     table = VersionTable(state, ["id_order"], VERSION)
+    return take_in(spark, source, schema, table, fact_rows, checkpoint, max_files).select(*wh.FACT_ORDER_COLUMNS)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        table.add(fact_rows(batch))
-        log.info("order fact: added batch %d", batch_id)
 
-    run_available(order_stream(spark, source, schema, max_files), handle, checkpoint)
-    return table.read(spark, fact_rows(spark.createDataFrame([], schema)).schema).select(*wh.FACT_ORDER_COLUMNS)
+class Feed(NamedTuple):
+    """A folder of Parquet files that exports arrive in, and their schema."""
+
+    source: str
+    schema: StructType
+
+
+def _child_fact_stream(spark: SparkSession, orders: Feed, children: Feed, key: str, prepare: Callable[[DataFrame], DataFrame],
+                       fact: Callable[[DataFrame, DataFrame], DataFrame], state: str, checkpoint: str, max_files: int) -> DataFrame:
+    # Rows that share a key are copies, so any order among them will do.
+    rows = take_in(spark, *children, VersionTable(f"{state}/rows", [key], key), prepare, f"{checkpoint}/rows", max_files)
+    facts = order_fact_stream(spark, *orders, f"{state}/orders", f"{checkpoint}/orders", max_files)
+    return fact(rows, facts)
+
+
+def delivery_fact_stream(spark: SparkSession, orders: Feed, deliveries: Feed, state: str, checkpoint: str,
+                         max_files: int = 8) -> DataFrame:
+    """Keep the delivery fact current from exports of orders and deliveries that arrive in any order; returns it.
+
+    A delivery whose order has not arrived has no day and store -1.
+    """
+    return _child_fact_stream(spark, orders, deliveries, "delivery_id", cleaning.clean_deliveries, wh.fact_deliveries, state,
+                              checkpoint, max_files)
+
+
+def payment_fact_stream(spark: SparkSession, orders: Feed, payments: Feed, state: str, checkpoint: str,
+                        max_files: int = 8) -> DataFrame:
+    """Keep the payment fact current, as ``delivery_fact_stream`` does for deliveries."""
+    return _child_fact_stream(spark, orders, payments, "payment_id", lambda batch: batch, wh.fact_payments, state, checkpoint,
+                              max_files)
+
+
+class OrderHistory(SnapshotTable):
+    """Each order's current fact row, how often it was exported and when last."""
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        packed = F.struct(VERSION, *(c for c in rows.columns if c not in (VERSION, "id_order", "n_rows", "last_exported_at")))
+        found = rows.groupBy("id_order").agg(F.max(packed).alias("current"), F.sum("n_rows").alias("n_rows"),
+                                             F.max("last_exported_at").alias("last_exported_at"))
+        return found.select("id_order", "current.*", "n_rows", "last_exported_at").select(*rows.columns)
+
+
+def history_rows(orders: DataFrame) -> DataFrame:
+    return fact_rows(orders).withColumns({"n_rows": F.lit(1).cast("long"), "last_exported_at": F.col(VERSION)["exported_at"]})
+
+
+def order_history_stream(spark: SparkSession, source: str, schema: StructType, state: str, checkpoint: str,
+                         max_files: int = 8, merge_after: int = 1) -> DataFrame:
+    """Count order exports into a snapshot with one row per order; returns its current rows.
+
+    Batches are known by their number, so a repeated one counts once.  A run
+    merges when at least ``merge_after`` batches are newer than the snapshot.
+    """
+    table = OrderHistory(state, ["id_order"])
+    run_available(order_stream(spark, source, schema, max_files),
+                  lambda batch, batch_id: table.add(history_rows(batch), batch_id), checkpoint)
+    stored = history_rows(spark.createDataFrame([], schema)).schema
+    table.merge(spark, stored, merge_after)
+    return table.read(spark, stored)
+
+
+def daily_history(history: DataFrame) -> DataFrame:
+    """Orders and export rows by the order's current day, with the last export among them."""
+    return history.groupBy("id_date").agg(F.count("*").alias("n_orders"), F.sum("n_rows").alias("n_rows"),
+                                          F.max("last_exported_at").alias("last_exported_at"))
+
+
+ORDER_HISTORY_SQL = f"""
+SELECT f.id_date, count(*) AS n_orders, CAST(sum(r.n_rows) AS BIGINT) AS n_rows, max(r.last_exported_at) AS last_exported_at
+FROM ({FACT_ORDERS_SQL}) f JOIN (
+    SELECT order_id, count(*) AS n_rows, max(exported_at) AS last_exported_at FROM food_orders GROUP BY order_id
+) r ON r.order_id = f.id_order
+GROUP BY f.id_date"""
 
 
 def order_dedup_stream(spark: SparkSession, source: str, schema: StructType, state: str, checkpoint: str,
                        max_files: int = 8) -> DataFrame:
     """Keep every whole export row that may be an order's latest; returns the latest ones."""
     table = VersionTable(state, ["order_id"], "exported_at")
-    run_available(order_stream(spark, source, schema, max_files), lambda batch, _id: table.add(batch), checkpoint)
-    return table.read(spark, schema).select(*schema.fieldNames())
+    return take_in(spark, source, schema, table, lambda batch: batch, checkpoint, max_files).select(*schema.fieldNames())
 
 
 def daily_count_stream(spark: SparkSession, source: str, schema: StructType, state: str, checkpoint: str,
@@ -124,9 +190,7 @@ def daily_count_stream(spark: SparkSession, source: str, schema: StructType, sta
     A late or re-sent order counts on the day of its latest version only.
     """
     table = VersionTable(state, ["order_id"], "exported_at")
-    run_available(order_stream(spark, source, schema, max_files),
-                  lambda batch, _id: table.add(cleaning.order_versions(batch)), checkpoint)
-    current = table.read(spark, cleaning.order_versions(spark.createDataFrame([], schema)).schema)
+    current = take_in(spark, source, schema, table, cleaning.order_versions, checkpoint, max_files)
     day = F.to_date(parse_moment("order_moment_created"))
     return current.where(day.isNotNull()).groupBy(day.alias("ds")).agg(F.count(F.lit(1)).alias("y"))
 
