@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from orderhouse.plans import forecasting, geography, loads, reports, segmentation, series_jobs, staging
+from orderhouse.plans import audits, forecasting, geography, hubs, loads, reports, segmentation, series_jobs, staging
 from tests.oracle import assert_same
 
 CASES = [
@@ -59,6 +59,10 @@ CASES = [
     (loads.build_dim_store, loads.DIM_STORE_SQL),
     (loads.warehouse_refresh, loads.WAREHOUSE_REFRESH_SQL),
     (staging.table_rewrite_swap, staging.TABLE_REWRITE_SWAP_SQL),
+    (hubs.hub_peak_load, hubs.HUB_PEAK_LOAD_SQL),
+    (hubs.hub_outages, hubs.HUB_OUTAGES_SQL),
+    (audits.warehouse_key_audit, audits.WAREHOUSE_KEY_AUDIT_SQL),
+    (audits.store_state_check, audits.STORE_STATE_CHECK_SQL),
     (staging.first_valid_profile, staging.FIRST_VALID_PROFILE_SQL),
 ]
 
