@@ -114,53 +114,72 @@ def naive_predictions(history: DataFrame, keys: Sequence[str] = (), bt: Backtest
     return out.drop(fc.SERIES_KEY) if not keys else out
 
 
-def horizon_metrics(predictions: DataFrame, keys: Sequence[str] = (),
-                    window: float = ROLLING_WINDOW) -> DataFrame:
-    """Errors smoothed over a trailing window of horizons, per series.
-
-    With ``N`` predictions and ``w = max(1, floor(window * N))``, horizon
-    ``h`` takes its own group and then the next smaller horizons' groups
-    until they hold ``C >= w`` rows; with ``S`` their error sum the metric is
-    ``(S - (C - w) * mean error of h's group) / w``.  Horizons that cannot
-    fill the window are omitted.  The per-series horizon list is bounded by
-    the horizon length.
+def smoothed_errors(rows: DataFrame, keys: Sequence[str], names: Sequence[str], window: float = ROLLING_WINDOW) -> DataFrame:
+    """Mean errors ``names`` over a trailing window of horizons: ``keys, horizon_days, names``.
+
+    With ``N`` rows and ``w = max(1, floor(window * N))``, horizon ``h`` takes
+    its own group and then the next smaller horizons' groups until they hold
+    ``C >= w`` rows; with ``S`` their error sum the mean is ``(S - (C - w) *
+    e) / w``, where ``e`` is the mean error of the group taken last.  Horizons
+    that cannot fill the window are omitted.  The per-series horizon list is
+    bounded by the horizon length.
     """
-    p, k = fc.with_series_key(predictions, keys)
-    err = F.col("y").cast("double") - F.col("yhat")
-    rows = p.select(*k, "horizon_days", F.pow(err, 2).alias("se"), F.abs(err).alias("ae"),
-                    F.try_divide(F.abs(err), F.col("y").cast("double")).alias("ape"))
-    g = rows.groupBy(*k, "horizon_days").agg(
-        F.count(F.lit(1)).alias("cnt"), F.sum("se").alias("se"), F.sum("ae").alias("ae"),
-        F.sum("ape").alias("ape"))
-    per = g.groupBy(*k).agg(
-        F.array_sort(F.collect_list(F.struct("horizon_days", "cnt", "se", "ae", "ape"))).alias("A"),
-        F.sum("cnt").alias("N"))
+    g = rows.groupBy(*keys, "horizon_days").agg(F.count("*").alias("cnt"), *(F.sum(c).alias(c) for c in names))
+    per = g.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("horizon_days", "cnt", *names))).alias("A"), F.sum("cnt").alias("N"))
     per = per.withColumn("w", F.greatest(F.lit(1), F.floor(F.col("N") * window)).cast("long"))
-    ex = per.select(*k, "A", "w", F.posexplode("A").alias("pos", "e"))
-    init = F.struct(F.lit(0).cast("long").alias("c"), F.lit(0.0).alias("se"), F.lit(0.0).alias("ae"),
-                    F.lit(0.0).alias("ape"), F.lit(False).alias("done"))
-
-    def add(acc, x):
-        c = acc["c"] + x["cnt"]
-        grown = F.struct(c.alias("c"), (acc["se"] + x["se"]).alias("se"), (acc["ae"] + x["ae"]).alias("ae"),
-                         (acc["ape"] + F.coalesce(x["ape"], F.lit(0.0))).alias("ape"),
-                         (c >= F.col("w")).alias("done"))
-        return F.when(acc["done"], acc).otherwise(grown)
-
-    acc = F.aggregate(F.reverse(F.slice("A", F.lit(1), F.col("pos") + 1)), init, add)
-    win = ex.withColumn("acc", acc).where(F.col("acc.done"))
-    w = F.col("w").cast("double")
-    excess = (F.col("acc.c") - F.col("w")).cast("double")
-
-    def smooth(name: str) -> Column:
-        return (F.col(f"acc.{name}") - excess * F.col(f"e.{name}") / F.col("e.cnt")) / w
-
-    out = win.select(*k, F.col("e.horizon_days").cast("int").alias("horizon_days"),
-                     smooth("se").alias("mse"), smooth("ae").alias("mae"), smooth("ape").alias("mape"))
+    ex = per.select(*keys, "A", "w", F.posexplode("A").alias("pos", "e"))
+    init = F.struct(F.lit(0).cast("long").alias("c"), *(F.lit(0.0).alias(n) for n in names), *(F.lit(0.0).alias(f"last_{n}") for n in names))
+
+    def add(acc: Column, x: Column) -> Column:
+        errors = {n: F.coalesce(x[n], F.lit(0.0)) for n in names}
+        grown = F.struct((acc["c"] + x["cnt"]).alias("c"), *((acc[n] + e).alias(n) for n, e in errors.items()),
+                         *((e / x["cnt"]).alias(f"last_{n}") for n, e in errors.items()))
+        return F.when(acc["c"] >= F.col("w"), acc).otherwise(grown)
+
+    found = ex.withColumn("acc", F.aggregate(F.reverse(F.slice("A", F.lit(1), F.col("pos") + 1)), init, add)).where("acc.c >= w")
+    return found.select(*keys, F.col("e.horizon_days").cast("int").alias("horizon_days"), *(
+        ((F.col(f"acc.{n}") - (F.col("acc.c") - F.col("w")) * F.col(f"acc.last_{n}")) / F.col("w")).alias(n) for n in names))
+
+
+def horizon_metrics(predictions: DataFrame, keys: Sequence[str] = (), window: float = ROLLING_WINDOW) -> DataFrame:
+    """Squared, absolute and relative errors by horizon, smoothed per series."""
+    p, k = fc.with_series_key(predictions, keys)
+    y = F.col("y").cast("double")
+    error = y - F.col("yhat")
+    rows = p.select(*k, "horizon_days", F.pow(error, 2).alias("mse"), F.abs(error).alias("mae"), F.try_divide(F.abs(error), y).alias("mape"))
+    out = smoothed_errors(rows, k, ("mse", "mae", "mape"), window)
     out = out.select(*k, "horizon_days", "mse", F.sqrt("mse").alias("rmse"), "mae", "mape")
     return out.drop(fc.SERIES_KEY) if not keys else out
 
 
+def calibration(predictions: DataFrame, keys: Sequence[str] = (), window: float = ROLLING_WINDOW) -> DataFrame:
+    """Median relative error, symmetric error and share of days within the band, by horizon.
+
+    The last two are smoothed like the other errors.  The median is over all
+    rows of the horizon and as many of the next smaller ones as a window
+    lacks, the latest cutoffs first.  A series' test days are bounded by its
+    calendar, so they fit in one array.
+    """
+    p, k = fc.with_series_key(predictions, keys)
+    y, yhat = F.col("y").cast("double"), F.col("yhat")
+    size = (F.abs(y) + F.abs(yhat)) / 2
+    rows = p.select(*k, "horizon_days", "cutoff", F.try_divide(F.abs(y - yhat), y).alias("ape"),
+                    F.when(size == 0, 0.0).otherwise(F.try_divide(F.abs(y - yhat), size)).alias("smape"),
+                    F.when(y.between(F.col("yhat_lower"), F.col("yhat_upper")), 1.0).otherwise(0.0).alias("coverage"))
+    smooth = smoothed_errors(rows, k, ("smape", "coverage"), window)
+    # From the longest horizon and latest cutoff down, so that a window is a slice.
+    tests = rows.groupBy(*k).agg(F.reverse(F.array_sort(F.collect_list(F.struct("horizon_days", "cutoff", "ape")))).alias("tests"))
+    w = F.greatest(F.lit(1), F.floor(F.size("tests") * window)).cast("int")
+    own = F.size(F.filter("tests", lambda t: t["horizon_days"] == F.col("horizon_days")))
+    up_to = F.filter("tests", lambda t: t["horizon_days"] <= F.col("horizon_days"))
+    errors = F.array_sort(F.transform(F.slice(up_to, F.lit(1), F.greatest(own, w)), lambda t: t["ape"]))
+    joined = smooth.join(tests, k).withColumn("errors", errors)
+    n = F.size("errors")
+    middle = (F.element_at("errors", F.floor((n + 1) / 2).cast("int")) + F.element_at("errors", F.floor(n / 2).cast("int") + 1)) / 2
+    out = joined.select(*k, "horizon_days", middle.alias("mdape"), "smape", "coverage")
+    return out.drop(fc.SERIES_KEY) if not keys else out
+
+
 def accuracy_verdict(metrics: DataFrame, keys: Sequence[str] = (),
                      threshold: float = MAPE_THRESHOLD) -> DataFrame:
     """Unweighted means of MAE and MAPE over horizons and a verdict."""

@@ -88,7 +88,7 @@ FOOD_DELIVERY_RULES: dict[str, TableRules] = {
 
 
 def clean_table(df: DataFrame, rules: TableRules) -> DataFrame:
-    """Apply one spec: prune, dedup, parse, fill, recode, band.
+    """Apply one spec: prune, parse, dedup, fill, recode, band.
 
     Pruning runs first and keeps the deduplication's ordering column until
     the dedup is done, so the scan reads only the columns that the output
@@ -101,6 +101,9 @@ def clean_table(df: DataFrame, rules: TableRules) -> DataFrame:
         df = keep_columns(df, tuple(rules.columns) + ((order,) if order else ()))
     elif rules.mode == "drop":
         df = drop_columns(df, [c for c in rules.columns if c != order])
+    moments = {c: parse_moment(c) for c in rules.parse_moments if c in df.columns}
+    if moments:
+        df = df.withColumns(moments)
     if rules.dedup_keys:
         df = latest_per_key(df, list(rules.dedup_keys), order) if order \
             else df.dropDuplicates(list(rules.dedup_keys))
@@ -108,9 +111,6 @@ def clean_table(df: DataFrame, rules: TableRules) -> DataFrame:
                   (rules.mode == "drop" and order in rules.columns)
         if order and dropped:
             df = df.drop(order)
-    moments = {c: parse_moment(c) for c in rules.parse_moments if c in df.columns}
-    if moments:
-        df = df.withColumns(moments)
     df = fill_nulls(df, rules.fill)
     recoded = {c: recode(c, pairs) for c, pairs in rules.recodes.items() if c in df.columns}
     if recoded:
@@ -122,13 +122,14 @@ def clean_table(df: DataFrame, rules: TableRules) -> DataFrame:
 
 
 def order_versions(orders: DataFrame) -> DataFrame:
-    """Raw orders pruned to what cleaning keeps, plus ``exported_at``.
+    """Orders pruned to what cleaning keeps, moments parsed, plus ``exported_at``.
 
     Versions of an order are ranked on this frame: latest ``exported_at``
     first, then the kept columns in table order (nulls lowest).
     """
     rules = FOOD_DELIVERY_RULES["food_orders"]
-    return keep_columns(orders, tuple(rules.columns) + (rules.dedup_order,))
+    kept = keep_columns(orders, tuple(rules.columns) + (rules.dedup_order,))
+    return kept.withColumns({c: parse_moment(c) for c in rules.parse_moments})
 
 
 def backfill_pair(child: DataFrame, parent: DataFrame, key: str,

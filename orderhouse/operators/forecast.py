@@ -36,6 +36,13 @@ from orderhouse.sources.store import materialize
 
 SERIES_KEY = "__series"
 
+# Days may name their own events in this array column; without it, national holidays are used.
+EVENTS = "__events"
+
+
+def day_events(days: DataFrame) -> Column:
+    return F.col(EVENTS) if EVENTS in days.columns else holiday_names(F.col("ds"))
+
 
 @dataclass(frozen=True)
 class ModelSpec:
@@ -102,7 +109,7 @@ def series_models(history: DataFrame, keys: Sequence[str], spec: ModelSpec = DEF
         F.min("ds").alias("first_day"), F.max("ds").alias("last_day"),
         F.count(F.lit(1)).alias("n"), F.max(F.abs(F.col("y").cast("double"))).alias("__yabs"),
         F.array_sort(F.collect_list("ds")).alias("__days"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list(holiday_names(F.col("ds"))))))
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list(day_events(history)))))
         .alias("__hol"))
     span = F.datediff("last_day", "first_day").cast("double")
     h = F.floor(F.col("n") * spec.changepoint_range).cast("int")
@@ -137,7 +144,7 @@ def design(days: DataFrame, models: DataFrame, keys: Sequence[str],
         "weekly": fourier(x, 7.0, spec.weekly_order),
         "yearly": fourier(x, 365.25, spec.yearly_order),
     })
-    day_names = holiday_names(F.col("ds"))
+    day_names = day_events(days)
     out = out.withColumn("hol", F.transform("hol_names", lambda nm: F.when(
         F.array_contains(day_names, nm), F.lit(1.0)).otherwise(F.lit(0.0))))
     return out.withColumn("x", F.concat(F.array(F.col("t"), F.lit(1.0)), F.col("hinges"),
@@ -151,7 +158,7 @@ def fit_models(history: DataFrame, keys: Sequence[str], spec: ModelSpec = DEFAUL
     in parameter order) and ``sigma`` (noise scale, in scaled units).
     """
     models = materialize(series_models(history, keys, spec))
-    rows = design(history.select(*keys, "ds", "y"), models, keys, spec).select(
+    rows = design(history.select(*keys, "ds", "y", *(c for c in history.columns if c == EVENTS)), models, keys, spec).select(
         *keys, (F.col("y").cast("double") / F.col("y_scale")).alias("y_s"), "x",
         F.size("knots").alias("n_knots"), F.size("hol_names").alias("n_hol"))
     key_fields = [f for f in rows.schema.fields if f.name in keys]

@@ -113,11 +113,11 @@ cum AS (SELECT a.h, b.h AS h2,
                sum(b.ape) OVER (PARTITION BY a.h ORDER BY b.h DESC) AS sape
         FROM g a JOIN g b ON b.h <= a.h),
 pick AS (SELECT cum.h, max(cum.h2) FILTER (WHERE cum.c >= w.w) AS stop FROM cum, w GROUP BY cum.h),
-out AS (SELECT g.h AS horizon_days,
+out AS (SELECT cum.h AS horizon_days,
                (cum.sse - (cum.c - w.w) * g.se / g.cnt) / w.w AS mse,
                (cum.sae - (cum.c - w.w) * g.ae / g.cnt) / w.w AS mae,
                (cum.sape - (cum.c - w.w) * g.ape / g.cnt) / w.w AS mape
-        FROM pick JOIN cum ON cum.h = pick.h AND cum.h2 = pick.stop JOIN g ON g.h = pick.h, w)
+        FROM pick JOIN cum ON cum.h = pick.h AND cum.h2 = pick.stop JOIN g ON g.h = pick.stop, w)
 SELECT CAST(horizon_days AS INTEGER) AS horizon_days, mse, sqrt(mse) AS rmse, mae, mape FROM out"""
 
 ACCURACY_VERDICT_SQL = f"""
@@ -238,6 +238,31 @@ def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return bt.horizon_metrics(bt.backtest_forecast(_history(spark, folder), [], SPEC))
 
 
+def forecast_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """How far off the backtest's typical day is, and how often its 80% band holds the actual count, by horizon."""
+    return bt.calibration(bt.backtest_forecast(_history(spark, folder), [], SPEC))
+
+
+def event_calendar_forecast(spark: SparkSession, folder: str, events: DataFrame) -> DataFrame:
+    """Forecast with the effects of ``events`` (``ds, event``) in place of national holidays.
+
+    One row per history and future day: ``ds, events, event_effect, yhat``.
+    Each event name has one effect, on its own days only; repeated rows
+    change nothing.
+    """
+    named = materialize(events.where("ds is not null and event is not null").groupBy("ds").agg(
+        F.array_sort(F.collect_set("event")).alias(fc.EVENTS)))
+
+    def marked(days: DataFrame) -> DataFrame:
+        return days.join(named, "ds", "left").withColumn(fc.EVENTS, F.coalesce(fc.EVENTS, F.array().cast("array<string>")))
+
+    history, k = fc.with_series_key(_history(spark, folder), [])
+    fitted = fc.fit_models(marked(history), k, SPEC)
+    days = fc.predict(marked(fc.calendar(history, fitted, k, HORIZON)), fitted, k, SPEC)
+    return days.select("ds", F.nullif(F.array_join(fc.EVENTS, ", "), F.lit("")).alias("events"),
+                       F.col("holidays_part").alias("event_effect"), "yhat")
+
+
 def order_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """The 30 days after the history with whole-number forecasts.
 

@@ -50,7 +50,7 @@ SELECT * EXCLUDE (rn) FROM (
 # Cleaning ranks tied versions by the columns it keeps, in table order.
 _KEPT_TIE_BREAK = ", ".join(f"{c} DESC NULLS LAST" for c in (
     "store_id", "channel_id", "order_status", "order_amount", "order_delivery_fee", "order_delivery_cost",
-    "order_moment_created", "order_moment_collected", "order_moment_finished"))
+    *map(_M, ("order_moment_created", "order_moment_collected", "order_moment_finished"))))
 
 CURRENT_ORDERS_SQL = f"""
 SELECT * EXCLUDE (rn) FROM (

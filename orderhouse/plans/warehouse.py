@@ -145,8 +145,7 @@ def clean_staging_tables(raw: dict[str, DataFrame], store: TableStore,
     o_kept = Observation("orders_kept")
     deduped = deduped.observe(o_kept, F.count(F.lit(1)).alias("kept"),
                               F.count_if(F.col("order_delivery_cost").isNull()).alias("null_cost"))
-    no_dedup = TableRules(mode=rules.mode, columns=rules.columns, fill=rules.fill,
-                          bands=rules.bands, parse_moments=rules.parse_moments)
+    no_dedup = TableRules(mode=rules.mode, columns=rules.columns, fill=rules.fill, bands=rules.bands)
     orders = clean_table(deduped, no_dedup)
 
     d_obs = Observation("deliveries")

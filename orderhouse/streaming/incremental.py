@@ -20,12 +20,11 @@ import logging
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
-from orderhouse.functions.moments import parse_moment
 from orderhouse.operators import cleaning
 from orderhouse.operators.geocode import enrich_geography
 from orderhouse.plans import warehouse as wh
@@ -61,24 +60,15 @@ def order_stream(spark: SparkSession, source: str, schema: StructType, max_files
 VERSION = "__version"
 
 
-def version_key(orders: DataFrame, key: str = "order_id", order_col: str = "exported_at") -> Column:
-    """Ranks the versions of an order exactly as the batch cleaning does:
-    by ``order_col``, then the kept columns in table order."""
-    kept = cleaning.order_versions(orders)
-    others = [c for c in kept.columns if c not in (key, order_col)]
-    return F.struct(F.col(order_col), *[F.col(c) for c in others])
-
-
 def fact_rows(orders: DataFrame) -> DataFrame:
-    """Per-row part of the order fact load, carrying the version key."""
+    """Per-row part of the order fact load, with a key that ranks versions as the batch cleaning does."""
     rules = cleaning.FOOD_DELIVERY_RULES["food_orders"]
-    versioned = orders.withColumn(VERSION, version_key(orders))
-    row_rules = cleaning.TableRules(mode=rules.mode, columns=rules.columns + (VERSION,),
-                                    fill=rules.fill, bands=rules.bands, parse_moments=rules.parse_moments)
-    cleaned = cleaning.clean_table(versioned, row_rules)
-    return cleaned.select(F.col("order_id").alias("id_order"),
-                          F.to_date("order_moment_created").alias("id_date"),
-                          *wh.FACT_ORDER_COLUMNS[2:], VERSION)
+    versions = cleaning.order_versions(orders)
+    others = [c for c in versions.columns if c not in ("order_id", rules.dedup_order)]
+    versioned = versions.withColumn(VERSION, F.struct(rules.dedup_order, *others))
+    row_rules = cleaning.TableRules(mode=rules.mode, columns=rules.columns + (VERSION,), fill=rules.fill, bands=rules.bands)
+    return cleaning.clean_table(versioned, row_rules).select(
+        F.col("order_id").alias("id_order"), F.to_date("order_moment_created").alias("id_date"), *wh.FACT_ORDER_COLUMNS[2:], VERSION)
 
 
 def take_in(spark: SparkSession, source: str, schema: StructType, table: SnapshotTable,
@@ -191,7 +181,7 @@ def daily_count_stream(spark: SparkSession, source: str, schema: StructType, sta
     """
     table = VersionTable(state, ["order_id"], "exported_at")
     current = take_in(spark, source, schema, table, cleaning.order_versions, checkpoint, max_files)
-    day = F.to_date(parse_moment("order_moment_created"))
+    day = F.to_date("order_moment_created")
     return current.where(day.isNotNull()).groupBy(day.alias("ds")).agg(F.count(F.lit(1)).alias("y"))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import statistics
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -145,8 +146,8 @@ def _python_smoothing(rows, window=0.1):
             c += len(groups[hs[j]])
             s += sum(groups[hs[j]])
             if c >= w:
-                mean_h = sum(groups[h]) / len(groups[h])
-                out[h] = (s - (c - w) * mean_h) / w
+                last = groups[hs[j]]
+                out[h] = (s - (c - w) * sum(last) / len(last)) / w
                 break
     return out
 
@@ -194,3 +195,40 @@ def test_store_forecasts_cover_long_series_and_match_a_lone_fit(spark, sf01):
     together = {r["forecast_date"]: r["expected_orders"]
                 for r in out.where(F.col("store_id") == top).collect()}
     assert together == lone
+
+
+def test_calibration_matches_direct_computation(spark):
+    rows = []
+    for fold in range(5):
+        for h in range(1, 16):
+            if (fold * h) % 4 != 3:
+                y = 90 + 7 * fold + h
+                yhat = y + (h * fold) % 9 - 4.5
+                rows.append((dt.date(2021, 3, 1) + dt.timedelta(days=15 * fold), h, y, yhat, yhat - 3, yhat + 2))
+    df = spark.createDataFrame(rows, "cutoff date, horizon_days int, y long, yhat double, yhat_lower double, yhat_upper double")
+    smape = _python_smoothing([(h, abs(y - p) / ((y + p) / 2)) for _, h, y, p, _, _ in rows])
+    cover = _python_smoothing([(h, float(a <= y <= b)) for _, h, y, _, a, b in rows])
+    w = int(0.1 * len(rows))
+    got = {r["horizon_days"]: r for r in bt.calibration(df).collect()}
+    assert set(got) == set(smape)
+    for h, r in got.items():
+        taken = [abs(y - p) / y for _, g, y, p, _, _ in rows if g == h]
+        for _, g, y, p, _, _ in sorted((r for r in rows if r[1] < h), key=lambda r: (-r[1], -r[0].toordinal())):
+            if len(taken) < w:
+                taken.append(abs(y - p) / y)
+        assert abs(r["mdape"] - statistics.median(taken)) < 1e-12
+        assert abs(r["smape"] - smape[h]) < 1e-12 and abs(r["coverage"] - cover[h]) < 1e-12
+
+
+def test_events_of_a_user_replace_holidays(spark, sf01):
+    day = dt.date
+    events = [(day(2021, 2, 16), "Carnival"), (day(2021, 1, 5), "Payday"), (day(2021, 2, 5), "Payday"), (day(2021, 3, 5), "Payday"),
+              (day(2021, 2, 5), "Fair"), (day(2021, 5, 8), "Fair"), (day(2021, 5, 9), "New"), (None, "No day"), (day(2021, 4, 5), None)]
+    calendar = spark.createDataFrame(events + events[:3], "ds date, event string")
+    rows = {r["ds"]: r for r in forecasting.event_calendar_forecast(spark, sf01, calendar).collect()}
+    assert rows[day(2021, 2, 5)]["events"] == "Fair, Payday" and rows[day(2021, 5, 9)]["events"] == "New"
+    assert rows[day(2021, 5, 9)]["event_effect"] == 0 and rows[day(2021, 3, 5)]["event_effect"] != 0
+    assert rows[day(2021, 5, 8)]["event_effect"] != 0
+    assert all(r["event_effect"] == 0 for r in rows.values() if r["events"] is None)
+    again = forecasting.event_calendar_forecast(spark, sf01, calendar.distinct().orderBy(F.desc("event"))).collect()
+    assert {r["ds"]: r for r in again} == rows
