@@ -233,9 +233,19 @@ def accuracy_verdict(spark: SparkSession, folder: str) -> DataFrame:
     return bt.accuracy_verdict(horizon_metrics(spark, folder))
 
 
+def published_backtest(history: DataFrame) -> DataFrame:
+    """Smoothed errors by horizon; publishes their means and the verdict as table ``forecast_accuracy``.
+
+    A history without any fold gives no errors and the verdict 'too short'.
+    """
+    metrics = materialize(bt.horizon_metrics(bt.backtest_forecast(history, [], SPEC)))
+    TableStore.default(history.sparkSession).publish("forecast_accuracy", bt.accuracy_verdict(metrics))
+    return metrics
+
+
 def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
-    """Smoothed errors by horizon of the refitted order-volume model."""
-    return bt.horizon_metrics(bt.backtest_forecast(_history(spark, folder), [], SPEC))
+    """Smoothed errors by horizon of the refitted order-volume model; a history too short for it is reported as such."""
+    return published_backtest(_history(spark, folder))
 
 
 def forecast_calibration(spark: SparkSession, folder: str) -> DataFrame:
@@ -266,16 +276,11 @@ def event_calendar_forecast(spark: SparkSession, folder: str, events: DataFrame)
 def order_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """The 30 days after the history with whole-number forecasts.
 
-    Runs the model backtest first and logs its mean errors and verdict; a
-    history too short for any fold is logged as such and the forecast runs.
+    The model is tested on the past first.  Table ``forecast_accuracy`` then
+    says how good it is, or that the history is too short to tell.
     """
     history = _history(spark, folder)
-    verdict = bt.accuracy_verdict(bt.horizon_metrics(bt.backtest_forecast(history, [], SPEC))).first()
-    if verdict is None or verdict["n_horizons"] == 0:
-        log.info("order_volume_forecast: history too short for a backtest")
-    else:
-        log.info("order_volume_forecast: mean MAE %.3f, mean MAPE %.4f, %s",
-                 verdict["mean_mae"], verdict["mean_mape"], verdict["verdict"])
+    published_backtest(history)
     out = fc.forecast(history, [], SPEC)
     return out.select(F.col("ds").alias("forecast_date"),
                       F.bround("yhat", 0).cast("bigint").alias("expected_orders"))

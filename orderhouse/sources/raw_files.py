@@ -5,16 +5,19 @@ A raw folder holds one CSV file with a header per table, named
 ``<table>.csv`` (lower-case extension; subfolders are ignored).  Files are
 UTF-8 unless some byte sequence is not valid UTF-8, in which case they are
 read as ISO-8859-1.  Every pass is a distributed scan: the catalog lists
-files without reading them, the encoding probe validates raw lines, and
-profiling and inference are one aggregate per file over all columns.
+files without reading them, the probe validates raw lines, and profiling and
+inference are one aggregate per file over all columns.  Only files with line
+breaks inside quotes are read whole by one task, since they cannot be split.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +25,7 @@ from pyspark.sql.types import DataType, StructType
 
 from orderhouse.functions.moments import (
     INTEGER_PATTERN, NUMBER_PATTERN, is_moment_column, is_numeric_column, parse_moment, parse_number)
+from orderhouse.sources.folders import matching_files
 from orderhouse.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -36,16 +40,12 @@ SPARK_TYPES = {"BIGINT": "bigint", "DOUBLE": "double", "DATETIME": "timestamp_nt
 
 
 def csv_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """``(table_name, file_name, size_bytes, path)`` of the folder's ``*.csv`` files.
+    """``(table_name, file_name, size_bytes, path)`` of the folder's ``*.csv`` files, empty ones too.
 
     Lists file metadata only (no content is read).  A missing folder raises.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder) \
-        .select("path", "length")
-    name = F.regexp_extract("path", r"([^/]+)$", 1)
-    return files.where(name.endswith(".csv")).select(
-        F.regexp_extract(name, r"^(.*)\.csv$", 1).alias("table_name"), name.alias("file_name"),
-        F.col("length").alias("size_bytes"), "path")
+    rows = [(f.table, f"{f.table}.csv", f.size, f.path) for f in list_files(spark, folder)]
+    return spark.createDataFrame(rows, "table_name string, file_name string, size_bytes bigint, path string")
 
 
 @dataclass(frozen=True)
@@ -57,40 +57,59 @@ class RawFile:
 
 def list_files(spark: SparkSession, folder: str) -> list[RawFile]:
     """The catalog on the driver: one small row per file."""
-    return [RawFile(r["table_name"], r["path"], r["size_bytes"])
-            for r in csv_catalog(spark, folder).orderBy("table_name").collect()]
+    spark.read.format("binaryFile").load(folder)  # Raises if there is no such folder.
+    return [RawFile(path.split("/")[-1].removesuffix(".csv"), path, size)
+            for path, size in matching_files(spark, f"{folder.rstrip('/')}/*.csv")]
 
 
-def encoding_probe(spark: SparkSession, files: list[RawFile]) -> DataFrame:
-    """``(table_name, is_valid_utf8, encoding, n_invalid_lines)`` per file.
+def filled_files(spark: SparkSession, folder: str) -> list[RawFile]:
+    """Files that have at least a header, and so columns."""
+    return [f for f in list_files(spark, folder) if f.size]
 
-    Lines are read as raw bytes and validated in one aggregate per file.
-    """
+
+@dataclass(frozen=True)
+class Layout:
+    """How a file is read: its encoding, and whether fields hold line breaks."""
+
+    encoding: str = UTF8
+    multi_line: bool = False
+
+
+def _probe(spark: SparkSession, files: list[RawFile]) -> DataFrame:
+    """Invalid lines and lines that end inside quotes, per file, in one scan of raw lines."""
+    names = "table_name string, n_invalid_lines bigint, n_open_lines bigint"
     if not files:
-        return spark.createDataFrame([], "table_name string, is_valid_utf8 boolean, encoding string, "
-                                         "n_invalid_lines bigint")
-    names = F.create_map(*[x for f in files for x in (F.lit(f.path), F.lit(f.table))])
+        return spark.createDataFrame([], names)
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
     lines = spark.read.text([f.path for f in files]).select(
-        F.col("_metadata.file_path").alias("path"), F.expr("is_valid_utf8(value)").alias("ok"))
-    per = lines.groupBy("path").agg(F.count_if(~F.col("ok")).alias("n_invalid_lines"))
-    found = per.select(names[F.col("path")].alias("table_name"), "n_invalid_lines")
+        F.regexp_extract(F.col("_metadata.file_name"), r"^(.*)\.csv$", 1).alias("table_name"),
+        (~F.expr("is_valid_utf8(value)")).alias("invalid"), (quotes % 2 == 1).alias("open"))
+    found = lines.groupBy("table_name").agg(F.count_if("invalid").alias("n_invalid_lines"), F.count_if("open").alias("n_open_lines"))
     every = spark.createDataFrame([(f.table,) for f in files], "table_name string")
-    out = every.join(found, "table_name", "left").fillna(0, ["n_invalid_lines"])
+    return every.join(found, "table_name", "left").fillna(0, ["n_invalid_lines", "n_open_lines"])
+
+
+def encoding_probe(spark: SparkSession, files: list[RawFile]) -> DataFrame:
+    """``(table_name, is_valid_utf8, encoding, n_invalid_lines)`` per file."""
     valid = F.col("n_invalid_lines") == 0
-    return out.select("table_name", valid.alias("is_valid_utf8"),
-                      F.when(valid, F.lit(UTF8)).otherwise(F.lit(LATIN1)).alias("encoding"),
-                      F.col("n_invalid_lines").cast("bigint"))
+    return _probe(spark, files).select("table_name", valid.alias("is_valid_utf8"),
+                                       F.when(valid, F.lit(UTF8)).otherwise(F.lit(LATIN1)).alias("encoding"), "n_invalid_lines")
+
 
+def layouts(spark: SparkSession, files: list[RawFile]) -> dict[str, Layout]:
+    """How to read each table's file."""
+    return {r["table_name"]: Layout(LATIN1 if r["n_invalid_lines"] else UTF8, r["n_open_lines"] > 0)
+            for r in _probe(spark, files).collect()}
 
-def encodings(spark: SparkSession, files: list[RawFile]) -> dict[str, str]:
-    return {r["table_name"]: r["encoding"] for r in encoding_probe(spark, files).collect()}
 
+def _read_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+    return spark.read.options(header=True, encoding=layout.encoding, multiLine=layout.multi_line, escape='"', inferSchema=False,
+                              ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, enforceSchema=False).csv(path)
 
-def read_text_columns(spark: SparkSession, path: str, encoding: str) -> DataFrame:
+
+def read_text_columns(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """Every column as text; empty fields (quoted or not) are null."""
-    df = spark.read.options(header=True, encoding=encoding, escape='"', inferSchema=False,
-                            ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
-                            enforceSchema=False).csv(path)
+    df = _read_csv(spark, path, layout)
     return df.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in df.columns])
 
 
@@ -99,10 +118,9 @@ def _file_order() -> Column:
                     F.monotonically_increasing_id().alias("r"))
 
 
-def profile_file(spark: SparkSession, f: RawFile, encoding: str) -> DataFrame:
+def profile_file(spark: SparkSession, f: RawFile, layout: Layout) -> DataFrame:
     """Per column: position, file shape and the first non-empty field in file order."""
-    raw = spark.read.options(header=True, encoding=encoding, escape='"',
-                             ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(f.path)
+    raw = _read_csv(spark, f.path, layout)
     cols = raw.columns
     ordered = raw.withColumn("__o", _file_order())
     firsts = ordered.agg(F.count(F.lit(1)).alias("__n"), *[
@@ -119,9 +137,9 @@ def profile_file(spark: SparkSession, f: RawFile, encoding: str) -> DataFrame:
 
 
 def profile_folder(spark: SparkSession, folder: str) -> DataFrame:
-    files = list_files(spark, folder)
-    enc = encodings(spark, files)
-    return reduce(DataFrame.unionByName, [profile_file(spark, f, enc[f.table]) for f in files])
+    files = filled_files(spark, folder)
+    read_as = layouts(spark, files)
+    return reduce(DataFrame.unionByName, [profile_file(spark, f, read_as[f.table]) for f in files])
 
 
 def _is_datetime_text(c: Column) -> Column:
@@ -161,54 +179,106 @@ def infer_types(text: DataFrame) -> DataFrame:
 
 
 def infer_folder(spark: SparkSession, folder: str) -> DataFrame:
-    files = list_files(spark, folder)
-    enc = encodings(spark, files)
+    files = filled_files(spark, folder)
+    enc = layouts(spark, files)
     parts = [infer_types(read_text_columns(spark, f.path, enc[f.table]))
              .select(F.lit(f.table).alias("table_name"), "*") for f in files]
     return reduce(DataFrame.unionByName, parts)
 
 
-def staging_projection(text: DataFrame, inferred: dict[str, str]) -> list[Column]:
-    """Typed staging columns: moments by name, numbers by name, else by inference."""
+class Conversion(NamedTuple):
+    """Which rule types a column, the type it gets, and its values."""
+
+    column: str
+    rule: str
+    spark_type: str
+    value: Column
+
+
+def conversions(text: DataFrame, inferred: dict[str, str], exempt: Collection[str] = ()) -> list[Conversion]:
+    """Staging columns: moments by name, numbers by name, else and for ``exempt`` columns by what their values are."""
     out = []
     for c in text.columns:
         v = F.col(f"`{c}`")
-        if is_moment_column(c):
-            out.append(parse_moment(v).alias(c))
-        elif is_numeric_column(c):
-            out.append(parse_number(v).alias(c))
+        if c not in exempt and is_moment_column(c):
+            out.append(Conversion(c, "timestamp", "timestamp_ntz", parse_moment(v)))
+        elif c not in exempt and is_numeric_column(c):
+            out.append(Conversion(c, "number", "double", parse_number(v)))
         elif inferred.get(c) == "BIGINT":
-            out.append(v.try_cast("bigint").alias(c))
+            out.append(Conversion(c, "inferred", "bigint", v.try_cast("bigint")))
         elif inferred.get(c) == "DOUBLE":
-            out.append(parse_number(v).alias(c))
+            out.append(Conversion(c, "inferred", "double", parse_number(v)))
         else:
-            out.append(v.alias(c))
+            out.append(Conversion(c, "inferred", "string", v))
     return out
 
 
-def ingest_folder(spark: SparkSession, folder: str, store: TableStore, parallel_files: int = 4) -> DataFrame:
-    """Load every raw file into a typed staging table; report each file.
+def staging_projection(text: DataFrame, inferred: dict[str, str], exempt: Collection[str] = ()) -> list[Column]:
+    return [c.value.alias(c.column) for c in conversions(text, inferred, exempt)]
 
-    A file that fails is reported as 'failed' and the other files still load.
-    """
-    files = list_files(spark, folder)
-    enc = encodings(spark, files)
 
-    def load(f: RawFile) -> tuple:
+class Loaded(NamedTuple):
+    """A file that was tried; without ``conversions`` it failed."""
+
+    file: RawFile
+    encoding: str | None
+    n_rows: int | None = None
+    text: DataFrame | None = None
+    conversions: list[Conversion] | None = None
+
+
+def load_folder(spark: SparkSession, folder: str, store: TableStore, exempt: Mapping[str, Collection[str]] | None = None,
+                parallel_files: int = 4) -> list[Loaded]:
+    """Load every raw file into a typed staging table.
+
+    ``exempt`` names columns by table that are not converted by their names.
+    A file that cannot be read or stored is reported, and the others load.
+    """
+    def load(f: RawFile) -> Loaded:
+        encoding = None
         try:
-            text = read_text_columns(spark, f.path, enc[f.table])
+            layout = layouts(spark, [f])[f.table]
+            encoding = layout.encoding
+            text = read_text_columns(spark, f.path, layout)
             inferred = {r["column_name"]: r["inferred_type"] for r in infer_types(text).collect()}
-            n = store.publish(f.table, text.select(*staging_projection(text, inferred)))
-            return (f.table, enc[f.table], n, len(text.columns), "loaded")
+            columns = conversions(text, inferred, (exempt or {}).get(f.table, ()))
+            return Loaded(f, encoding, store.publish(f.table, text.select(*(c.value.alias(c.column) for c in columns))), text, columns)
         except Exception as exc:  # a bad file is reported; the folder load goes on
             log.warning("ingest of %s failed: %s", f.path, exc)
-            return (f.table, enc.get(f.table), None, None, "failed")
+            return Loaded(f, encoding)
 
     # Files load as independent Spark jobs submitted side by side.
     with ThreadPoolExecutor(max_workers=max(1, parallel_files)) as pool:
-        report = list(pool.map(load, files))
-    return spark.createDataFrame(report, "table_name string, encoding string, n_rows bigint, "
-                                         "n_columns int, status string")
+        return list(pool.map(load, list_files(spark, folder)))
+
+
+def ingest_folder(spark: SparkSession, folder: str, store: TableStore,
+                  exempt: Mapping[str, Collection[str]] | None = None) -> DataFrame:
+    """Load a folder and report each file: ``table_name, encoding, n_rows, n_columns, status``."""
+    report = [(x.file.table, x.encoding, x.n_rows, None if x.conversions is None else len(x.conversions),
+               "failed" if x.conversions is None else "loaded") for x in load_folder(spark, folder, store, exempt)]
+    return spark.createDataFrame(report, "table_name string, encoding string, n_rows bigint, n_columns int, status string")
+
+
+def conversion_report(spark: SparkSession, folder: str, store: TableStore,
+                      exempt: Mapping[str, Collection[str]] | None = None) -> DataFrame:
+    """Load a folder and report what each column lost.
+
+    One row per column of each loaded file: ``table_name, column_name, rule,
+    column_type``, its non-empty fields ``n_values`` and those stored as null,
+    ``n_lost``.
+    """
+    parts = []
+    for x in load_folder(spark, folder, store, exempt):
+        if x.conversions:
+            counts = x.text.agg(*(c for i, col in enumerate(x.conversions) for c in (
+                F.count(F.col(f"`{col.column}`")).alias(f"v{i}"), F.count(col.value).alias(f"k{i}"))))
+            parts.append(counts.select(F.inline(F.array(*(F.struct(
+                F.lit(x.file.table).alias("table_name"), F.lit(col.column).alias("column_name"), F.lit(col.rule).alias("rule"),
+                F.lit(col.spark_type).alias("column_type"), F.col(f"v{i}").alias("n_values"),
+                (F.col(f"v{i}") - F.col(f"k{i}")).alias("n_lost")) for i, col in enumerate(x.conversions))))))
+    empty = spark.createDataFrame([], "table_name string, column_name string, rule string, column_type string, n_values bigint, n_lost bigint")
+    return reduce(DataFrame.unionByName, parts, empty)
 
 
 def create_typed_tables(spark: SparkSession, folder: str, store: TableStore) -> DataFrame:
@@ -229,8 +299,8 @@ def create_typed_tables(spark: SparkSession, folder: str, store: TableStore) ->
 
 def numeric_coercion_report(spark: SparkSession, folder: str, tables: list[str] | None = None) -> DataFrame:
     """Per numeric-named column: values present, parsed and lost."""
-    files = [f for f in list_files(spark, folder) if tables is None or f.table in tables]
-    enc = encodings(spark, files)
+    files = [f for f in filled_files(spark, folder) if tables is None or f.table in tables]
+    enc = layouts(spark, files)
     parts = []
     for f in files:
         text = read_text_columns(spark, f.path, enc[f.table])
@@ -254,7 +324,8 @@ def read_typed_csv(spark: SparkSession, path: str, schema: StructType, encoding:
     ``timestamp_ntz``; numbers must be plain decimal text; other columns are
     cast to their schema type.  Unreadable values become null.
     """
-    text = read_text_columns(spark, path, encoding)
+    broken = layouts(spark, [RawFile(path.split("/")[-1].removesuffix(".csv"), path, 0)])
+    text = read_text_columns(spark, path, Layout(encoding, any(x.multi_line for x in broken.values())))
     cols = []
     for field in schema.fields:
         v = F.col(f"`{field.name}`")

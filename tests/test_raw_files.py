@@ -114,3 +114,31 @@ def test_integers_too_long_for_bigint_stay_text(spark):
     assert inferred == {"code": "TEXT", "n": "BIGINT"}
     rows = text.select(*raw_files.staging_projection(text, inferred)).collect()
     assert {tuple(r) for r in rows} == {("12345678901234567890", 1), ("7", 9223372036854775807)}
+
+
+def test_every_record_and_file_counts(spark, tmp_path):
+    """Quoted line breaks keep a record whole; empty and unreadable files are reported and stop nothing."""
+    d = tmp_path / "raw"
+    d.mkdir()
+    (d / "notes.csv").write_bytes('id,text\n1,"two\nlines"\n2,"a ""quote""\r\nand, more"\n3,plain\n'.encode())
+    (d / "empty.csv").write_bytes(b"")
+    (d / "header.csv").write_bytes(b"id,cost\n")
+    (d / "broken.csv").symlink_to(tmp_path / "gone.csv")
+    (d / "_x.csv").write_bytes(b"id\n1\n")
+    (d / "folder.csv").mkdir()
+    names = {r["table_name"]: r["size_bytes"] for r in raw_files.csv_catalog(spark, str(d)).collect()}
+    assert names["empty"] == 0 and {"notes", "header", "_x"} < set(names) and "folder" not in names
+    store = TableStore(spark, raw_files_root(spark), database="staging_whole")
+    report = {r["table_name"]: (r["n_rows"], r["status"]) for r in raw_files.ingest_folder(spark, str(d), store).collect()}
+    assert report["notes"] == (3, "loaded") and report["header"] == (0, "loaded") and report["empty"] == (None, "failed")
+    assert {r["id"]: r["text"] for r in store.table("notes").collect()} == {1: "two\nlines", 2: 'a "quote"\r\nand, more', 3: "plain"}
+
+
+def test_conversion_report_counts_lost_values(spark, folder):
+    store = TableStore(spark, raw_files_root(spark), database="staging_exempt")
+    got = {(r[0], r[1]): tuple(r[2:]) for r in raw_files.conversion_report(spark, folder, store, {"orders": ["order_amount"]}).collect()}
+    assert got[("orders", "order_amount")] == ("inferred", "string", 3, 0)
+    assert got[("orders", "order_moment_created")] == ("timestamp", "timestamp_ntz", 2, 1)
+    assert got[("stores", "store_latitude")] == ("number", "double", 1, 0)
+    assert got[("orders", "exported_at")] == ("inferred", "string", 3, 0) and len(got) == 8
+    assert {r["order_amount"] for r in store.table("orders").collect()} == {"12.5", "1d", "7"}
