@@ -1,147 +1,108 @@
 """Offline reverse geocoding as a spatial equi-join on a gazetteer.
 
-The nearest place within a radius is found without a nested-loop join:
-places are keyed by a grid cell (a latitude band of ``BAND_DEG`` degrees,
-cut into longitude cells whose width follows ``cos(latitude)``), and each
-query point is sent to every cell that its search cap can touch.  The cap's
-longitude half-width at latitude ``phi`` is ``asin(sin(rho) / cos(phi))``;
-caps that reach a pole take the whole band.  Cells wrap at 180 degrees, so
-the search is exact everywhere on the sphere.  The join is an equi-join on
-``(band, cell)``; the nearest candidate is a partial aggregate per point.
+The sphere is cut into grids from ``GRID_KM[0]`` down to a few metres: latitude
+bands, cut into cells whose width follows ``cos(latitude)``.  Each point looks
+up the finest cell around it that holds a place.  That place is not always the
+nearest, but none farther away needs to be looked at, so the point is joined
+only with places in cells of that grid within its distance.  Crowded areas are
+thus searched on small cells and empty ones on large cells.
+
+A cap of angle ``rho`` at latitude ``phi`` is ``asin(sin(rho) / cos(phi))`` wide
+to either side; caps that reach a pole take whole bands.  Cells wrap at 180
+degrees, so the search is exact everywhere on the sphere.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderhouse.functions.geo import EARTH_RADIUS_KM, address_city, address_state, haversine_km
-from orderhouse.sources.store import materialize
 
-BAND_DEG = 0.5
 SEARCH_RADIUS_KM = 50.0
 
+# Cell heights of the grids, each half of the one before.
+GRID_KM = tuple(50.0 / 2**k for k in range(13))
 
-def _n_bands(band_deg: float) -> int:
-    return int(math.ceil(180.0 / band_deg))
-
-
-def _band_of(lat: Column, band_deg: float) -> Column:
-    nb = _n_bands(band_deg)
-    return F.least(F.greatest(F.floor((lat + 90.0) / band_deg), F.lit(0)), F.lit(nb - 1)).cast("int")
 
+def _grid_angle(grid: Column) -> Column:
+    """Cell height of a grid, in radians."""
+    return F.lit(GRID_KM[0] / EARTH_RADIUS_KM) / F.pow(F.lit(2.0), grid)
 
-def _cells_in_band(band: Column, band_deg: float, rho: float) -> Column:
-    """Number of longitude cells of a band: each at least a cap's width wide."""
-    lo = F.abs(band * band_deg - 90.0)
-    hi = F.abs((band + 1) * band_deg - 90.0)
-    edge = F.least(F.greatest(lo, hi), F.lit(90.0))
-    cos_edge = F.cos(F.radians(edge))
-    width = F.degrees(F.asin(F.least(F.lit(math.sin(rho)) / cos_edge, F.lit(1.0))))
-    n = F.floor(F.lit(360.0) / width)
-    return F.when(cos_edge <= math.sin(rho), F.lit(1)).otherwise(F.greatest(n, F.lit(1))).cast("int")
 
+def _band_of(lat: Column, grid: Column) -> Column:
+    height = F.degrees(_grid_angle(grid))
+    return F.floor((F.least(F.greatest(lat, F.lit(-90.0)), F.lit(90.0)) + 90.0) / height).cast("int")
 
-def _cell_of(lon: Column, n_cells: Column) -> Column:
-    return F.pmod(F.floor((lon + 180.0) * n_cells / 360.0), n_cells).cast("int")
 
+def _cells_in_band(band: Column, grid: Column) -> Column:
+    """Number of cells of a band, each about as wide as high where the band is narrowest."""
+    height = _grid_angle(grid)
+    edges = [F.abs((band + k) * F.degrees(height) - 90.0) for k in (0, 1)]
+    narrowest = F.cos(F.radians(F.least(F.greatest(*edges), F.lit(90.0))))
+    width = F.asin(F.least(F.sin(height) / F.greatest(narrowest, F.lit(1e-12)), F.lit(1.0)))
+    return F.when(narrowest <= F.sin(height), 1).otherwise(F.floor(F.lit(360.0) / F.degrees(width))).cast("int")
 
-def place_cells(places: DataFrame, lat: str = "latitude", lon: str = "longitude",
-                band_deg: float = BAND_DEG, radius_km: float = SEARCH_RADIUS_KM) -> DataFrame:
-    """Key every place by its grid cell."""
-    rho = radius_km / EARTH_RADIUS_KM
-    b = _band_of(F.col(lat), band_deg)
-    return (places.withColumn("__band", b)
-            .withColumn("__cell", _cell_of(F.col(lon), _cells_in_band(F.col("__band"), band_deg, rho))))
 
+def _cell_at(lon: Column, cells: Column) -> Column:
+    return F.floor((lon + 180.0) * cells / 360.0).cast("int")
 
-def search_cells(points: DataFrame, lat: str, lon: str, band_deg: float = BAND_DEG,
-                 radius_km: float = SEARCH_RADIUS_KM) -> DataFrame:
-    """One row per (point, cell) that the point's search cap touches."""
-    rho = radius_km * (1 + 1e-9) / EARTH_RADIUS_KM
-    rho_deg = math.degrees(rho)
-    phi, lmb = F.col(lat), F.col(lon)
-    bands = F.sequence(_band_of(phi - rho_deg, band_deg), _band_of(phi + rho_deg, band_deg))
-    cos_phi = F.cos(F.radians(phi))
-    with_band = points.withColumn("__band", F.explode(bands)).withColumns({
-        "__n": _cells_in_band(F.col("__band"), band_deg, rho),
-        "__polar": cos_phi <= math.sin(rho),
-        "__half": F.degrees(F.asin(F.least(F.lit(math.sin(rho)) / cos_phi, F.lit(1.0)))),
-    })
-    n = F.col("__n")
-    lo = F.floor((lmb - F.col("__half") + 180.0) * n / 360.0).cast("int")
-    hi = F.floor((lmb + F.col("__half") + 180.0) * n / 360.0).cast("int")
-    ranged = with_band.withColumns({"__lo": lo, "__hi": hi})
-    all_cells = F.sequence(F.lit(0), n - 1)
-    some = F.array_distinct(F.transform(F.sequence(F.col("__lo"), F.col("__hi")),
-                                        lambda x: F.pmod(x, n)))
-    whole = F.col("__polar") | (F.col("__hi") - F.col("__lo") + 1 >= n)
-    cells = F.when(whole, all_cells).otherwise(some)
-    return ranged.withColumn("__cell", F.explode(cells)).drop("__n", "__polar", "__half", "__lo", "__hi")
 
+def with_cells(rows: DataFrame, lat: str, lon: str) -> DataFrame:
+    """Each row once for every grid, with ``grid``, ``band`` and ``cell``."""
+    found = rows.withColumn("grid", F.explode(F.sequence(F.lit(0), F.lit(len(GRID_KM) - 1))))
+    found = found.withColumn("band", _band_of(F.col(lat), F.col("grid"))).withColumn("cells", _cells_in_band(F.col("band"), F.col("grid")))
+    return found.withColumn("cell", F.pmod(_cell_at(F.col(lon), F.col("cells")), "cells")).drop("cells")
 
-# Search radii tried in turn, in km: a point is settled at the first radius
-# within which some place lies; the last one is the largest radius searched.
-LEVEL_RADII_KM = (2.0,)
 
+def reached_cells(points: DataFrame, lat: str, lon: str, reach_km: str) -> DataFrame:
+    """Each point once for every cell of its ``grid`` within ``reach_km``, with ``band`` and ``cell``."""
+    # A little more than the distance, so that rounding leaves out no cell.
+    reach = (F.col(reach_km) + 1e-6) * (1 + 1e-9) / EARTH_RADIUS_KM
+    phi, grid, cells = F.col(lat), F.col("grid"), F.col("cells")
+    narrow = F.sin(reach) / F.greatest(F.cos(F.radians(phi)), F.lit(1e-12))
+    half = F.degrees(F.asin(F.least(narrow, F.lit(1.0))))
+    bands = F.sequence(_band_of(phi - F.degrees(reach), grid), _band_of(phi + F.degrees(reach), grid))
+    rows = points.withColumns({"half": half, "polar": narrow >= 1}).withColumn("band", F.explode(bands))
+    rows = rows.withColumn("cells", _cells_in_band(F.col("band"), grid))
+    first, last = _cell_at(F.col(lon) - F.col("half"), cells), _cell_at(F.col(lon) + F.col("half"), cells)
+    around = F.when(F.col("polar") | (last - first + 1 >= cells), F.sequence(F.lit(0), cells - 1)).otherwise(
+        F.transform(F.sequence(first, last), lambda c: F.pmod(c, cells)))
+    return rows.withColumn("cell", F.explode(around)).drop("half", "polar", "cells")
 
-def _band_for(radius_km: float) -> float:
-    """Band height in degrees at least as large as the search radius."""
-    return max(math.degrees(radius_km / EARTH_RADIUS_KM) * 1.000001, 1e-6)
 
+def candidates(points: DataFrame, places: DataFrame, radius_km: float = SEARCH_RADIUS_KM) -> DataFrame:
+    """Each of the distinct ``points`` (``lat, lon``) with every place that may be its nearest, at least one row each.
 
-def _nearest_within(pts: DataFrame, places: DataFrame, radius_km: float) -> DataFrame:
-    """``(__lat, __lon, __best)``: nearest place within ``radius_km`` (null if none)."""
-    band_deg = _band_for(radius_km) if radius_km < SEARCH_RADIUS_KM else max(BAND_DEG, _band_for(radius_km))
-    keyed = search_cells(pts, "__lat", "__lon", band_deg, radius_km)
-    cand = place_cells(places, "latitude", "longitude", band_deg, radius_km)
-    pairs = keyed.join(cand, ["__band", "__cell"], "left")
-    dist = haversine_km(F.col("__lat"), F.col("__lon"), F.col("latitude"), F.col("longitude"))
-    best = F.min(F.when(F.col("__d") <= radius_km,
-                        F.struct(F.col("__d").alias("d"), F.col("place_id").alias("p"))))
-    return pairs.withColumn("__d", dist).groupBy("__lat", "__lon").agg(best.alias("__best"))
+    ``places`` are ``place_id, latitude, longitude`` with no point twice.
+    """
+    placed = with_cells(places, "latitude", "longitude")
+    some = placed.groupBy("grid", "band", "cell").agg(F.min(F.struct("place_id", "latitude", "longitude")).alias("place"))
+    finest = F.max(F.when(F.col("place").isNotNull(), F.struct("grid", "place"))).alias("finest")
+    known = with_cells(points, "lat", "lon").join(some, ["grid", "band", "cell"], "left").groupBy("lat", "lon").agg(finest)
+    distance = haversine_km(F.col("lat"), F.col("lon"), F.col("finest.place.latitude"), F.col("finest.place.longitude"))
+    reach = F.least(F.coalesce(distance, F.lit(radius_km)), F.lit(radius_km))
+    searches = known.select("lat", "lon", F.coalesce("finest.grid", F.lit(0)).alias("grid"), reach.alias("reach"))
+    return reached_cells(searches, "lat", "lon", "reach").join(placed, ["grid", "band", "cell"], "left").select(
+        "lat", "lon", "place_id", "latitude", "longitude")
 
 
 def reverse_geocode(points: DataFrame, places: DataFrame, lat: str = "latitude",
-                    lon: str = "longitude", radius_km: float = SEARCH_RADIUS_KM,
-                    band_deg: float = BAND_DEG, levels: tuple[float, ...] = LEVEL_RADII_KM) -> DataFrame:
+                    lon: str = "longitude", radius_km: float = SEARCH_RADIUS_KM) -> DataFrame:
     """Nearest place within ``radius_km`` of each distinct point.
 
     Returns ``(lat, lon, place_id, distance_km)``, one row per distinct
     non-null point; ties on distance go to the smaller ``place_id`` and a
     miss gives nulls.  Distances are great-circle on a 6371 km sphere.
-
-    The search widens in steps (``levels``, then ``radius_km``).  The nearest
-    place within a step's radius is the nearest overall, so a point is
-    settled at the first step that finds a place; only unsettled points go
-    on.  Dense areas are thus resolved on small cells with few candidates
-    each, and sparse ones on large cells, so no cell join pairs every point
-    of a crowded area with every place there.  Places sharing a point are
-    reduced to the smallest id first.
     """
-    pts = points.select(F.col(lat).alias("__lat"), F.col(lon).alias("__lon")) \
-        .where(F.col("__lat").isNotNull() & F.col("__lon").isNotNull()).distinct()
-    usable = places.where(F.col("place_id").isNotNull() & F.col("latitude").isNotNull()
-                          & F.col("longitude").isNotNull()) \
-        .groupBy("latitude", "longitude").agg(F.min("place_id").alias("place_id"))
-    radii = [r for r in levels if r < radius_km] + [radius_km]
-    settled = []
-    todo = pts
-    for i, r in enumerate(radii):
-        found = _nearest_within(todo, usable, r)
-        if i == len(radii) - 1:
-            settled.append(found)
-        else:
-            found = materialize(found)
-            settled.append(found.where(F.col("__best").isNotNull()))
-            todo = found.where(F.col("__best").isNull()).select("__lat", "__lon")
-    near = settled[0]
-    for part in settled[1:]:
-        near = near.unionByName(part)
-    return near.select(F.col("__lat").alias(lat), F.col("__lon").alias(lon),
-                       F.col("__best.p").alias("place_id"), F.col("__best.d").alias("distance_km"))
+    wanted = points.select(F.col(lat).alias("lat"), F.col(lon).alias("lon")).dropna().distinct()
+    usable = places.select("place_id", "latitude", "longitude").dropna().groupBy("latitude", "longitude").agg(
+        F.min("place_id").alias("place_id"))
+    pairs = candidates(wanted, usable, radius_km).withColumn(
+        "d", haversine_km(F.col("lat"), F.col("lon"), F.col("latitude"), F.col("longitude")))
+    nearest = F.min(F.when(F.col("d") <= radius_km, F.struct("d", "place_id"))).alias("best")
+    return pairs.groupBy("lat", "lon").agg(nearest).select(
+        F.col("lat").alias(lat), F.col("lon").alias(lon), F.col("best.place_id").alias("place_id"), F.col("best.d").alias("distance_km"))
 
 
 def resolve_address(places: DataFrame) -> DataFrame:

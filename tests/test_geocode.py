@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import random
 
-from orderhouse.operators.geocode import enrich_geography, reverse_geocode
+from orderhouse.operators.geocode import candidates, enrich_geography, reverse_geocode
 
 R = 6371.0
 
@@ -70,3 +70,19 @@ def test_enrichment_overwrites_pending_stores_only(spark):
            for r in enrich_geography(stores, places, flag="geo").collect()}
     assert out == {1: ("Vila", "São Paulo", "hit"), 2: ("Santos", "SP", None), 3: (None, "x", "miss"),
                    4: ("", None, "miss"), 5: (None, None, "hit")}
+
+
+def test_crowded_areas_are_searched_on_small_cells(spark):
+    """Thousands of points and places within a kilometre, besides a few far apart."""
+    rnd = random.Random(9)
+    per_point = []
+    for n in (1000, 4000):
+        spots = [(i, -23.5 + rnd.random() * 0.009, -46.6 + rnd.random() * 0.009) for i in range(2 * n)]
+        spots += [(-i, -20.0 - i, -50.0 + i) for i in range(1, 20)]
+        places = spark.createDataFrame(spots[::2], "place_id long, latitude double, longitude double")
+        points = spark.createDataFrame([s[1:] for s in spots[1::2]], "lat double, lon double")
+        per_point.append(candidates(points, places).count() / n)
+        if n == 1000:
+            got = {(r.lat, r.lon): r.place_id for r in reverse_geocode(points, places, "lat", "lon").collect()}
+            assert got == _brute([s[1:] for s in spots[1::2]], spots[::2])
+    assert per_point[1] < 1.3 * per_point[0] < 60
