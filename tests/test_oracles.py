@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from orderhouse.plans import audits, forecasting, geography, hubs, loads, reports, segmentation, series_jobs, staging
+from orderhouse.plans import audits, figures, forecasting, geography, hubs, loads, partners, reports, segmentation, series_jobs, staging
 from tests.oracle import assert_same
 
 CASES = [
@@ -61,6 +61,9 @@ CASES = [
     (staging.table_rewrite_swap, staging.TABLE_REWRITE_SWAP_SQL),
     (hubs.hub_peak_load, hubs.HUB_PEAK_LOAD_SQL),
     (hubs.hub_outages, hubs.HUB_OUTAGES_SQL),
+    (partners.store_settlement, partners.STORE_SETTLEMENT_SQL),
+    (partners.courier_shifts, partners.COURIER_SHIFTS_SQL),
+    (figures.sales_cube, figures.SALES_CUBE_SQL),
     (audits.warehouse_key_audit, audits.WAREHOUSE_KEY_AUDIT_SQL),
     (audits.store_state_check, audits.STORE_STATE_CHECK_SQL),
     (staging.first_valid_profile, staging.FIRST_VALID_PROFILE_SQL),
