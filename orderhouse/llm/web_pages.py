@@ -12,11 +12,12 @@ they turn out to be wrapped around the article.
 from __future__ import annotations
 
 import re
+import sys
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
-from itertools import takewhile
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -66,24 +67,37 @@ def _names(kind: str, names: str) -> bool:
 
 
 class Element(NamedTuple):
-    """``covers`` are the numbers of the elements around it, and its own, that hide it unless they hold the article."""
+    """An open element; all but ``tag`` also says where the text in it belongs.
+
+    ``path`` numbers its path of block tags.  ``covers`` are the numbers of the
+    elements around it, and its own, that hide it unless they hold the article.
+    ``region`` is the region around it, and ``around`` the outermost article
+    element or else the innermost region or body.
+    """
 
     tag: str
-    path: str
+    path: int
+    heading: str
     hidden: bool
     covers: tuple[int, ...]
     in_article: bool
-    number: int
+    article: int
+    region: int
+    around: int
+    linked: bool
 
 
 class Block(NamedTuple):
-    """``inside`` are the numbers of the regions around it, without the page's body."""
+    """A piece of text; ``place`` is its number in the page, the rest as in its element."""
 
-    path: str
+    place: int
+    path: int
+    heading: str
     region: int
+    around: int
     in_article: bool
+    article: int
     covers: tuple[int, ...]
-    inside: tuple[int, ...]
     text: str
     linked: int
 
@@ -92,35 +106,45 @@ class Block(NamedTuple):
         """Characters outside links."""
         return max(0, len(self.text) - self.linked)
 
-    @property
-    def heading(self) -> str:
-        tag = self.path.rpartition("/")[2]
-        return tag if tag in _HEADINGS else ""
+
+class Region:
+    """A part of the page: the blocks from ``first`` on, up to ``last``."""
+
+    def __init__(self, parent: int, first: int) -> None:
+        self.parent, self.first, self.last = parent, first, sys.maxsize
+
+    def holds(self, place: int) -> bool:
+        return self.first <= place < self.last
 
 
 class PageReader(HTMLParser):
-    """Collects the visible text blocks of a page with their tag paths."""
+    """Collects the visible text blocks of a page with their tag paths; region 0 is the whole page."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open = [Element("", "", False, (), False, 0)]
+        self.open = [Element("", 0, "", False, (), False, 0, 0, 0, False)]
+        self.tags: Counter[str] = Counter()
+        self.paths: dict[tuple[int, str], int] = {}
         self.elements = 0
+        self.regions = [Region(0, 0)]
         self.blocks: list[Block] = []
         self.pieces: list[str] = []
         self.linked = 0
 
     def flush(self) -> None:
         if text := " ".join("".join(self.pieces).split()):
-            at = next(e for e in reversed(self.open) if e.tag in _BLOCK or not e.tag)
-            around = next((e for e in self.open if e.tag in _ARTICLE), None) or next(
-                (e for e in reversed(self.open) if e.tag in _REGION), self.open[0])
-            inside = tuple(e.number for e in self.open if e.tag in _REGION and e.tag != "body")
-            self.blocks.append(Block(at.path, around.number, at.in_article, at.covers, inside, text, self.linked))
+            e = self.open[-1]
+            self.blocks.append(Block(len(self.blocks), e.path, e.heading, e.region, e.around, e.in_article, e.article, e.covers,
+                                     text, self.linked))
         self.pieces, self.linked = [], 0
 
     def close_until(self, depth: int) -> None:
         if any(e.tag in _BLOCK for e in self.open[depth:]):
             self.flush()
+        for above, e in zip(self.open[depth - 1:], self.open[depth:]):
+            self.tags[e.tag] -= 1
+            if e.region != above.region:
+                self.regions[e.region].last = len(self.blocks)
         del self.open[depth:]
 
     def close_implied(self, tag: str) -> None:
@@ -143,19 +167,32 @@ class PageReader(HTMLParser):
         if tag in _VOID:
             return
         above = self.open[-1]
-        # Ids of headings and of sections of a text are made from its words.
-        named = ("class", "role") if above.in_article or tag in _HEADINGS or tag == "section" else ("class", "role", "id")
-        names = "" if tag in ("html", "body", *_ARTICLE) else " ".join(v or "" for k, v in attrs if k in named)
-        furniture = tag == "form" or bool(names) and _names(_FURNITURE, names)
+        # Ids of headings are made from their words.  Only a discussion or teaser is an article that is not the page's own.
+        named = ("class", "role") if tag in _HEADINGS else ("class", "role", "id")
+        names = "" if tag in ("html", "body") else " ".join(v or "" for k, v in attrs if k in named)
+        thread = bool(names) and _names(_THREADS, names)
+        furniture = tag == "form" or thread or bool(names) and tag not in _ARTICLE and _names(_FURNITURE, names)
         hidden = (above.hidden or tag in _HIDDEN or tag == "header" and not above.in_article
-                  or any(k == "hidden" for k, _ in attrs)
-                  or furniture and (tag not in _BLOCK or _names(_THREADS, names)))
-        path = f"{above.path}/{tag}" if tag in _BLOCK else above.path
+                  or any(k == "hidden" for k, _ in attrs) or furniture and (tag not in _BLOCK or thread))
         self.elements += 1
-        covers = (*above.covers, self.elements) if furniture else above.covers
-        self.open.append(Element(tag, path, hidden, covers, above.in_article or tag in _ARTICLE, self.elements))
+        self.tags[tag] += 1
+        if tag not in _BLOCK:
+            self.open.append(above._replace(tag=tag, hidden=hidden, linked=above.linked or tag == "a"))
+            return
+        region, around = above.region, above.around
+        if tag in _REGION and tag != "body":
+            region = len(self.regions)
+            self.regions.append(Region(above.region, len(self.blocks)))
+        if not above.in_article and (tag in _REGION or tag in _ARTICLE):
+            around = self.elements
+        self.open.append(Element(
+            tag, self.paths.setdefault((above.path, tag), len(self.paths) + 1), tag if tag in _HEADINGS else "", hidden,
+            (*above.covers, self.elements) if furniture else above.covers, above.in_article or tag in _ARTICLE,
+            above.article or (self.elements if tag == "article" else 0), region, around, above.linked))
 
     def handle_endtag(self, tag: str) -> None:
+        if not self.tags[tag]:
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth].tag == tag:
                 self.close_until(depth)
@@ -166,16 +203,33 @@ class PageReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.open[-1].hidden:
             self.pieces.append(data)
-            if any(e.tag == "a" for e in self.open):
+            if self.open[-1].linked:
                 self.linked += len(data)
 
 
-def read_blocks(html: str) -> list[Block]:
+def read_blocks(html: str) -> tuple[list[Block], list[Region]]:
     reader = PageReader()
     reader.feed(html)
     reader.close()
     reader.flush()
-    return reader.blocks
+    return reader.blocks, reader.regions
+
+
+def _without_teasers(blocks: list[Block], regions: list[Region]) -> list[Block]:
+    """Leave out articles much shorter than the page's longest, with the regions that hold nothing but them and their headings."""
+    sizes = Counter()
+    for b in blocks:
+        if b.article:
+            sizes[b.article] += b.size
+    teasers = {article for article, size in sizes.items() if size < THRESHOLD * max(sizes.values())}
+    main = [b.place for b in blocks if b.article and b.article not in teasers]
+    dropped: dict[int, Region] = {}
+    for b in blocks:
+        if b.article in teasers and b.article not in dropped:
+            r = b.region
+            while r and bisect_left(main, regions[r].first) == bisect_left(main, regions[r].last):
+                dropped[b.article], r = regions[r], regions[r].parent
+    return [b for b in blocks if b.article not in teasers and not any(r.holds(b.place) for r in dropped.values())]
 
 
 def _without_furniture(blocks: list[Block]) -> list[Block]:
@@ -188,12 +242,12 @@ def _without_furniture(blocks: list[Block]) -> list[Block]:
     whole = sum(b.size for b in blocks)
     opened = {cover for cover, size in sizes.items() if 2 * size > whole and counts[cover] > 1}
     marked = [b for b in blocks if b.in_article]
-    if len({b.region for b in marked}) == 1:
-        opened.update(cover for b in marked for cover in b.covers if cover < b.region)  # numbers grow inwards
+    if len({b.around for b in marked}) == 1:
+        opened.update(cover for b in marked for cover in b.covers if cover < b.around)  # numbers grow inwards
     return [b for b in blocks if opened.issuperset(b.covers)]
 
 
-def _with_surroundings(blocks: list[Block], body: list[int]) -> list[int]:
+def _with_surroundings(blocks: list[Block], regions: list[Region], body: list[int]) -> list[int]:
     """Add to the places of an unmarked article's body its title and the short blocks that belong to it.
 
     The title is the last first-level heading before a body without one, or
@@ -209,23 +263,25 @@ def _with_surroundings(blocks: list[Block], body: list[int]) -> list[int]:
         first_level = [i for i in above if blocks[i].heading == "h1"]
         if first_level or above and not blocks[start].heading:
             start = (first_level or above)[-1]
-    levels = zip(*(blocks[i].inside for i in (start, *body)))
-    shared = tuple(level[0] for level in takewhile(lambda level: len(set(level)) == 1, levels))
     taken = {start, *body}
-    if len(shared) > 1 and not any(blocks[i].heading for i in taken):  # no title: all that is next to the body
-        shared = shared[:-1]
-        start = next(i for i, b in enumerate(blocks) if b.inside[:len(shared)] == shared)
+    shared = blocks[start].region
+    while shared and not all(regions[shared].holds(blocks[i].place) for i in (start, end)):
+        shared = regions[shared].parent
+    if regions[shared].parent and not any(blocks[i].heading for i in taken):  # no title: all that is next to the body
+        shared = regions[shared].parent
+        start = next(i for i, b in enumerate(blocks) if regions[shared].holds(b.place))
     for i in range(start, len(blocks)):
         b = blocks[i]
-        if 2 * b.size > len(b.text) and (i < end or shared and b.inside[:len(shared)] == shared and b.text[-1] in ".!?…。！？"):
+        if 2 * b.size > len(b.text) and (i < end or shared and regions[shared].holds(b.place) and b.text[-1] in ".!?…。！？"):
             taken.add(i)
     return sorted(taken)
 
 
 def main_text(html: str | None) -> str:
     """The page's article: its blocks in page order, one on each line."""
-    blocks = _without_furniture(read_blocks(html or ""))
-    sums: dict[str, list[float]] = defaultdict(lambda: [0.0, 0.0, 0.0])
+    blocks, regions = read_blocks(html or "")
+    blocks = _without_teasers(_without_furniture(blocks), regions)
+    sums: dict[int, list[float]] = defaultdict(lambda: [0.0, 0.0, 0.0])
     for b in blocks:
         total = sums[b.path]
         total[0] += 1
@@ -234,10 +290,10 @@ def main_text(html: str | None) -> str:
     fused = {path: (length / n) * (1 + marks / n) for path, (n, length, marks) in sums.items()}
     best: dict[int, float] = defaultdict(float)
     for b in blocks:
-        best[b.region] = max(best[b.region], fused[b.path])
+        best[b.around] = max(best[b.around], fused[b.path])
     least = THRESHOLD * max(fused.values(), default=0.0)
-    body = [i for i, b in enumerate(blocks) if max(fused[b.path], SMOOTHING * best[b.region]) >= least]
-    return "\n".join(blocks[i].text for i in _with_surroundings(blocks, body))
+    body = [i for i, b in enumerate(blocks) if max(fused[b.path], SMOOTHING * best[b.around]) >= least]
+    return "\n".join(blocks[i].text for i in _with_surroundings(blocks, regions, body))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

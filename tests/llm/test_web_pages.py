@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+import tracemalloc
 
 from orderhouse.llm.web_pages import extract_text, main_text, page_text_report
 from tests.llm.tables import write_tables
@@ -54,6 +55,33 @@ def test_wrapped_article():
     assert main_text('<div class="ad">Buy this, now.</div><form><label>Name</label></form>') == ""
 
 
+def test_furniture_within_the_article():
+    """Comments, notices, sidebars and teasers stay out wherever they stand and however they are marked."""
+    long = "".join(f"<p>Sentence {i}, with some words, goes on and on until it ends.</p>" for i in range(5))
+    inner = f'<h1>Head</h1>{long}<h2 id="comments">Comments</h2><section id="related-work"><p>Others, too.</p></section>'
+    want = main_text(f"<article>{inner}</article>")
+    assert want.endswith("ends.\nComments\nOthers, too.")
+    thread = "<p>First! I think, therefore, I comment.</p>" * 9
+    extras = (f'<section id="comments">{thread}</section>', f'<div id="comments">{thread}</div>', f'<article class="comment">{thread}</article>',
+              '<div id="cookie-notice">We use cookies, always.</div>', '<div id="sidebar"><p>Read this, too.</p></div>')
+    for extra in extras:
+        for tag in ("article", "main"):
+            assert main_text(f"<body><{tag}>{inner}{extra}</{tag}>") == want, extra
+            assert main_text(f"<body><{tag}>{inner}</{tag}>{extra}") == want, extra
+        assert main_text(f"<body><div><h1>Head</h1>{long}</div>{extra}").count("\n") == 5, extra
+    teaser = "<section><h2>More stories</h2><article><h3>Else</h3><p>Elsewhere, too.</p></article></section>"
+    assert main_text(f"<body><main><article>{inner}</article>{teaser}</main>") == want
+    assert main_text(f"<body><article>{inner}</article>{teaser}") == want
+
+
+def test_deep_pages_take_little_memory():
+    tracemalloc.start()
+    assert main_text("<div>" * 50_000 + "deep, at last." + "</div></b>" * 50_000) == "deep, at last."
+    assert main_text("<div>a, b. " * 20_000).count("\n") == 19_999
+    assert tracemalloc.get_traced_memory()[1] < 60e6
+    tracemalloc.stop()
+
+
 def test_real_pages_equal_their_articles(spark, sf01):
     """The test pages mark their article; a plain cut of it must give the same text."""
     rows = page_text_report(spark, sf01).join(
