@@ -92,19 +92,8 @@ def lloyd_partials(batches, centers: dict):
     yield pd.DataFrame(rows, columns=["run", "cluster", "s_lat", "s_lon", "n", "cost"])
 
 
-def block_distance_sums(left: pd.DataFrame, right: pd.DataFrame, labelings: list) -> pd.DataFrame:
-    """Sum of Euclidean distances from each left point to the right points of each label.
-
-    One distance matrix per block pair serves every labeling: the per-label
-    sums are a product with the right block's one-hot label matrix.
-    """
-    cols = ["id", "labeling", "label", "dist_sum"]
-    if left.empty or right.empty:
-        return pd.DataFrame(columns=cols)
-    a = left[["lat", "lon"]].to_numpy(dtype=float)
-    b = right[["lat", "lon"]].to_numpy(dtype=float)
-    diff = a[:, None, :] - b[None, :, :]
-    dist = np.sqrt(np.einsum("nkd,nkd->nk", diff, diff))
+def _label_sums(dist: np.ndarray, left: pd.DataFrame, right: pd.DataFrame, labelings: list) -> list[pd.DataFrame]:
+    """Per labeling, each left point's distances summed up by the labels of the right points."""
     ids = left["id"].to_numpy(dtype=np.int64)
     parts = []
     for li, name in enumerate(labelings):
@@ -116,15 +105,23 @@ def block_distance_sums(left: pd.DataFrame, right: pd.DataFrame, labelings: list
         onehot = np.zeros((int(keep.sum()), len(uniq)))
         onehot[np.arange(len(inv)), inv] = 1.0
         sums = dist[:, keep] @ onehot
-        parts.append(pd.DataFrame({
-            "id": np.repeat(ids, len(uniq)),
-            "labeling": li,
-            "label": np.tile(uniq, len(ids)),
-            "dist_sum": sums.reshape(-1),
-        }))
-    if not parts:
-        return pd.DataFrame(columns=cols)
-    return pd.concat(parts, ignore_index=True)[cols]
+        parts.append(pd.DataFrame({"id": np.repeat(ids, len(uniq)), "labeling": li, "label": np.tile(uniq, len(ids)),
+                                   "dist_sum": sums.reshape(-1)}))
+    return parts
+
+
+def block_distance_sums(left: pd.DataFrame, right: pd.DataFrame, labelings: list, both: bool) -> pd.DataFrame:
+    """Sum of Euclidean distances from each left point to the right points of each label; with ``both``, the other way too.
+
+    One distance matrix per block pair serves every labeling and both sides.
+    """
+    parts = []
+    if not left.empty and not right.empty:
+        a, b = (side[["lat", "lon"]].to_numpy(dtype=float) for side in (left, right))
+        diff = a[:, None, :] - b[None, :, :]
+        dist = np.sqrt(np.einsum("nkd,nkd->nk", diff, diff))
+        parts = _label_sums(dist, left, right, labelings) + (_label_sums(dist.T, right, left, labelings) if both else [])
+    return pd.concat(parts) if parts else pd.DataFrame(columns=["id", "labeling", "label", "dist_sum"])
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

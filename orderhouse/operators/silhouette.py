@@ -9,8 +9,8 @@ blocks of at most ``block_size``; each pair of blocks is one cogroup task
 that computes the block's distance matrix in NumPy and emits, per left point
 and label, the sum of distances - never the pairs themselves.  Several
 labelings share one distance matrix.  Work is quadratic in the number of
-points; ``sample_fraction`` scores only a hash-chosen sample of points (still
-against all points) for an unbiased estimate at linear cost.
+points; given a sample as ``left``, only its points are scored (still against
+all points), for an unbiased estimate at linear cost.
 """
 
 from __future__ import annotations
@@ -39,21 +39,26 @@ def distance_sums(points: DataFrame, labelings: Sequence[str], n_points: int,
     """
     nb = max(1, math.ceil(n_points / block_size))
     right_b = _blocks(points, nb)
-    left_b = _blocks(left if left is not None else points, nb)
-    partners = F.sequence(F.lit(0), F.lit(nb - 1))
+    # A sample has few blocks, so all points are sent out a few times only.  Without one, each pair of blocks meets once.
+    left_blocks = nb if left is None else max(1, math.ceil(left.count() / block_size))
+    left_b = _blocks(points if left is None else left, left_blocks)
+    last = F.lit(nb - 1)
     lhs = left_b.select("id", "lat", "lon", *labelings, F.col("__blk").alias("__i"),
-                        F.explode(partners).alias("__j"))
+                        F.explode(F.sequence(F.col("__blk") if left is None else F.lit(0), last)).alias("__j"))
     # The right side carries its columns under fresh names: when both sides
     # derive from one frame, shared attribute ids let the optimizer prune the
     # right side's value columns out of the cogroup.
     names = list(labelings)
     value_cols = ["id", "lat", "lon", *names]
     rhs = right_b.select(*[F.col(c).alias(f"__r{n}") for n, c in enumerate(value_cols)],
-                         F.explode(partners).alias("__i"), F.col("__blk").alias("__j"))
+                         F.explode(F.sequence(F.lit(0), F.col("__blk") if left is None else F.lit(left_blocks - 1))).alias("__i"),
+                         F.col("__blk").alias("__j"))
     restore = {f"__r{n}": c for n, c in enumerate(value_cols)}
 
-    def pair(lpdf, rpdf):
-        return kern.block_distance_sums(lpdf, rpdf.rename(columns=restore), names)
+    whole = left is None
+
+    def pair(blocks, lpdf, rpdf):
+        return kern.block_distance_sums(lpdf, rpdf.rename(columns=restore), names, whole and blocks[0] != blocks[1])
 
     out = lhs.groupBy("__i", "__j").cogroup(rhs.groupBy("__i", "__j")).applyInPandas(
         pair, "id long, labeling int, label long, dist_sum double")

@@ -132,16 +132,15 @@ def clean_staging_tables(raw: dict[str, DataFrame], store: TableStore,
                          sizes: dict[str, int] | None = None) -> DataFrame:
     """Write the five cleaned tables and report rows affected per rule.
 
-    Counts are gathered while the tables are written (observed metrics), so
-    each table is read once.  ``sizes``, when given, receives the row count
+    Other counts are gathered while the tables are written (observed metrics).  ``sizes``, when given, receives the row count
     of each written table.  Any failure raises and stops the job.
     """
     spark = store.spark
     written: dict[str, int] = {} if sizes is None else sizes
-    o_in = Observation("orders_in")
-    orders_raw = raw["food_orders"].observe(o_in, F.count(F.lit(1)).alias("n"))
+    # Rows ahead of a shuffle are counted on their own, since its tasks may run again and would count twice.
+    n_orders = raw["food_orders"].count()
     rules = FOOD_DELIVERY_RULES["food_orders"]
-    deduped = latest_per_key(order_versions(orders_raw), list(rules.dedup_keys), rules.dedup_order)
+    deduped = latest_per_key(order_versions(raw["food_orders"]), list(rules.dedup_keys), rules.dedup_order)
     o_kept = Observation("orders_kept")
     deduped = deduped.observe(o_kept, F.count(F.lit(1)).alias("kept"),
                               F.count_if(F.col("order_delivery_cost").isNull()).alias("null_cost"))
@@ -169,7 +168,7 @@ def clean_staging_tables(raw: dict[str, DataFrame], store: TableStore,
     }))
 
     rows = [
-        ("food_orders", "dedup", "order_id", o_in.get["n"] - o_kept.get["kept"]),
+        ("food_orders", "dedup", "order_id", n_orders - o_kept.get["kept"]),
         ("food_orders", "fill", "order_delivery_cost", o_kept.get["null_cost"]),
         ("food_orders", "band", "order_amount_value", o_kept.get["kept"]),
         ("deliveries", "fill", "driver_id", d_obs.get["null_driver"]),

@@ -9,6 +9,7 @@ import numpy as np
 
 from orderhouse.operators import kmeans as km
 from orderhouse.operators import silhouette as sil
+from orderhouse.plans import segmentation
 from orderhouse.sources.store import materialize
 
 
@@ -87,3 +88,23 @@ def test_elbow_and_peak_pick_smaller_k_on_ties(spark):
                                    (6, 10.0, 0.3)], "k int, inertia double, silhouette double")
     r = km.elbow_and_peak(sweep).first()
     assert (r["elbow_k"], r["silhouette_k"]) == (3, 3)
+
+
+def test_sampled_scores_equal_those_of_all_points(spark):
+    rnd = random.Random(8)
+    rows = [(i, rnd.gauss(i % 4, 0.5), rnd.gauss(0, 1), i % 4) for i in range(120)]
+    pts = spark.createDataFrame(rows, "id long, lat double, lon double, g long")
+    every = {r["id"]: r["s"] for r in sil.silhouettes(pts, ["g"], block_size=25).collect()}
+    some = {r["id"]: r["s"] for r in sil.silhouettes(pts, ["g"], left=pts.where("id < 40"), block_size=15).collect()}
+    assert len(every) == 120 and len(some) == 40 and all(abs(every[i] - s) < 1e-9 for i, s in some.items())
+
+
+def test_centroids_are_means_of_their_stores(spark, sf01):
+    stores = segmentation.store_clusters(spark, sf01).toPandas().groupby("cluster")
+    rows = segmentation.kmeans_centroids(spark, sf01).collect()
+    assert len(rows) == 4
+    for r in rows:
+        group = stores.get_group(r["cluster"])
+        assert r["n_stores"] == len(group)
+        assert math.isclose(r["centroid_latitude"], group["store_latitude"].mean())
+        assert math.isclose(r["centroid_longitude"], group["store_longitude"].mean())

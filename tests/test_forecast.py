@@ -14,6 +14,8 @@ from orderhouse.operators import backtest as bt
 from orderhouse.operators import forecast as fc
 from orderhouse.operators.solver import map_solve
 from orderhouse.plans import forecasting
+from orderhouse.plans.series_jobs import kept_order_series
+from orderhouse.sources.store import TableStore
 
 
 def test_easter_and_good_friday(spark):
@@ -232,3 +234,28 @@ def test_events_of_a_user_replace_holidays(spark, sf01):
     assert all(r["event_effect"] == 0 for r in rows.values() if r["events"] is None)
     again = forecasting.event_calendar_forecast(spark, sf01, calendar.distinct().orderBy(F.desc("event"))).collect()
     assert {r["ds"]: r for r in again} == rows
+
+
+def test_order_forecast_rounds_the_model_and_publishes_its_accuracy(spark, sf01):
+    future = {r["ds"]: r["yhat"] for r in forecasting.forecast_predict(spark, sf01).collect()}
+    out = forecasting.order_volume_forecast(spark, sf01).collect()
+    last = forecasting.future_calendar(spark, sf01).where("not is_future").agg(F.max("ds")).first()[0]
+    assert sorted(r["forecast_date"] for r in out) == [last + dt.timedelta(days=i) for i in range(1, 31)]
+    assert all(abs(r["expected_orders"] - future[r["forecast_date"]]) <= 0.5 + 1e-6 for r in out)
+    accuracy = TableStore.default(spark).table("forecast_accuracy").first()
+    assert accuracy["n_horizons"] > 0 and accuracy["verdict"] in ("good", "needs improvement")
+    short = forecasting.published_backtest(_series(spark, 50, lambda i: 10))
+    assert short.count() == 0 and TableStore.default(spark).table("forecast_accuracy").first()["verdict"] == "too short"
+
+
+def test_revenue_forecast_follows_its_series(spark, sf01):
+    last = forecasting.revenue_series(spark, sf01).agg(F.max("ds")).first()[0]
+    out = forecasting.revenue_forecast(spark, sf01).collect()
+    assert sorted(r["forecast_date"] for r in out) == [last + dt.timedelta(days=i) for i in range(1, 31)]
+    assert all(math.isfinite(r["expected_revenue"]) for r in out)
+
+
+def test_fitted_parameters_are_complete(spark, sf01):
+    rows = {r["parameter"]: r["value"] for r in forecasting.forecast_fit(spark, sf01).collect()}
+    assert rows["y_scale"] == kept_order_series(spark, sf01).agg(F.max("y")).first()[0]
+    assert {"k", "m", "weekly_1", "yearly_20", "sigma_obs", "y_scale"} < set(rows) and rows["sigma_obs"] > 0
