@@ -234,10 +234,17 @@ def load_folder(spark: SparkSession, folder: str, store: TableStore, exempt: Map
     ``exempt`` names columns by table that are not converted by their names.
     A file that cannot be read or stored is reported, and the others load.
     """
+    files = list_files(spark, folder)
+    try:
+        known = layouts(spark, files)
+    except Exception as exc:  # some file cannot be read; each is then probed alone
+        log.warning("probing %s as a whole failed: %s", folder, exc)
+        known = {}
+
     def load(f: RawFile) -> Loaded:
         encoding = None
         try:
-            layout = layouts(spark, [f])[f.table]
+            layout = known.get(f.table) or layouts(spark, [f])[f.table]
             encoding = layout.encoding
             text = read_text_columns(spark, f.path, layout)
             inferred = {r["column_name"]: r["inferred_type"] for r in infer_types(text).collect()}
@@ -249,7 +256,7 @@ def load_folder(spark: SparkSession, folder: str, store: TableStore, exempt: Map
 
     # Files load as independent Spark jobs submitted side by side.
     with ThreadPoolExecutor(max_workers=max(1, parallel_files)) as pool:
-        return list(pool.map(load, list_files(spark, folder)))
+        return list(pool.map(load, files))
 
 
 def ingest_folder(spark: SparkSession, folder: str, store: TableStore,

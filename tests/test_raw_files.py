@@ -142,3 +142,17 @@ def test_conversion_report_counts_lost_values(spark, folder):
     assert got[("stores", "store_latitude")] == ("number", "double", 1, 0)
     assert got[("orders", "exported_at")] == ("inferred", "string", 3, 0) and len(got) == 8
     assert {r["order_amount"] for r in store.table("orders").collect()} == {"12.5", "1d", "7"}
+
+
+def test_an_unreadable_file_stops_no_other(spark, folder, monkeypatch):
+    probe = raw_files.layouts
+
+    def failing(spark, files):
+        if any(f.table == "stores" for f in files):
+            raise OSError("stores.csv cannot be read")
+        return probe(spark, files)
+
+    monkeypatch.setattr(raw_files, "layouts", failing)
+    store = TableStore(spark, raw_files_root(spark), database="staging_unreadable")
+    report = {r["table_name"]: (r["n_rows"], r["status"]) for r in raw_files.ingest_folder(spark, folder, store).collect()}
+    assert report == {"stores": (None, "failed"), "orders": (3, "loaded")}
