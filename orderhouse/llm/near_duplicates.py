@@ -8,12 +8,14 @@ similarity, and likely pairs are confirmed on their full sets.
 
 Candidates are not paired all with all.  Each band group links its members to
 one of them, picked at random, and only documents that this leaves apart are
-compared among each other.
+compared among each other.  In large groups that is not all with all either:
+sets are described by how they differ from one central set, and those that are
+linked, but not through the centre, share some of their rarest differences.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -36,10 +38,15 @@ BUCKETS = 10
 BAND = 5
 MANTISSA_BITS = 10
 EMPTY = 0xFFFF
+# Groups of more documents than this are not paired all with all.
+SMALL_GROUP = 32
+# Counts of differences that help to tell rare ones from frequent ones, the most frequent first.
+KNOWN_COUNTS = 1 << 16
 # Estimates below this are more than five standard errors under the threshold.
 LEAST_ESTIMATE = 0.58
 
 SKETCHES = "doc_id long, n_shingles long, set_a long, set_b long, registers binary, bands array<long>"
+DIFFERENCES = "centre long, doc_id long, component long, far boolean, brief boolean, cost long, slack long, others long, key long"
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -132,6 +139,97 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
+def _differences(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Row, size of the centre's set, and keys of the shingles that a set adds to it and of those that it lacks."""
+    for row, texts in enumerate(zip(batch.column("text_doc_id").to_pylist(), batch.column("text_centre").to_pylist())):
+        own, centre = map(_set_of, texts)
+        if len(own) and len(centre):
+            name = np.bitwise_xor.reduce(mix(centre))
+            yield row, len(centre), *(mix(np.setdiff1d(x, y, assume_unique=True) ^ name) for x, y in ((own, centre), (centre, own)))
+
+
+def _frequent_differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [keys for _, _, *both in _differences(batch) for keys in both]
+        keys, times = np.unique(np.concatenate([np.empty(0, np.uint64), *found]), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)[times > 2]), pa.array(times[times > 2])], names=["key", "times"])
+
+
+def _rare_differences(known: np.ndarray, times: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """As many of each set's rarest differences as a linked set must share one of.
+
+    With ``a`` shingles added to a centre of ``c`` and ``m`` missing, a set
+    costs ``75 a + 100 m``, and is linked with the centre if that is at most
+    the slack ``25 c``.  Two sets are linked if 175 times the number of their
+    common differences is at least the sum of their costs less the slack.  So
+    a set that is ``far``, not linked with the centre, shares differences with
+    every set that it is linked with: at least a hundredth of what it costs
+    beyond the slack, and more than 1/175 of what the other one costs.  Rows
+    that are not ``brief`` are needed only against sets near the centre.
+
+    ``others`` counts the set's differences from this one on.  Sets near the
+    centre have one more row, without a key.
+    """
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            taken, columns = [], []
+            for row, size, added, missing in _differences(batch):
+                keys = np.concatenate([added, missing])
+                place = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+                often = np.where(known[place] == keys, times[place], 0)
+                keys = keys[np.lexsort((keys, np.arange(len(keys)) >= len(added), often))]
+                cost = SIMILARITY_PERCENT * len(added) + 100 * len(missing)
+                slack = (100 - SIMILARITY_PERCENT) * size
+                far, with_far = cost > slack, cost // (100 + SIMILARITY_PERCENT) + 1
+                with_near = -((slack - cost) // 100) if far else with_far
+                n = len(keys) - with_near + 1
+                place = np.arange(n if far else n + 1)
+                brief = place <= len(keys) - max(with_near, with_far)
+                taken.append(np.full(len(place), row))
+                columns.append((np.full(len(place), far), brief, np.full(len(place), cost), np.full(len(place), slack),
+                                len(keys) - place, np.append(keys, np.uint64(0))[place].view(np.int64), place == n))
+            if taken:
+                *plain, keys, none = map(np.concatenate, zip(*columns))
+                of = batch.select(["centre", "doc_id", "component"]).take(pa.array(np.concatenate(taken)))
+                yield pa.RecordBatch.from_arrays([*of.columns, *map(pa.array, plain), pa.array(keys, mask=none)],
+                                                 names=[*of.schema.names, "far", "brief", "cost", "slack", "others", "key"])
+    return rows
+
+
+def _texts(documents: DataFrame, needed: DataFrame) -> DataFrame:
+    return stored(may_match(documents.where("text is not null").select("doc_id", "text"), needed, "doc_id").join(needed, "doc_id"))
+
+
+def _around_centres(groups: DataFrame, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Links with the centres of large ``groups``, and pairs ``a, b`` that hold all other links between components."""
+    # Groups with members in common share a centre: each document has a favourite, each group takes the commonest.
+    weights = groups.groupBy("doc_id").agg(F.sum("n").alias("weight"))
+    heaviest = groups.join(weights, "doc_id").groupBy("band").agg(F.max(F.struct("weight", "doc_id")).alias("heaviest"))
+    favourites = groups.join(heaviest, "band").groupBy("doc_id").agg(F.max("heaviest").alias("favourite"))
+    centres = groups.join(favourites, "doc_id").groupBy("band").agg(F.mode("favourite.doc_id").alias("centre"))
+    members = stored(groups.join(centres, "band").select("centre", "doc_id", "component").distinct())
+    texts = _texts(documents, members.select(F.explode(F.array("centre", "doc_id")).alias("doc_id")).distinct())
+    both = members.join(texts.toDF("centre", "text_centre"), "centre").join(texts.toDF("doc_id", "text_doc_id"), "doc_id")
+
+    counts = both.mapInArrow(_frequent_differences, "key long, times long").groupBy("key").agg(F.sum("times").alias("times"))
+    most = counts.orderBy(F.desc("times"), "key").limit(KNOWN_COUNTS).collect()
+    known = sorted((r.key % 2**64, r.times) for r in most) or [(0, 0)]
+    keys, times = np.array([k for k, _ in known], np.uint64), np.array([n for _, n in known])
+    rare = stored(both.mapInArrow(_rare_differences(keys, times), DIFFERENCES))
+
+    near = rare.where("key is null and doc_id <> centre").select(
+        F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b"))
+    mixed = rare.where("key is not null").groupBy("key").agg(
+        F.min("component").alias("x"), F.max("component").alias("y"), F.max("far").alias("any")).where("x <> y and any").select("key")
+    shared = stored(rare.join(mixed, "key"))
+    one, other = shared.where("far").alias("one"), shared.where("brief").alias("other")
+    pairs = one.join(other, F.expr(f"""
+        one.key = other.key and one.component <> other.component and (not other.far or one.doc_id < other.doc_id)
+        and least(one.others, other.others) * {100 + SIMILARITY_PERCENT} >= one.cost + other.cost - one.slack"""))
+    return near.distinct(), pairs.select(
+        F.least("one.doc_id", "other.doc_id").alias("a"), F.greatest("one.doc_id", "other.doc_id").alias("b"))
+
+
 def _links(pairs: DataFrame, sketches: DataFrame, documents: DataFrame) -> DataFrame:
     """The pairs ``a, b`` that are linked."""
     def side(table: DataFrame, name: str, column: str) -> DataFrame:
@@ -147,7 +245,7 @@ def _links(pairs: DataFrame, sketches: DataFrame, documents: DataFrame) -> DataF
     likely = stored(near.select("a", "b", F.col("sketch_a.registers").alias("registers_a"),
                                 F.col("sketch_b.registers").alias("registers_b")).mapInArrow(_likely, "a long, b long"))
     needed = ends(likely)
-    texts = stored(may_match(documents.where("text is not null").select("doc_id", "text"), needed, "doc_id").join(needed, "doc_id"))
+    texts = _texts(documents, needed)
     both = likely.join(side(texts, "a", "text"), "a").join(side(texts, "b", "text"), "b").select("a", "b", "text_a", "text_b")
     return stored(both.mapInArrow(_confirmed, "a long, b long").distinct())
 
@@ -205,12 +303,18 @@ def find_components(documents: DataFrame) -> DataFrame:
     parts = connected(links)
     apart = grouped.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "band", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
-    mixed = apart.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("band")
+    mixed = apart.groupBy("band").agg(
+        F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n")).where("x <> y").select("band", "n")
     apart = stored(apart.join(mixed, "band"))
-    others = apart.toDF("band", "other", "other_size", "other_component")
+    large, small = apart.where(F.col("n") > SMALL_GROUP), apart.where(F.col("n") <= SMALL_GROUP).drop("n")
+    others = small.toDF("band", "other", "other_size", "other_component")
     alike = (F.least("n_shingles", "other_size") * 100 >= F.greatest("n_shingles", "other_size") * SIMILARITY_PERCENT)
-    rest = apart.join(others, "band").where("component <> other_component and doc_id < other").where(alike).select(
-        F.col("doc_id").alias("a"), F.col("other").alias("b")).distinct().join(stars, ["a", "b"], "left_anti")
+    rest = small.join(others, "band").where("component <> other_component and doc_id < other").where(alike).select(
+        F.col("doc_id").alias("a"), F.col("other").alias("b"))
+    if not large.isEmpty():
+        near, pairs = _around_centres(large, documents)
+        links, rest = links.union(near), rest.union(pairs)
+    rest = rest.distinct().join(stars, ["a", "b"], "left_anti")
     parts = connected(links.union(_links(rest, nodes, documents)))
 
     of_sets = sets.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(

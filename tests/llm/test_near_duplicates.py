@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import random
 import re
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 
+from orderhouse.llm import near_duplicates
 from orderhouse.llm.near_duplicates import (connected, drop_near_duplicates, estimate, near_duplicate_report, registers_of,
                                             shingle_sets)
 from tests.llm.tables import write_tables
@@ -57,6 +59,28 @@ def test_chains_copies_and_odd_rows(spark, tmp_path):
     assert {r.doc_id for r in kept.collect()} == {i for i, _, _, first in expected(rows) if first}
 
 
+def test_large_group_of_near_copies(spark, tmp_path, monkeypatch):
+    """Made-up texts: copies of one text, and copies of copies, with words replaced, left out or added."""
+    rng = random.Random(4)
+    rows = []
+    for i in range(500):
+        words = rows[rng.randrange(i)][1].split() if i > 300 and i % 5 == 0 else [f"w{k}" for k in range(150)]
+        for k in range(rng.randrange(1, 4) if i > 300 and i % 5 == 0 else rng.randrange(9)):
+            at = rng.randrange(len(words) - 1)
+            words[at:at + rng.choice((1, 1, 1, 2, 0))] = rng.choice(([f"n{i}x{k}"], [f"n{i}x{k}"], [f"shared{k}"], []))
+        rows.append((i, " ".join(words)))
+    write_tables(spark, tmp_path, documents=("doc_id long, text string", rows))
+    compared, links = [], near_duplicates._links
+
+    def counted(pairs, *tables):
+        compared.append(pairs.count())
+        return links(pairs, *tables)
+
+    monkeypatch.setattr(near_duplicates, "_links", counted)
+    assert {tuple(r) for r in near_duplicate_report(spark, str(tmp_path)).collect()} == expected(rows)
+    assert compared[-1] < 0.1 * len(rows) * (len(rows) - 1) / 2
+
+
 def test_rows_without_or_with_the_same_id(spark):
     docs = spark.createDataFrame([(None, "a b c"), (None, "a b c"), (1, "a b c"), (1, "x y z"), (2, "x y z")], "doc_id long, text string")
     assert sorted((str(r.doc_id), r.text) for r in drop_near_duplicates(docs).collect()) == [
