ingest_conversion_report: count lost values while types are inferred

Symptom: after a folder was loaded, the report parsed every CSV file a third time to count fields that became null.
Evidence: each file had three CSV scans (type inference, write, loss counts), 25,231,322 rows read for 0.10 GB of tables.
Fix: the aggregate that infers types also counts non-empty and lost fields, and skips type counters for columns typed by name.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1949 -> 1420 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 13.85 GB, longest task 43 -> 23 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 11033 -> 6592 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 110.94 -> 84.72 GB, longest task 42 -> 23 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1966 -> 1073 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 13.85 GB, longest task 35 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -149,21 +149,30 @@ def _is_datetime_text(c: Column) -> Column:
     return F.when(shaped, parsed).otherwise(F.lit(False))
 
 
-def infer_types(text: DataFrame) -> DataFrame:
+def infer_types(text: DataFrame, named: Mapping[str, Conversion] | None = None) -> DataFrame:
     """``(column_name, position, inferred_type)`` from every non-empty value.
 
     First match wins: no value TEXT; all integers BIGINT, or TEXT if one is
     too long for it; all decimal numbers DOUBLE; all date-time text DATETIME;
     else TEXT.  One aggregate of five counters per column.
+
+    ``named`` holds the conversions of columns that need no inference; their
+    type is null here.  If it is given, the same aggregate also counts each
+    column's non-empty fields, ``n_values``, and those that become null when
+    they are stored, ``n_lost``.
     """
     cols = text.columns
     aggs = []
     for i, c in enumerate(cols):
         v = F.col(f"`{c}`")
-        aggs += [F.count(v).alias(f"n{i}"), F.count_if(v.rlike(INTEGER_PATTERN)).alias(f"i{i}"),
-                 F.count_if(v.rlike(INTEGER_PATTERN) & v.try_cast("bigint").isNull()).alias(f"l{i}"),
-                 F.count_if(v.rlike(NUMBER_PATTERN)).alias(f"d{i}"),
-                 F.count_if(_is_datetime_text(v)).alias(f"t{i}")]
+        aggs.append(F.count(v).alias(f"n{i}"))
+        if named is not None:
+            aggs.append(F.count(named[c].value if c in named else parse_number(v)).alias(f"k{i}"))
+        if not named or c not in named:
+            aggs += [F.count_if(v.rlike(INTEGER_PATTERN)).alias(f"i{i}"),
+                     F.count_if(v.rlike(INTEGER_PATTERN) & v.try_cast("bigint").isNull()).alias(f"l{i}"),
+                     F.count_if(v.rlike(NUMBER_PATTERN)).alias(f"d{i}"),
+                     F.count_if(_is_datetime_text(v)).alias(f"t{i}")]
     counts = text.agg(*aggs)
 
     def kind(i: int) -> Column:
@@ -173,9 +182,18 @@ def infer_types(text: DataFrame) -> DataFrame:
                 .when(F.col(f"d{i}") == n, F.lit("DOUBLE")).when(F.col(f"t{i}") == n, F.lit("DATETIME"))
                 .otherwise(F.lit("TEXT")))
 
-    return counts.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.lit(i + 1).alias("position"), kind(i).alias("inferred_type"))
-        for i, c in enumerate(cols)])).alias("s")).select("s.*")
+    def found(i: int, c: str) -> Column:
+        by_name = bool(named) and c in named
+        inferred = F.lit(None).cast("string") if by_name else kind(i)
+        fields = [F.lit(c).alias("column_name"), F.lit(i + 1).alias("position"), inferred.alias("inferred_type")]
+        if named is not None:
+            lost = F.col(f"n{i}") - F.col(f"k{i}")
+            # Integers and text are stored whole, or the column would have another type.
+            fields += [F.col(f"n{i}").alias("n_values"),
+                       (lost if by_name else F.when(inferred == "DOUBLE", lost).otherwise(0)).alias("n_lost")]
+        return F.struct(*fields)
+
+    return counts.select(F.explode(F.array(*[found(i, c) for i, c in enumerate(cols)])).alias("s")).select("s.*")
 
 
 def infer_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,15 +213,26 @@ class Conversion(NamedTuple):
     value: Column
 
 
+def named_conversions(text: DataFrame, exempt: Collection[str] = ()) -> dict[str, Conversion]:
+    """Moments and numbers by name, without the ``exempt`` columns."""
+    out = {}
+    for c in text.columns:
+        v = F.col(f"`{c}`")
+        if c not in exempt and is_moment_column(c):
+            out[c] = Conversion(c, "timestamp", "timestamp_ntz", parse_moment(v))
+        elif c not in exempt and is_numeric_column(c):
+            out[c] = Conversion(c, "number", "double", parse_number(v))
+    return out
+
+
 def conversions(text: DataFrame, inferred: dict[str, str], exempt: Collection[str] = ()) -> list[Conversion]:
     """Staging columns: moments by name, numbers by name, else and for ``exempt`` columns by what their values are."""
+    named = named_conversions(text, exempt)
     out = []
     for c in text.columns:
         v = F.col(f"`{c}`")
-        if c not in exempt and is_moment_column(c):
-            out.append(Conversion(c, "timestamp", "timestamp_ntz", parse_moment(v)))
-        elif c not in exempt and is_numeric_column(c):
-            out.append(Conversion(c, "number", "double", parse_number(v)))
+        if c in named:
+            out.append(named[c])
         elif inferred.get(c) == "BIGINT":
             out.append(Conversion(c, "inferred", "bigint", v.try_cast("bigint")))
         elif inferred.get(c) == "DOUBLE":
@@ -223,16 +252,18 @@ class Loaded(NamedTuple):
     file: RawFile
     encoding: str | None
     n_rows: int | None = None
-    text: DataFrame | None = None
     conversions: list[Conversion] | None = None
+    losses: dict[str, tuple[int, int]] | None = None
 
 
 def load_folder(spark: SparkSession, folder: str, store: TableStore, exempt: Mapping[str, Collection[str]] | None = None,
-                parallel_files: int = 4) -> list[Loaded]:
+                parallel_files: int = 4, count_losses: bool = False) -> list[Loaded]:
     """Load every raw file into a typed staging table.
 
     ``exempt`` names columns by table that are not converted by their names.
     A file that cannot be read or stored is reported, and the others load.
+    With ``count_losses``, ``losses`` holds each column's non-empty fields and
+    those stored as null.
     """
     files = list_files(spark, folder)
     try:
@@ -247,9 +278,11 @@ def load_folder(spark: SparkSession, folder: str, store: TableStore, exempt: Map
             layout = known.get(f.table) or layouts(spark, [f])[f.table]
             encoding = layout.encoding
             text = read_text_columns(spark, f.path, layout)
-            inferred = {r["column_name"]: r["inferred_type"] for r in infer_types(text).collect()}
-            columns = conversions(text, inferred, (exempt or {}).get(f.table, ()))
-            return Loaded(f, encoding, store.publish(f.table, text.select(*(c.value.alias(c.column) for c in columns))), text, columns)
+            by_value = (exempt or {}).get(f.table, ())
+            found = infer_types(text, named_conversions(text, by_value) if count_losses else None).collect()
+            columns = conversions(text, {r["column_name"]: r["inferred_type"] for r in found}, by_value)
+            losses = {r["column_name"]: (r["n_values"], r["n_lost"]) for r in found} if count_losses else None
+            return Loaded(f, encoding, store.publish(f.table, text.select(*(c.value.alias(c.column) for c in columns))), columns, losses)
         except Exception as exc:  # a bad file is reported; the folder load goes on
             log.warning("ingest of %s failed: %s", f.path, exc)
             return Loaded(f, encoding)
@@ -275,17 +308,9 @@ def conversion_report(spark: SparkSession, folder: str, store: TableStore,
     column_type``, its non-empty fields ``n_values`` and those stored as null,
     ``n_lost``.
     """
-    parts = []
-    for x in load_folder(spark, folder, store, exempt):
-        if x.conversions:
-            counts = x.text.agg(*(c for i, col in enumerate(x.conversions) for c in (
-                F.count(F.col(f"`{col.column}`")).alias(f"v{i}"), F.count(col.value).alias(f"k{i}"))))
-            parts.append(counts.select(F.inline(F.array(*(F.struct(
-                F.lit(x.file.table).alias("table_name"), F.lit(col.column).alias("column_name"), F.lit(col.rule).alias("rule"),
-                F.lit(col.spark_type).alias("column_type"), F.col(f"v{i}").alias("n_values"),
-                (F.col(f"v{i}") - F.col(f"k{i}")).alias("n_lost")) for i, col in enumerate(x.conversions))))))
-    empty = spark.createDataFrame([], "table_name string, column_name string, rule string, column_type string, n_values bigint, n_lost bigint")
-    return reduce(DataFrame.unionByName, parts, empty)
+    report = [(x.file.table, c.column, c.rule, c.spark_type, *x.losses[c.column])
+              for x in load_folder(spark, folder, store, exempt, count_losses=True) for c in x.conversions or ()]
+    return spark.createDataFrame(report, "table_name string, column_name string, rule string, column_type string, n_values bigint, n_lost bigint")
 
 
 def create_typed_tables(spark: SparkSession, folder: str, store: TableStore) -> DataFrame:

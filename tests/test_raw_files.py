@@ -144,6 +144,28 @@ def test_conversion_report_counts_lost_values(spark, folder):
     assert {r["order_amount"] for r in store.table("orders").collect()} == {"12.5", "1d", "7"}
 
 
+def test_losses_are_counted_with_the_types(spark, tmp_path):
+    """The report reads no raw file again; rows without values, repeated rows and files without rows count as they are."""
+    d = tmp_path / "raw"
+    d.mkdir()
+    (d / "fees.csv").write_text('fee,paid_date,note\n1.5,1/31/2021 7:05:09 PM,a\n1.5,1/31/2021 7:05:09 PM,a\n1d,never,""\n,,\n')
+    (d / "header.csv").write_text("id,cost\n")
+    (d / "empty.csv").write_text("")
+    # Made-up corrupted text: a number that ends in a stray control character cannot be stored as one.
+    (d / "sizes.csv").write_text("size,code\n1.5,7\n2.5\u0085,8\n", encoding="utf-8")
+    store = TableStore(spark, raw_files_root(spark), database="staging_losses")
+    report = raw_files.conversion_report(spark, str(d), store)
+    assert report.inputFiles() == []
+    assert {tuple(r) for r in report.collect()} == {
+        ("fees", "fee", "number", "double", 3, 1), ("fees", "paid_date", "timestamp", "timestamp_ntz", 3, 1),
+        ("fees", "note", "inferred", "string", 2, 0),
+        ("sizes", "size", "inferred", "double", 2, 1), ("sizes", "code", "inferred", "bigint", 2, 0),
+        ("header", "id", "inferred", "string", 0, 0), ("header", "cost", "number", "double", 0, 0)}
+    when = dt.datetime(2021, 1, 31, 19, 5, 9)
+    rows = sorted(map(tuple, store.table("fees").collect()), key=str)
+    assert rows == [(1.5, when, "a"), (1.5, when, "a"), (None, None, None), (None, None, None)]
+
+
 def test_an_unreadable_file_stops_no_other(spark, folder, monkeypatch):
     probe = raw_files.layouts
 
