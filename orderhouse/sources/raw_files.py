ingest_raw_folder: infer only the types that column names leave open

Symptom: inferring column types took more CPU than parsing and writing the typed tables, though moment and number columns get their type by name.
Evidence: on 0.01 GB of tables, the inference stage of food_orders used 9 s of JVM CPU and its write 3 s; ISO date-time text also went through the month-first parser, which fails slowly.
Fix: a load reads only columns without a type by name for inference, skips that scan if there are none, and tries a date-time layout only on text with its date separator.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1862 -> 1093 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 13.85 -> 13.85 GB, longest task 44 -> 18 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 10145 -> 5278 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 84.72 -> 84.72 GB, longest task 44 -> 33 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1684 -> 1283 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 13.85 -> 13.85 GB, longest task 36 -> 21 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -33,8 +33,8 @@ log = logging.getLogger(__name__)
 UTF8 = "UTF-8"
 LATIN1 = "ISO-8859-1"
 
-# Text layouts accepted as DATETIME by type inference.
-DATETIME_FORMATS = ("M/d/yyyy h:mm:ss a", "yyyy-MM-dd HH:mm:ss")
+# Text layouts accepted as DATETIME by type inference, by the mark between the parts of their date.
+DATETIME_FORMATS = {"/": "M/d/yyyy h:mm:ss a", "-": "yyyy-MM-dd HH:mm:ss"}
 
 SPARK_TYPES = {"BIGINT": "bigint", "DOUBLE": "double", "DATETIME": "timestamp_ntz", "TEXT": "string"}
 
@@ -143,8 +143,9 @@ def profile_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _is_datetime_text(c: Column) -> Column:
-    """Date-time text; the parsers only see text shaped like a date and time."""
-    parsed = reduce(lambda a, b: a | b, [parse_moment(c, fmt).isNotNull() for fmt in DATETIME_FORMATS])
+    """Date-time text; each parser only sees text shaped like its dates, since failing on a text is slow."""
+    parsed = reduce(lambda a, b: a | b, [parse_moment(F.when(c.contains(mark), c), fmt).isNotNull()
+                                         for mark, fmt in DATETIME_FORMATS.items()])
     shaped = (F.length(c) > 8) & c.contains(":") & c.rlike("[0-9]")
     return F.when(shaped, parsed).otherwise(F.lit(False))
 
@@ -279,7 +280,12 @@ def load_folder(spark: SparkSession, folder: str, store: TableStore, exempt: Map
             encoding = layout.encoding
             text = read_text_columns(spark, f.path, layout)
             by_value = (exempt or {}).get(f.table, ())
-            found = infer_types(text, named_conversions(text, by_value) if count_losses else None).collect()
+            named = named_conversions(text, by_value)
+            if count_losses:
+                found = infer_types(text, named).collect()
+            else:  # only columns that their names do not type are read here
+                others = [f"`{c}`" for c in text.columns if c not in named]
+                found = infer_types(text.select(*others)).collect() if others else []
             columns = conversions(text, {r["column_name"]: r["inferred_type"] for r in found}, by_value)
             losses = {r["column_name"]: (r["n_values"], r["n_lost"]) for r in found} if count_losses else None
             return Loaded(f, encoding, store.publish(f.table, text.select(*(c.value.alias(c.column) for c in columns))), columns, losses)

@@ -166,6 +166,31 @@ def test_losses_are_counted_with_the_types(spark, tmp_path):
     assert rows == [(1.5, when, "a"), (1.5, when, "a"), (None, None, None), (None, None, None)]
 
 
+def test_a_load_infers_only_types_that_names_leave_open(spark, tmp_path, monkeypatch):
+    d = tmp_path / "raw"
+    d.mkdir()
+    (d / "fees.csv").write_text("id,fee,paid_date\n1,1.5,1/31/2021 7:05:09 PM\n1,x,\n,,\n")
+    (d / "costs.csv").write_text("cost,time\n1,2\n1,2\n,soon\n")
+    (d / "empty.csv").write_text("")
+    infer, seen = raw_files.infer_types, []
+    monkeypatch.setattr(raw_files, "infer_types", lambda text, *named: seen.append(text.columns) or infer(text, *named))
+    store = TableStore(spark, raw_files_root(spark), database="staging_open")
+    report = {r["table_name"]: tuple(r)[1:] for r in raw_files.ingest_folder(spark, str(d), store).collect()}
+    assert seen == [["id"]]
+    assert report == {"fees": ("UTF-8", 3, 3, "loaded"), "costs": ("UTF-8", 3, 2, "loaded"), "empty": ("UTF-8", None, None, "failed")}
+    assert store.table("fees").dtypes == [("id", "bigint"), ("fee", "double"), ("paid_date", "timestamp_ntz")]
+    assert sorted(map(tuple, store.table("costs").collect()), key=str) == [(1.0, 2.0), (1.0, 2.0), (None, None)]
+
+
+@pytest.mark.parametrize("value, kind", [
+    ("1/31/2021 7:05:09 PM", "DATETIME"), ("2021-01-31 19:05:09", "DATETIME"), ("2021-01-31T19:05:09", "TEXT"),
+    ("2021/01/31 19:05:09", "TEXT"), ("1-31-2021 7:05:09 PM", "TEXT"), ("2/30/2021 7:05:09 PM", "TEXT"), ("19:05:09.123", "TEXT"),
+    ("2021-01-31 19:05:09 1/31", "TEXT")])
+def test_date_time_text_has_one_of_two_layouts(spark, value, kind):
+    text = spark.createDataFrame([(value,), (None,), (value,)], "t string")
+    assert raw_files.infer_types(text).first()["inferred_type"] == kind
+
+
 def test_an_unreadable_file_stops_no_other(spark, folder, monkeypatch):
     probe = raw_files.layouts
 
