@@ -17,7 +17,7 @@ order's current version when it is read.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,8 +72,13 @@ def fact_rows(orders: DataFrame) -> DataFrame:
 
 
 def take_in(spark: SparkSession, source: str, schema: StructType, table: SnapshotTable,
-            prepare: Callable[[DataFrame], DataFrame], checkpoint: str, max_files: int) -> DataFrame:
-    """Add the prepared rows of all files not yet taken in to ``table``, and return its current rows."""
+            prepare: Callable[[DataFrame], DataFrame], checkpoint: str, max_files: int,
+            columns: Collection[str] | None = None) -> DataFrame:
+    """Add the prepared rows of all files not yet taken in to ``table``, and return its current rows.
+
+    ``columns``, if given, must name the keys and the columns that rank rows;
+    no others are read back.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
         table.add(prepare(batch))
         log.info("%s: added batch %d", table.path, batch_id)
@@ -81,14 +86,14 @@ def take_in(spark: SparkSession, source: str, schema: StructType, table: Snapsho
     run_available(order_stream(spark, source, schema, max_files), handle, checkpoint)
     stored = prepare(spark.createDataFrame([], schema)).schema
     table.merge(spark, stored, MERGE_AFTER)
-    return table.read(spark, stored)
+    return table.read(spark, stored if columns is None else StructType([f for f in stored if f.name in columns]))
 
 
 def order_fact_stream(spark: SparkSession, source: str, schema: StructType, state: str, checkpoint: str,
-                      max_files: int = 8) -> DataFrame:
-    """Keep the order fact current from an export stream; returns the current fact."""
+                      max_files: int = 8, columns: Collection[str] = wh.FACT_ORDER_COLUMNS) -> DataFrame:
+    """Keep the order fact current from an export stream; returns ``columns`` of the current fact, ``id_order`` among them."""
     table = VersionTable(state, ["id_order"], VERSION)
-    return take_in(spark, source, schema, table, fact_rows, checkpoint, max_files).select(*wh.FACT_ORDER_COLUMNS)
+    return take_in(spark, source, schema, table, fact_rows, checkpoint, max_files, (*columns, VERSION)).select(*columns)
 
 
 class Feed(NamedTuple):
@@ -102,7 +107,8 @@ def _child_fact_stream(spark: SparkSession, orders: Feed, children: Feed, key: s
                        fact: Callable[[DataFrame, DataFrame], DataFrame], state: str, checkpoint: str, max_files: int) -> DataFrame:
     # Rows that share a key are copies, so any order among them will do.
     rows = take_in(spark, *children, VersionTable(f"{state}/rows", [key], key), prepare, f"{checkpoint}/rows", max_files)
-    facts = order_fact_stream(spark, *orders, f"{state}/orders", f"{checkpoint}/orders", max_files)
+    # The stored fact is whole; only what a child row takes from its order is read and shuffled.
+    facts = order_fact_stream(spark, *orders, f"{state}/orders", f"{checkpoint}/orders", max_files, ("id_order", "id_date", "store_id"))
     return fact(rows, facts)
 
 

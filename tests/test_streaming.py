@@ -47,6 +47,27 @@ def test_order_fact_stream_restarts_and_takes_late_versions(spark, tmp_path):
     assert again == {1: "FINISHED", 2: "FINISHED", 3: "FINISHED"}
 
 
+def test_payment_fact_reads_only_the_day_and_store_of_stored_orders(spark, tmp_path):
+    """Versions exported at the same moment, repeated payments and payments without an order keep their values."""
+    payment = "payment_id long, payment_order_id long, payment_amount double, payment_fee double, payment_method string, payment_status string"
+    orders = inc.Feed(str(tmp_path / "orders"), spark.createDataFrame([], SCHEMA).schema)
+    payments = inc.Feed(str(tmp_path / "payments"), spark.createDataFrame([], payment).schema)
+    day = dt.datetime(2021, 1, 2, 7)
+    for status, created in (("FINISHED", "1/1/2021 8:00:00 PM"), ("CANCELED", "1/2/2021 8:00:00 PM"), ("FINISHED", None)):
+        _write(spark, [_order(1, status, created, day), _order(2, status, None, day)], orders.source)
+    rows = [(7, 1, 9.5, None, "VOUCHER", "PAID"), (7, 1, 9.5, None, "VOUCHER", "PAID"), (8, 2, None, None, None, None),
+            (9, 3, 1.0, 0.1, "ONLINE", "PAID"), (10, None, 1.0, 0.1, "ONLINE", "PAID")]
+    spark.createDataFrame(rows, payment).write.parquet(payments.source)
+    fact = inc.payment_fact_stream(spark, orders, payments, str(tmp_path / "state"), str(tmp_path / "ckpt"), max_files=1)
+    assert "order_amount_value" not in fact._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in fact.collect()} == {
+        (7, 1, dt.date(2021, 1, 1), 1, 9.5, None, "VOUCHER", "PAID"), (8, 2, None, 1, None, None, None, None),
+        (9, 3, None, -1, 1.0, 0.1, "ONLINE", "PAID"), (10, None, None, -1, 1.0, 0.1, "ONLINE", "PAID")}
+    assert fact.count() == 4
+    stored = inc.order_fact_stream(spark, *orders, str(tmp_path / "state/orders"), str(tmp_path / "ckpt/orders"), 1)
+    assert {r["order_amount_value"] for r in stored.collect()} == {"Low"}
+
+
 def test_run_stopped_after_a_write_loses_and_repeats_nothing(spark, tmp_path, monkeypatch):
     src, state, ckpt = str(tmp_path / "src"), str(tmp_path / "state"), str(tmp_path / "ckpt")
     day = dt.datetime(2021, 1, 2, 7)
